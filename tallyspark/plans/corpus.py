@@ -54,3 +54,48 @@ def top_tokens_with_prefix(spark: SparkSession, folder: str, prefix: str = "h",
 
 def top_unicode_words(spark: SparkSession, folder: str, k: int = 40) -> DataFrame:
     return text.top_unicode_words(corpus_lines(spark, folder).select("line"), k)
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named after the tables); tests compare the jobs with it.
+# ---------------------------------------------------------------------------------------
+
+_WORD = r"[^ \t\n\r\f\x0B]+"
+_TOKENS = f"""
+_tok AS (SELECT unnest(regexp_extract_all(line, '{_WORD}')) AS w FROM corpus_lines),
+_delim AS (SELECT unnest(regexp_extract_all(line, '[^ ",()*]+')) AS w FROM corpus_lines)"""
+_STOP = ", ".join(f"'{w}'" for w in text.DEFAULT_STOPWORDS)
+
+WORD_COUNT_SQL = f"WITH {_TOKENS} SELECT w AS word, count(*) AS n FROM _tok GROUP BY w"
+NORMALIZED_WORD_COUNTS_SQL = f"""WITH {_TOKENS}
+SELECT lower(regexp_replace(w, '[^A-Za-z]', '', 'g')) AS word, count(*) AS n FROM _tok GROUP BY 1"""
+CONTENT_WORD_COUNTS_SQL = f"""
+WITH _c AS (
+  SELECT unnest(regexp_extract_all(lower(regexp_replace(line, '[\\x21-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7E]|[^\\x00-\\x7F]', '', 'g')),
+                                   '{_WORD}')) AS w FROM corpus_lines)
+SELECT w AS word, count(*) AS n FROM _c WHERE w NOT IN ({_STOP}) GROUP BY w HAVING count(*) >= 4"""
+CORPUS_STATS_SQL = f"""
+SELECT count(*) AS lines, CAST(coalesce(sum(len(regexp_extract_all(line, '{_WORD}'))), 0) AS BIGINT) AS words,
+       CAST(coalesce(sum(strlen(line)), 0) AS BIGINT) AS chars FROM corpus_lines"""
+CORPUS_TOKENS_SQL = f"""
+WITH _l AS (SELECT file, line_no, regexp_extract_all(line, '{_WORD}') AS l FROM corpus_lines),
+_p AS (SELECT file, line_no, l, unnest(range(1, len(l) + 1)) AS i FROM _l)
+SELECT file, line_no, CAST(i AS INTEGER) AS pos, l[i] AS word FROM _p"""
+MERGE_PARTIAL_COUNTS_SQL = r"""
+WITH _s AS (SELECT regexp_replace(line, '^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$', '', 'g') AS s FROM partial_counts),
+_p AS (SELECT substr(s, 1, strpos(s, chr(9)) - 1) AS word,
+              regexp_replace(substr(s, strpos(s, chr(9)) + 1), '^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$', '', 'g') AS c
+       FROM _s WHERE strpos(s, chr(9)) > 0)
+SELECT word, CAST(sum(TRY_CAST(c AS BIGINT)) AS BIGINT) AS total FROM _p
+WHERE regexp_full_match(c, '[+-]?[0-9]+') AND TRY_CAST(c AS BIGINT) IS NOT NULL GROUP BY word"""
+TOP_WORDS_SQL = f"SELECT * FROM ({NORMALIZED_WORD_COUNTS_SQL}) ORDER BY n DESC, word DESC LIMIT 10"
+TOP_TOKENS_SQL = f"WITH {_TOKENS} SELECT w AS word, count(*) AS n FROM _delim GROUP BY w ORDER BY n DESC, word DESC LIMIT 20"
+TOP_TOKENS_FOLDED_SQL = f"""WITH {_TOKENS}
+SELECT lower(w) AS word, count(*) AS n FROM _delim GROUP BY 1 ORDER BY n DESC, word DESC LIMIT 20"""
+TOP_TOKENS_WITH_PREFIX_SQL = f"""WITH {_TOKENS}
+SELECT lower(w) AS word, count(*) AS n FROM _delim WHERE starts_with(lower(w), 'h') GROUP BY 1
+ORDER BY n DESC, word DESC LIMIT 20"""
+TOP_UNICODE_WORDS_SQL = r"""
+WITH _u AS (SELECT unnest(string_split(line, ' ')) AS w FROM corpus_lines)
+SELECT regexp_replace(lower(w), '\P{L}', '', 'g') AS word, count(*) AS n FROM _u GROUP BY 1
+ORDER BY n DESC, word DESC LIMIT 40"""

@@ -62,3 +62,73 @@ def incidents_by_zip(spark: SparkSession, folder: str) -> DataFrame:
 
 def incident_day_profile(spark: SparkSession, folder: str, year: int = 2007) -> DataFrame:
     return T.day_of_year_profile(table(spark, folder, "incidents").select("occurred_day_of_year"), year=year)
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named after the tables); tests compare the jobs with it.
+# ---------------------------------------------------------------------------------------
+
+_ROSTER_SQL = r"""
+_r AS (
+  SELECT file, line,
+         list_transform(regexp_extract_all(',' || line, ',((?:[^,"]|"[^"]*")*)', 1),
+                        lambda f: trim(replace(f, '"', ''))) AS f
+  FROM roster_feed
+), records AS (
+  SELECT file, line,
+         CASE WHEN f[1] IN ('Names', 'Schools') AND len(f) >= 4 THEN f[1] ELSE 'invalid' END AS record_type,
+         CASE WHEN f[1] IN ('Names', 'Schools') AND len(f) >= 4 THEN f[2:4] ELSE CAST([] AS VARCHAR[]) END AS fields
+  FROM _r
+)"""
+_NUMBERS_SQL = r"""
+_n AS (SELECT string_split(line, ',') AS f FROM number_lines),
+vals AS (SELECT f[1] AS label, CAST(trim(f[2]) AS BIGINT) AS value FROM _n
+         WHERE len(f) = 2 AND regexp_full_match(trim(f[2]), '-?[0-9]+') AND TRY_CAST(trim(f[2]) AS BIGINT) IS NOT NULL)"""
+_ENROLL_SQL = r"""
+_e AS (SELECT string_split(line, chr(9)) AS f FROM enrollment_lines),
+enrollment AS (
+  SELECT CASE WHEN regexp_full_match(f[1], '[+-]?[0-9]+') THEN TRY_CAST(f[1] AS BIGINT) END AS school_id,
+         f[2] AS name, f[3] AS state,
+         CASE WHEN regexp_full_match(f[4], '[+-]?[0-9]+') THEN TRY_CAST(f[4] AS BIGINT) END AS students
+  FROM _e)"""
+
+ROUTE_ROSTER_RECORDS_SQL = f"WITH {_ROSTER_SQL} SELECT * FROM records"
+SCHOOL_ROSTERS_SQL = f"""WITH {_ROSTER_SQL},
+_s AS (SELECT fields[1] AS school_id, max({{'n': fields[2], 's': fields[3]}}) AS m FROM records
+       WHERE record_type = 'Schools' GROUP BY 1),
+_n AS (SELECT fields[3] AS school_id, list_sort(list(fields[2])) AS students FROM records
+       WHERE record_type = 'Names' GROUP BY 1)
+SELECT coalesce(_s.school_id, _n.school_id) AS school_id, m.n AS school_name, m.s AS state,
+       coalesce(students, CAST([] AS VARCHAR[])) AS students
+FROM _s FULL OUTER JOIN _n ON _s.school_id = _n.school_id"""
+ENROLLMENT_TABLE_SQL = f"WITH {_ENROLL_SQL} SELECT * FROM enrollment"
+ENROLLMENT_BY_STATE_SQL = f"""WITH {_ENROLL_SQL}
+SELECT state, CAST(sum(students) AS BIGINT) AS students, count(*) AS schools FROM enrollment
+WHERE school_id IS NOT NULL AND students IS NOT NULL AND state IS NOT NULL GROUP BY state"""
+LABEL_OBSERVATIONS_SQL = """
+WITH _p AS (SELECT string_split(line, ', ') AS f FROM element_feed),
+_names AS (SELECT f[1] AS element_id, max(f[2]) AS name FROM _p WHERE len(f) = 2 GROUP BY 1)
+SELECT f[1] AS obs_id, f[2] AS element_id, coalesce(name, 'n/a') AS name, f[3] AS color
+FROM _p LEFT JOIN _names ON f[2] = _names.element_id WHERE len(f) = 3"""
+SUM_OF_SQUARES_SQL = f"""WITH {_NUMBERS_SQL}
+SELECT label, CAST(sum(CAST(value AS HUGEINT) * value) AS DECIMAL(38,0)) AS total FROM vals GROUP BY label"""
+SUM_OF_ODD_SQUARES_SQL = f"""WITH {_NUMBERS_SQL}
+SELECT label, CAST(sum(CAST(value AS HUGEINT) * value) AS DECIMAL(38,0)) AS total FROM vals WHERE value % 2 <> 0 GROUP BY label"""
+SUM_OF_ODD_SQUARES_ALL_LABELS_SQL = f"""WITH {_NUMBERS_SQL}
+SELECT label, CAST(coalesce(sum(CAST(value AS HUGEINT) * value) FILTER (WHERE value % 2 <> 0), 0) AS DECIMAL(38,0)) AS total
+FROM vals GROUP BY label"""
+SORTED_VALUES_BY_KEY_SQL = f"""WITH {_NUMBERS_SQL}
+SELECT label, list_sort(list(value)) AS sorted_values, CAST(sum(CAST(value AS HUGEINT)) AS DECIMAL(38,0)) AS total
+FROM vals GROUP BY label"""
+REVISIONS_BY_MONTH_SQL = r"""
+WITH _a AS (SELECT string_split(line, chr(9))[3] AS u FROM article_lines)
+SELECT left(u, 7) AS month, count(*) AS revisions FROM _a WHERE regexp_matches(u, '^[0-9]{4}-(0[1-9]|1[0-2])')
+GROUP BY 1 ORDER BY 1"""
+BUSIEST_MONTHS_SQL = f"SELECT * FROM ({REVISIONS_BY_MONTH_SQL}) ORDER BY revisions DESC, month DESC"
+INCIDENTS_BY_ZIP_SQL = "SELECT zip_code, count(*) AS n FROM incidents WHERE zip_code IS NOT NULL GROUP BY 1 ORDER BY 1"
+INCIDENT_DAY_PROFILE_SQL = """
+WITH _d AS (SELECT occurred_day_of_year AS day_of_year, count(*) AS n FROM incidents
+            WHERE occurred_day_of_year IS NOT NULL GROUP BY 1),
+_m AS (SELECT *, DATE '2007-01-01' + (least(day_of_year, 365) - 1) AS d FROM _d)
+SELECT CAST(day_of_year AS INTEGER) AS day_of_year, n, strftime(d, '%b') AS month,
+       CAST(dayofyear(date_trunc('month', d)) AS INTEGER) AS month_start_day FROM _m"""

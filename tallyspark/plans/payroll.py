@@ -38,3 +38,51 @@ def top_earners(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
 
 def top_paying_titles(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     return P.top_paying_titles(payroll_rows(spark, folder), k)
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named after the tables); tests compare the jobs with it.
+# ---------------------------------------------------------------------------------------
+
+_PAYROLL_SQL = r"""
+_f AS (
+  SELECT file, line_no, line,
+         list_transform(regexp_extract_all(',' || line, ',((?:[^,"]|"[^"]*")*)', 1),
+                        lambda f: regexp_replace(trim(f), '(?s)^"(.*)"$', '\1')) AS f
+  FROM payroll_lines
+), payroll AS (
+  SELECT f[1] AS name, f[2] AS job_title, f[3] AS agency_id, f[4] AS agency,
+         CASE WHEN regexp_full_match(f[5], '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+              THEN CAST(try_strptime(f[5], '%m/%d/%Y') AS DATE) END AS hire_date,
+         CASE WHEN regexp_full_match(f[6], '\$?[0-9]+(\.[0-9]{1,2})?') THEN TRY_CAST(ltrim(f[6], '$') AS DECIMAL(18,2)) END
+           AS annual_salary,
+         CASE WHEN regexp_full_match(f[7], '\$?[0-9]+(\.[0-9]{1,2})?') THEN TRY_CAST(ltrim(f[7], '$') AS DECIMAL(18,2)) END
+           AS gross_pay,
+         file, line_no, line
+  FROM _f
+  WHERE NOT regexp_full_match(line, '[ \t\r\n\f\x0B]*') AND len(f) = 7
+    AND f <> ['Name', 'JobTitle', 'AgencyID', 'Agency', 'HireDate', 'AnnualSalary', 'GrossPay']
+)"""
+
+INGEST_PAYROLL_SQL = f"""WITH {_PAYROLL_SQL}
+SELECT name, job_title, agency_id, agency, hire_date, annual_salary, gross_pay, file, line_no FROM payroll"""
+AVG_SALARY_BY_TITLE_SQL = f"""WITH {_PAYROLL_SQL}
+SELECT trim(job_title) AS job_title, CAST(floor(sum(CAST(trunc(annual_salary) AS BIGINT)) / count(*)) AS BIGINT) AS avg_salary,
+       count(*) AS employees
+FROM payroll WHERE annual_salary IS NOT NULL GROUP BY 1"""
+SALARY_BY_TENURE_SQL = f"""WITH {_PAYROLL_SQL}
+SELECT CAST(coalesce(floor(datediff('day', hire_date, DATE '2024-07-01') / 365), -1) AS INTEGER) AS years,
+       CAST(floor(sum(CAST(trunc(annual_salary) AS BIGINT)) / count(*)) AS BIGINT) AS avg_salary, count(*) AS employees
+FROM payroll WHERE annual_salary IS NOT NULL GROUP BY 1"""
+HEADCOUNT_BY_AGENCY_SQL = f"WITH {_PAYROLL_SQL} SELECT trim(agency) AS agency, count(*) AS employees FROM payroll GROUP BY 1"
+PAYROLL_QUALITY_SQL = f"""WITH {_PAYROLL_SQL}
+SELECT count(*) FILTER (WHERE annual_salary IS NULL) AS missing_salary,
+       count(*) FILTER (WHERE gross_pay IS NULL) AS missing_gross FROM payroll"""
+TOP_EARNERS_SQL = f"""WITH {_PAYROLL_SQL},
+_m AS (SELECT 'salary' AS metric, annual_salary AS amount, line FROM payroll WHERE annual_salary IS NOT NULL
+       UNION ALL SELECT 'gross', gross_pay, line FROM payroll WHERE gross_pay IS NOT NULL),
+_r AS (SELECT metric, CAST(row_number() OVER (PARTITION BY metric ORDER BY amount DESC, line DESC) AS INTEGER) AS rank,
+              amount, line FROM _m)
+SELECT * FROM _r WHERE rank <= 10"""
+TOP_PAYING_TITLES_SQL = f"""SELECT job_title, avg_salary FROM ({AVG_SALARY_BY_TITLE_SQL})
+ORDER BY avg_salary DESC, job_title DESC LIMIT 10"""

@@ -196,3 +196,170 @@ def register_log_views(spark: SparkSession, folder: str, cache: bool = False) ->
     register(spark, hits(spark, folder), cache=cache)
     return spark.table("logs")
 
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named after the tables) stating what each report
+# returns. The line rule is restated in RE2 syntax; tests compare the jobs with it.
+# ---------------------------------------------------------------------------------------
+
+_MONTHS = "['Jan','Feb','Mar','Apr','May','Jun','Jul','Aug','Sep','Oct','Nov','Dec']"
+_Q = r'"((?:[^"\\]|\\.)*)"'
+_LINE_RE = (
+    r"(?s)^([^ ]+) ([^ ]+) ([^ ]+) \[([0-9]{2})/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/([0-9]{4})"
+    r":([0-9]{2}):([0-9]{2}):([0-9]{2}) ([+-])([0-9]{2})([0-9]{2})\] " + _Q + r" ([0-9]+|-) ([0-9]+|-)(?: "
+    + _Q + " " + _Q + r")?.*"
+)
+
+HITS_SQL = f"""
+_m AS (
+  SELECT file, line, regexp_extract(line, '{_LINE_RE}',
+    ['ip','identity','auth_user','dd','mon','yyyy','hh','mi','ss','sg','oh','om','request','status','size','referrer','agent']) AS g
+  FROM access_log WHERE regexp_matches(line, '{_LINE_RE}')
+), _t AS (
+  SELECT file, line, g, CAST(g.yyyy AS INTEGER) AS y, list_position({_MONTHS}, g.mon) AS mo, CAST(g.dd AS INTEGER) AS d,
+         CAST(g.hh AS INTEGER) AS hh, CAST(g.mi AS INTEGER) AS mi, CAST(g.ss AS INTEGER) AS ss,
+         (CASE WHEN g.sg = '-' THEN -1 ELSE 1 END) * (CAST(g.oh AS INTEGER) * 3600 + CAST(g.om AS INTEGER) * 60) AS off
+  FROM _m
+), _v AS (
+  SELECT *, try_strptime(printf('%04d-%02d-%02d', y, mo, d), '%Y-%m-%d') AS day0
+  FROM _t WHERE hh <= 23 AND mi <= 59 AND ss <= 59
+), hits AS (
+  SELECT g.ip AS ip, g.identity AS identity, g.auth_user AS auth_user,
+         day0 + to_seconds(hh * 3600 + mi * 60 + ss - off) AS ts,
+         g.yyyy || '-' || lpad(CAST(mo AS VARCHAR), 2, '0') || '-' || g.dd || 'T' || g.hh || ':' || g.mi || ':' || g.ss
+           || g.sg || g.oh || ':' || g.om AS datetime,
+         CAST(day0 AS DATE) AS date, g.request AS request,
+         string_split(g.request, ' ')[1] AS method,
+         CASE WHEN len(string_split(g.request, ' ')) >= 3 THEN string_split(g.request, ' ')[2] ELSE '' END AS url,
+         CASE WHEN g.status = '-' THEN NULL ELSE TRY_CAST(g.status AS INTEGER) END AS status,
+         CASE WHEN g.size = '-' THEN NULL ELSE TRY_CAST(g.size AS BIGINT) END AS size,
+         g.referrer AS referrer, g.agent AS agent, file, line
+  FROM _v WHERE day0 IS NOT NULL
+), _pages AS (
+  SELECT *,
+    CASE WHEN strpos(url, 'index.php?title=') > 0
+         THEN regexp_extract(substr(url, strpos(url, 'index.php?title=') + 16), '^[^ &]*') END AS _pt,
+    CASE WHEN strpos(url, '/wiki/') > 0
+         THEN regexp_extract(substr(url, strpos(url, '/wiki/') + 6), '^[^ &]*') END AS _pw
+  FROM hits
+), paged AS (
+  SELECT *, coalesce(_pt, _pw) AS page_title_first,
+    CASE WHEN _pt IS NOT NULL AND (_pw IS NULL OR strpos(url, 'index.php?title=') < strpos(url, '/wiki/')) THEN _pt
+         ELSE _pw END AS page_leftmost,
+    CASE WHEN contains(lower(agent), 'windows') THEN 'windows' WHEN contains(lower(agent), 'mac') THEN 'mac'
+         WHEN contains(lower(agent), 'linux') THEN 'linux' ELSE '' END AS os,
+    contains(lower(agent), 'bot') AS is_bot
+  FROM _pages
+)"""
+
+_GEO_SQL = r"""
+_blocks AS (
+  SELECT CAST(split_part(network, '/', 2) AS INTEGER) AS prefix_len,
+         list_transform(string_split(split_part(network, '/', 1), '.'), lambda x: CAST(x AS BIGINT)) AS o, geoname_id
+  FROM geo_blocks
+  WHERE regexp_full_match(network, '[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}/[0-9]{1,2}') AND geoname_id IS NOT NULL
+), geo AS (
+  SELECT prefix_len, ((o[1] * 16777216 + o[2] * 65536 + o[3] * 256 + o[4]) >> (32 - prefix_len)) AS prefix,
+         max(l.country_name) AS country
+  FROM _blocks b JOIN geo_locations l USING (geoname_id)
+  WHERE prefix_len BETWEEN 1 AND 32 AND list_max(o) <= 255
+  GROUP BY ALL
+), _ips AS (
+  SELECT DISTINCT ip, list_transform(string_split(ip, '.'), lambda x: CAST(x AS BIGINT)) AS o FROM hits
+  WHERE regexp_full_match(ip, '[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}')
+), _cand AS (
+  SELECT ip, n AS prefix_len, ((o[1] * 16777216 + o[2] * 65536 + o[3] * 256 + o[4]) >> (32 - n)) AS prefix
+  FROM _ips, range(1, 33) r(n) WHERE list_max(o) <= 255
+), ip_country AS (
+  SELECT ip, arg_max(country, c.prefix_len) AS country FROM _cand c JOIN geo USING (prefix_len, prefix) GROUP BY ip
+)"""
+
+_SIGS = "['CHAR(45,120,49,50,45,81,45)', '1=1', 'drop', '%20order%20by%20%22as%20/', '%20%22x%22=%22x']"
+_INJECTION_SQL = f"""
+injections AS (
+  SELECT s AS signature, ip, ts, datetime, request FROM hits, unnest({_SIGS}) u(s) WHERE contains(request, s)
+)"""
+
+INGEST_ACCESS_LOGS_SQL = f"WITH {HITS_SQL} SELECT * FROM hits"
+INVALID_LOG_LINES_SQL = f"""WITH {HITS_SQL}
+SELECT file, line FROM (SELECT file, line, count(*) AS n FROM access_log GROUP BY ALL) a
+  LEFT JOIN (SELECT file, line, count(*) AS v FROM hits GROUP BY ALL) h USING (file, line), range(n) r(i)
+WHERE h.v IS NULL"""
+GREP_PARSE_LOGS_SQL = f"WITH {HITS_SQL} SELECT ip, datetime, request, agent, file, line FROM hits WHERE contains(line, 'CHAR')"
+LOG_REGEX_TABLE_SQL = r"""
+SELECT g.host AS host, g.identity AS identity, g.auth_user AS auth_user, g.rawdatetime AS rawdatetime, g.request AS request,
+       g.status AS status, g.size AS size, g.referrer AS referrer, g.agent AS agent, file
+FROM (SELECT file, CASE WHEN regexp_full_match(line, '(?s)([^ ]*) ([^ ]*) ([^ ]*) (-|\[[^\]]*\]) ([^ "]*|"[^"]*") (-|[0-9]*) (-|[0-9]*) "([^"]*)" "([^"]*)".*')
+   THEN regexp_extract(line, '(?s)^([^ ]*) ([^ ]*) ([^ ]*) (-|\[[^\]]*\]) ([^ "]*|"[^"]*") (-|[0-9]*) (-|[0-9]*) "([^"]*)" "([^"]*)".*$',
+     ['host','identity','auth_user','rawdatetime','request','status','size','referrer','agent']) END AS g FROM access_log)"""
+REGISTER_LOG_VIEWS_SQL = f"WITH {HITS_SQL} SELECT ip, datetime, date, request, url, status, size, agent, os, is_bot FROM paged"
+HITS_BY_DAY_SQL = f"WITH {HITS_SQL} SELECT date, count(*) AS hits FROM hits GROUP BY date ORDER BY date"
+CONTENT_HITS_BY_DAY_SQL = f"""WITH {HITS_SQL}
+SELECT date, count(*) FILTER (WHERE NOT contains(url, 'Special:')) AS hits FROM hits GROUP BY date ORDER BY date"""
+HITS_BY_PAGE_SQL = f"WITH {HITS_SQL} SELECT page_title_first AS page, count(*) AS hits FROM paged GROUP BY 1"
+TOP_PAGES_SQL = f"""WITH {HITS_SQL}
+SELECT page_title_first AS page, count(*) AS hits FROM paged GROUP BY 1 ORDER BY hits DESC, page DESC NULLS LAST LIMIT 10"""
+TOP_PAGES_IN_YEAR_SQL = f"""WITH {HITS_SQL}
+SELECT page_leftmost AS page, count(*) AS hits FROM paged
+WHERE year(date) = 2023 AND page_leftmost IS NOT NULL AND page_leftmost NOT IN ('', '-')
+GROUP BY 1 ORDER BY hits DESC, page DESC LIMIT 20"""
+LOG_FILE_BOUNDS_SQL = f"""WITH {HITS_SQL}
+SELECT file, min({{'t': ts, 'd': datetime}}).d AS first_datetime, max({{'t': ts, 'd': datetime}}).d AS last_datetime
+FROM hits GROUP BY file"""
+HIT_PAGES_SQL = f"WITH {HITS_SQL} SELECT file, line, url, page_title_first, page_leftmost FROM paged"
+PAGE_YEAR_HITS_SQL = f"""WITH {HITS_SQL}
+SELECT file, line, datetime FROM paged WHERE page_title_first = 'Main_Page' AND year(date) = 2023"""
+FIRST_PAGE_HITS_SQL = f"""WITH {HITS_SQL}
+SELECT datetime, line FROM paged WHERE page_title_first = 'Main_Page' ORDER BY ts, line LIMIT 50"""
+TOP_CLIENTS_SQL = f"WITH {HITS_SQL} SELECT ip, count(*) AS hits FROM hits GROUP BY ip ORDER BY hits DESC, ip DESC LIMIT 1000"
+MONTHLY_BOT_TRAFFIC_SQL = f"""WITH {HITS_SQL}
+SELECT strftime(ts, '%Y-%m') AS month, count(*) AS hits, count(*) FILTER (WHERE is_bot) AS bot_hits,
+       count(*) FILTER (WHERE NOT is_bot) AS nonbot_hits, CAST(coalesce(sum(size), 0) AS BIGINT) AS bytes,
+       CAST(coalesce(sum(size) FILTER (WHERE is_bot), 0) AS BIGINT) AS bot_bytes,
+       CAST(coalesce(sum(size) FILTER (WHERE NOT is_bot), 0) AS BIGINT) AS nonbot_bytes
+FROM paged GROUP BY 1 ORDER BY 1"""
+CLASSIFY_AGENTS_SQL = f"WITH {HITS_SQL} SELECT file, line, agent, os, is_bot FROM paged"
+HITS_BY_OS_SQL = f"WITH {HITS_SQL} SELECT os, count(*) AS hits FROM paged WHERE os <> '' GROUP BY os"
+UNCLASSIFIED_BOT_AGENTS_SQL = f"""WITH {HITS_SQL}
+SELECT agent FROM paged WHERE os = '' AND is_bot AND length(agent) > 15 ORDER BY agent LIMIT 5"""
+UNCLASSIFIED_HUMAN_AGENTS_SQL = f"""WITH {HITS_SQL}
+SELECT agent FROM paged WHERE os = '' AND NOT is_bot AND length(agent) > 15 ORDER BY agent LIMIT 5"""
+INJECTION_HITS_SQL = f"WITH {HITS_SQL}, {_INJECTION_SQL} SELECT signature, ip, datetime, request FROM injections"
+ATTACK_SUMMARY_SQL = f"""WITH {HITS_SQL}, {_INJECTION_SQL}
+SELECT signature, ip, count(*) AS hits, min({{'t': ts, 'd': datetime}}).d AS first_datetime,
+       max({{'t': ts, 'd': datetime}}).d AS last_datetime
+FROM injections GROUP BY signature, ip"""
+_ATTACKER_SQL = """
+other AS (
+  SELECT * FROM hits WHERE ip IN (SELECT ip FROM hits WHERE contains(request, 'CHAR(45,120,49,50,45,81,45)'))
+    AND NOT contains(request, 'CHAR(45,120,49,50,45,81,45)')
+)"""
+ATTACKER_OTHER_REQUESTS_SQL = f"WITH {HITS_SQL}, {_ATTACKER_SQL} SELECT ip, request, count(*) AS hits FROM other GROUP BY ALL"
+ATTACKER_REQUEST_LOG_SQL = f"WITH {HITS_SQL}, {_ATTACKER_SQL} SELECT ip, datetime, request FROM other"
+ATTACKER_DISTINCT_REQUESTS_SQL = f"""WITH {HITS_SQL}, {_ATTACKER_SQL}
+SELECT ip, count(DISTINCT request) AS requests FROM other GROUP BY ip"""
+ATTACKS_BY_COUNTRY_SQL = f"""WITH {HITS_SQL}, {_GEO_SQL}, {_INJECTION_SQL}
+SELECT signature, coalesce(c.country, 'n/a') AS country, count(*) AS hits, count(DISTINCT i.ip) AS clients
+FROM injections i LEFT JOIN ip_country c USING (ip) GROUP BY ALL"""
+GEO_BLOCK_TABLE_SQL = f"WITH {HITS_SQL}, {_GEO_SQL} SELECT CAST(prefix_len AS INTEGER) AS prefix_len, prefix, country FROM geo"
+GEOLOCATE_CLIENT_IPS_SQL = f"WITH {HITS_SQL}, {_GEO_SQL} SELECT ip, country FROM ip_country"
+GEOLOCATED_HITS_SQL = f"""WITH {HITS_SQL}, {_GEO_SQL}
+SELECT file, line, ip, coalesce(country, 'n/a') AS country FROM hits LEFT JOIN ip_country USING (ip)"""
+HITS_BY_COUNTRY_SQL = f"WITH {HITS_SQL}, {_GEO_SQL} SELECT country, count(*) AS hits FROM hits JOIN ip_country USING (ip) GROUP BY 1"
+TOP_COUNTRIES_SQL = f"""WITH {HITS_SQL}, {_GEO_SQL}
+SELECT country, count(*) AS hits FROM hits JOIN ip_country USING (ip) GROUP BY 1 ORDER BY hits DESC, country DESC LIMIT 10"""
+PAGE_HITS_BY_COUNTRY_SQL = f"""WITH {HITS_SQL}, {_GEO_SQL}
+SELECT country, count(*) AS hits FROM paged JOIN ip_country USING (ip)
+WHERE page_title_first = 'Main_Page' AND country <> '' GROUP BY 1 ORDER BY hits DESC, country DESC"""
+FIRST_GEOLOCATED_PAGE_HITS_SQL = f"""WITH {HITS_SQL}, {_GEO_SQL}
+SELECT datetime, country, line FROM paged JOIN ip_country USING (ip)
+WHERE page_title_first = 'Main_Page' AND country <> '' ORDER BY ts, country, line LIMIT 50"""
+GEO_JOIN_AUDIT_SQL = f"""WITH {HITS_SQL}, {_GEO_SQL}
+SELECT (SELECT count(*) FROM hits) AS fact_rows, (SELECT count(*) FROM ip_country) AS dimension_rows,
+       (SELECT count(*) FROM hits WHERE ip NOT IN (SELECT ip FROM ip_country)) AS unmatched_rows"""
+BOT_HITS_BY_COUNTRY_SQL = f"""WITH {HITS_SQL}, {_GEO_SQL}
+SELECT country, count(*) AS hits, count(*) FILTER (WHERE is_bot) AS bot_hits FROM paged JOIN ip_country USING (ip) GROUP BY 1"""
+TOP_CLIENTS_GEOLOCATED_SQL = f"""WITH {HITS_SQL}, {_GEO_SQL},
+top AS (SELECT ip, count(*) AS hits FROM hits GROUP BY ip ORDER BY hits DESC, ip DESC LIMIT 1000)
+SELECT ip, hits, country FROM top JOIN ip_country USING (ip)"""
