@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.operators.geo import NOT_FOUND
+from tallyspark.operators.geo import NOT_FOUND, geolocate_ips
 from tallyspark.operators.joins import lookup_join
 
 # Default SQL-injection signatures searched for in requests.
@@ -78,17 +78,18 @@ def attacker_distinct_requests(hits: DataFrame, signature: str = DEFAULT_SIGNATU
     )
 
 
-def attacks_by_country(hits: DataFrame, ip_country: DataFrame, signatures: list[str] | None = None) -> DataFrame:
+def attacks_by_country(hits: DataFrame, geo_blocks: DataFrame, signatures: list[str] | None = None) -> DataFrame:
     """Injection attempts per signature and country (``n/a`` when unknown): ``hits`` and distinct ``clients``.
 
-    Attempts are counted per (signature, address) before the country lookup, so the
-    lookup sees one row per attacking address.
+    Attempts are counted per (signature, address) before the country lookup, and only
+    the attacking addresses are geolocated.
     """
     per_sender = (
         _signature_hits(hits, signatures or DEFAULT_SIGNATURES)
         .groupBy("signature", "ip").agg(F.count(F.lit(1)).alias("hits"))
     )
-    located = lookup_join(per_sender, ip_country, "ip", "left").withColumn(
+    countries = geolocate_ips(per_sender.select("ip").distinct(), geo_blocks)
+    located = lookup_join(per_sender, countries, "ip", "left").withColumn(
         "country", F.coalesce(F.col("country"), F.lit(NOT_FOUND))
     )
     return located.groupBy("signature", "country").agg(

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions import logline as L
-from tallyspark.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small, lookup_join
+from tallyspark.operators.joins import DEFAULT_BROADCAST_ROWS, lookup_join
 from tallyspark.operators.logs import filter_hits
 from tallyspark.operators.topk import top_by_count, top_k
 
@@ -50,42 +50,63 @@ def build_geo_blocks(blocks: DataFrame, locations: DataFrame) -> DataFrame:
     )
     names = locations.select("geoname_id", F.col("country_name").alias("country"))
     return (
-        lookup_join(parsed, names, "geoname_id", "inner")
+        lookup_join(parsed, names, "geoname_id", "inner", max_broadcast_rows=DEFAULT_BROADCAST_ROWS)
         .groupBy("prefix_len", "prefix")
         .agg(F.max("country").alias("country"))
     )
 
 
-def geolocate_ips(ips: DataFrame, geo_blocks: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def _block_key(prefix_len: Column, prefix: Column) -> Column:
+    """One bigint per block, ordered by prefix length first: ``prefix_len * 2^32 + prefix``."""
+    return prefix_len.cast("bigint") * F.lit(1 << 32) + prefix
+
+
+def geolocate_ips(ips: DataFrame, geo_blocks: DataFrame, carry: tuple[str, ...] = (),
+                  max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Country of each IPv4 text in ``ips.ip`` by longest matching prefix; unmatched dropped.
 
-    The set of prefix lengths in use is read from the block table: at most 32 values, so
-    collecting it is bounded. Each address is paired with one prefix per length.
+    ``ips`` should hold each address once (for example a per-address aggregate); the
+    ``carry`` columns are passed through. One small job reads the block table's row count
+    and the prefix lengths in use (at most 32 values, so collecting them is bounded); the
+    count decides whether the block table is broadcast. Each address is paired with one
+    prefix per length in use, joined on ``(prefix_len, prefix)``, and the longest match is
+    the maximum of a packed bigint key, so the per-address step is a hash aggregate.
+    Output: ``ip, country`` and the carried columns.
     """
-    lengths = sorted(r[0] for r in geo_blocks.select("prefix_len").distinct().collect())
+    profile = geo_blocks.agg(
+        F.count(F.lit(1)).alias("rows"), F.collect_set("prefix_len").alias("lengths")
+    ).first()
+    lengths = sorted(profile["lengths"])
+    spark = ips.sparkSession
     if not lengths:
-        return ips.sparkSession.createDataFrame([], "ip string, country string")
+        return spark.createDataFrame([], "ip string, country string").join(ips.select("ip", *carry), "ip")
+    small = profile["rows"] <= max_broadcast_rows
+    keyed = geo_blocks.select(_block_key(F.col("prefix_len"), F.col("prefix")).alias("_key"), "country")
+    keys_only = keyed.select("_key")
     candidates = (
-        ips.select("ip").distinct()
-        .select("ip", ipv4_to_long(F.col("ip")).alias("_addr"))
+        ips.select("ip", *carry, ipv4_to_long(F.col("ip")).alias("_addr"))
         .where(F.col("_addr").isNotNull())
-        .select("ip", "_addr", F.explode(F.array(*[F.lit(n) for n in lengths])).alias("prefix_len"))
-        .select("ip", "prefix_len", F.call_function("shiftright", F.col("_addr"), F.lit(32) - F.col("prefix_len")).alias("prefix"))
+        .select("ip", *carry, "_addr", F.explode(F.array(*[F.lit(n) for n in lengths])).alias("_len"))
+        .select("ip", *carry, _block_key(F.col("_len"), F.call_function(
+            "shiftright", F.col("_addr"), F.lit(32) - F.col("_len"))).alias("_key"))
     )
-    matched = candidates.join(broadcast_if_small(geo_blocks, max_broadcast_rows), ["prefix_len", "prefix"])
-    return matched.groupBy("ip").agg(F.max_by("country", "prefix_len").alias("country"))
+    matched = candidates.join(F.broadcast(keys_only) if small else keys_only, "_key")
+    # Carried columns depend on ip alone, so grouping by them too changes nothing.
+    best = matched.groupBy("ip", *carry).agg(F.max("_key").alias("_key"))
+    return best.join(F.broadcast(keyed) if small else keyed, "_key").select("ip", "country", *carry)
 
 
 def client_ip_country(hits: DataFrame, geo_blocks: DataFrame) -> DataFrame:
     """Country of every distinct client address among ``hits``."""
-    return geolocate_ips(hits.select("ip"), geo_blocks)
+    return geolocate_ips(hits.select("ip").distinct(), geo_blocks)
 
 
 def geolocate_hits(hits: DataFrame, ip_country: DataFrame, how: str = "left") -> DataFrame:
     """Hits with ``country``: ``left`` gives ``n/a`` to unmatched hits, ``inner`` drops them.
 
-    ``ip_country`` has one row per address, so hits are never multiplied. It is broadcast
-    when small; otherwise the join shuffles on ``ip`` and AQE splits the hot address.
+    ``ip_country`` has one row per address, so hits are never multiplied. Its size
+    follows the data, so AQE decides at run time: broadcast when small, otherwise a
+    shuffle join on ``ip`` in which AQE splits the hot address's partition.
     """
     joined = lookup_join(hits, ip_country, "ip", how)
     if how == "left":
@@ -93,36 +114,51 @@ def geolocate_hits(hits: DataFrame, ip_country: DataFrame, how: str = "left") ->
     return joined
 
 
-def _per_ip(hits: DataFrame, **extra: Column) -> DataFrame:
-    return hits.groupBy("ip").agg(F.count(F.lit(1)).alias("hits"), *[c.alias(n) for n, c in extra.items()])
+def _per_ip(hits: DataFrame) -> DataFrame:
+    """Hits and bot hits per client address: the skew-free input of every country report."""
+    return hits.groupBy("ip").agg(
+        F.count(F.lit(1)).alias("hits"), F.count_if(L.agent_is_bot(F.col("agent"))).alias("bot_hits")
+    )
+
+
+def located_counts(hits: DataFrame, geo_blocks: DataFrame) -> DataFrame:
+    """``ip, country, hits, bot_hits`` for every client address with a country.
+
+    Hits are counted per address first (the hot crawler becomes one row), then those
+    rows are geolocated with their counts carried along: one scan, one shuffle on ``ip``.
+    """
+    return geolocate_ips(_per_ip(hits), geo_blocks, carry=("hits", "bot_hits"))
 
 
-def hits_by_country(hits: DataFrame, ip_country: DataFrame) -> DataFrame:
+def hits_by_country(hits: DataFrame, geo_blocks: DataFrame) -> DataFrame:
     """Hits per country; unmatched hits dropped, the empty country kept: ``country, hits``."""
-    return (
-        _per_ip(hits).join(ip_country, "ip")
-        .groupBy("country").agg(F.sum("hits").alias("hits"))
-    )
+    return located_counts(hits, geo_blocks).groupBy("country").agg(F.sum("hits").alias("hits"))
 
 
-def top_countries(hits: DataFrame, ip_country: DataFrame, k: int = 10) -> DataFrame:
+def top_countries(hits: DataFrame, geo_blocks: DataFrame, k: int = 10) -> DataFrame:
     """Countries with the most hits, ties by country descending."""
-    return top_by_count(hits_by_country(hits, ip_country), "hits", "country", k)
+    return top_by_count(hits_by_country(hits, geo_blocks), "hits", "country", k)
 
 
-def page_hits_by_country(hits: DataFrame, ip_country: DataFrame, page: str = "Main_Page",
+def page_hits_by_country(hits: DataFrame, geo_blocks: DataFrame, page: str = "Main_Page",
                          k: int | None = None) -> DataFrame:
     """Countries ranked by hits on one title-first page; the empty country is dropped."""
     by_country = (
-        _per_ip(filter_hits(hits, page=page)).join(ip_country.where(F.col("country") != ""), "ip")
+        located_counts(filter_hits(hits, page=page), geo_blocks)
+        .where(F.col("country") != "")
         .groupBy("country").agg(F.sum("hits").alias("hits"))
     )
     return top_by_count(by_country, "hits", "country", k)
 
 
-def first_geolocated_hits(hits: DataFrame, ip_country: DataFrame, page: str = "Main_Page", k: int = 50) -> DataFrame:
-    """Earliest ``k`` hits on ``page`` with a non-empty country: ``datetime, country, line``."""
-    picked = geolocate_hits(filter_hits(hits, page=page), ip_country.where(F.col("country") != ""), "inner")
+def first_geolocated_hits(hits: DataFrame, geo_blocks: DataFrame, page: str = "Main_Page", k: int = 50) -> DataFrame:
+    """Earliest ``k`` hits on ``page`` with a non-empty country: ``datetime, country, line``.
+
+    Only the addresses that requested the page are geolocated.
+    """
+    on_page = filter_hits(hits, page=page)
+    countries = client_ip_country(on_page, geo_blocks).where(F.col("country") != "")
+    picked = geolocate_hits(on_page, countries, "inner")
     ordered = top_k(picked.select("ts", "datetime", "country", "line"), k,
                     F.col("ts").asc(), F.col("country").asc(), F.col("line").asc())
     return ordered.select("datetime", "country", "line")
@@ -150,18 +186,18 @@ def join_audit(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
                       for c in ("fact_rows", "dimension_rows", "unmatched_rows")])
 
 
-def bot_hits_by_country(hits: DataFrame, ip_country: DataFrame) -> DataFrame:
+def bot_hits_by_country(hits: DataFrame, geo_blocks: DataFrame) -> DataFrame:
     """Total and bot hits per country (matched hits only, empty country kept)."""
-    per_ip = _per_ip(hits, bot_hits=F.count_if(L.agent_is_bot(F.col("agent"))))
-    return (
-        per_ip.join(ip_country, "ip")
-        .groupBy("country")
-        .agg(F.sum("hits").alias("hits"), F.sum("bot_hits").alias("bot_hits"))
+    return located_counts(hits, geo_blocks).groupBy("country").agg(
+        F.sum("hits").alias("hits"), F.sum("bot_hits").alias("bot_hits")
     )
 
 
-def top_clients_geolocated(hits: DataFrame, ip_country: DataFrame, k: int = 1000) -> DataFrame:
-    """The ``k`` busiest clients with their countries; clients without one are dropped."""
+def top_clients_geolocated(hits: DataFrame, geo_blocks: DataFrame, k: int = 1000) -> DataFrame:
+    """The ``k`` busiest clients with their countries; clients without one are dropped.
+
+    Only the k chosen addresses are geolocated.
+    """
     from tallyspark.operators.traffic import top_ips
 
-    return top_ips(hits, k).join(ip_country, "ip").select("ip", "hits", "country")
+    return geolocate_ips(top_ips(hits, k), geo_blocks, carry=("hits",)).select("ip", "hits", "country")

@@ -44,7 +44,6 @@ def log_reports_run(spark: SparkSession, folder: str, out: str | None = None) ->
     hits = logs.ingest_access_logs(weblog.access_lines(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         blocks = geo.build_geo_blocks(table(spark, folder, "geo_blocks"), table(spark, folder, "geo_locations"))
-        ip_country = geo.client_ip_country(hits, blocks)
         reports = {
             "hits_by_day": traffic.hits_by_day(hits),
             "content_hits_by_day": traffic.content_hits_by_day(hits),
@@ -53,8 +52,8 @@ def log_reports_run(spark: SparkSession, folder: str, out: str | None = None) ->
             "hits_by_os": traffic.hits_by_os(hits),
             "monthly_bot_traffic": traffic.bot_traffic_by_month(hits),
             "top_clients": traffic.top_ips(hits),
-            "hits_by_country": geo.hits_by_country(hits, ip_country),
-            "top_countries": geo.top_countries(hits, ip_country),
+            "hits_by_country": geo.hits_by_country(hits, blocks),
+            "top_countries": geo.top_countries(hits, blocks),
         }
         written = []
         for name, df in reports.items():

@@ -22,10 +22,15 @@ def hits(spark: SparkSession, folder: str) -> DataFrame:
     return logs.ingest_access_logs(access_lines(spark, folder))
 
 
+def geo_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """The prefix lookup built from the block and location tables."""
+    return geo.build_geo_blocks(table(spark, folder, "geo_blocks"), table(spark, folder, "geo_locations"))
+
+
 def ip_country(spark: SparkSession, folder: str, client_hits: DataFrame | None = None) -> DataFrame:
     """Country of every client address of the log (longest-prefix match)."""
-    blocks = geo.build_geo_blocks(table(spark, folder, "geo_blocks"), table(spark, folder, "geo_locations"))
-    return geo.client_ip_country(client_hits if client_hits is not None else hits(spark, folder), blocks)
+    return geo.client_ip_country(client_hits if client_hits is not None else hits(spark, folder),
+                                 geo_blocks(spark, folder))
 
 
 # --- ingest -----------------------------------------------------------------------------
@@ -135,14 +140,13 @@ def attacker_distinct_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def attacks_by_country(spark: SparkSession, folder: str) -> DataFrame:
-    h = hits(spark, folder)
-    return forensics.attacks_by_country(h, ip_country(spark, folder, h))
+    return forensics.attacks_by_country(hits(spark, folder), geo_blocks(spark, folder))
 
 
 # --- geolocation ------------------------------------------------------------------------
 
 def geo_block_table(spark: SparkSession, folder: str) -> DataFrame:
-    return geo.build_geo_blocks(table(spark, folder, "geo_blocks"), table(spark, folder, "geo_locations"))
+    return geo_blocks(spark, folder)
 
 
 def geolocate_client_ips(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,23 +159,19 @@ def geolocated_hits(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hits_by_country(spark: SparkSession, folder: str) -> DataFrame:
-    h = hits(spark, folder)
-    return geo.hits_by_country(h, ip_country(spark, folder, h))
+    return geo.hits_by_country(hits(spark, folder), geo_blocks(spark, folder))
 
 
 def top_countries(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    h = hits(spark, folder)
-    return geo.top_countries(h, ip_country(spark, folder, h), k)
+    return geo.top_countries(hits(spark, folder), geo_blocks(spark, folder), k)
 
 
 def page_hits_by_country(spark: SparkSession, folder: str, page: str = "Main_Page") -> DataFrame:
-    h = hits(spark, folder)
-    return geo.page_hits_by_country(h, ip_country(spark, folder, h), page)
+    return geo.page_hits_by_country(hits(spark, folder), geo_blocks(spark, folder), page)
 
 
 def first_geolocated_page_hits(spark: SparkSession, folder: str, page: str = "Main_Page", k: int = 50) -> DataFrame:
-    h = hits(spark, folder)
-    return geo.first_geolocated_hits(h, ip_country(spark, folder, h), page, k)
+    return geo.first_geolocated_hits(hits(spark, folder), geo_blocks(spark, folder), page, k)
 
 
 def geo_join_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,13 +180,11 @@ def geo_join_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bot_hits_by_country(spark: SparkSession, folder: str) -> DataFrame:
-    h = hits(spark, folder)
-    return geo.bot_hits_by_country(h, ip_country(spark, folder, h))
+    return geo.bot_hits_by_country(hits(spark, folder), geo_blocks(spark, folder))
 
 
 def top_clients_geolocated(spark: SparkSession, folder: str, k: int = 1000) -> DataFrame:
-    h = hits(spark, folder)
-    return geo.top_clients_geolocated(h, ip_country(spark, folder, h), k)
+    return geo.top_clients_geolocated(hits(spark, folder), geo_blocks(spark, folder), k)
 
 
 def register_log_views(spark: SparkSession, folder: str, cache: bool = False) -> DataFrame:
