@@ -39,7 +39,8 @@ _REPLACEMENT = _SEP.join(f"${i}" for i in range(1, len(LOG_FIELDS) + 1))
 
 
 def log_parts(line: Column) -> Column:
-    """Array of the 17 capture groups of a valid-shaped line, or NULL.
+    """Array holding the 17 capture groups of a valid-shaped line; other lines give an
+    array of another size (or NULL). Check with ``complete_parts``.
 
     The fast path is one ``regexp_replace`` plus ``split``. Lines that themselves hold a
     NUL character (practically never) take a slower path of one extract per group, so a
@@ -50,7 +51,11 @@ def log_parts(line: Column) -> Column:
         line.rlike(LOG_LINE_PATTERN),
         F.array(*[F.regexp_extract(line, LOG_LINE_PATTERN, i) for i in range(1, len(LOG_FIELDS) + 1)]),
     )
-    parts = F.when(line.contains(_SEP), slow).otherwise(fast)
+    return F.when(line.contains(_SEP), slow).otherwise(fast)
+
+
+def complete_parts(parts: Column) -> Column:
+    """``parts`` when it holds every capture group, else NULL."""
     return F.when(F.size(parts) == len(LOG_FIELDS), parts)
 
 

@@ -27,7 +27,8 @@ def _with_parts(lines: DataFrame) -> DataFrame:
     filters on parsed fields cannot be pushed through, so the line pattern runs exactly
     once per line even when later steps filter on the parsed columns.
     """
-    return lines.select("*", F.explode(F.array(L.log_parts(F.col("line")))).alias("_parts"))
+    raw = lines.select("*", F.explode(F.array(L.log_parts(F.col("line")))).alias("_raw"))
+    return raw.select(*lines.columns, L.complete_parts(F.col("_raw")).alias("_parts"))
 
 
 def _typed(parts: Column) -> dict[str, Column]:
@@ -78,10 +79,11 @@ def ingest_access_logs(lines: DataFrame, on_error: str = "drop") -> DataFrame:
     if on_error == "drop":
         return parsed.where("is_valid").select(*HIT_COLUMNS)
     if on_error == "fail":
-        guard = F.when(
+        # The check sits inside an output column so column pruning cannot remove it.
+        checked = F.when(
             ~F.col("is_valid"), F.raise_error(F.concat(F.lit("invalid access-log line in "), F.col("file")))
-        )
-        return parsed.select(*HIT_COLUMNS, guard.alias("_guard")).drop("_guard")
+        ).otherwise(F.col("line"))
+        return parsed.select(*[checked.alias("line") if c == "line" else F.col(c) for c in HIT_COLUMNS])
     return parsed.select(*HIT_COLUMNS)
 
 
@@ -123,8 +125,9 @@ def regex_table(lines: DataFrame, pattern: str = REGEX_TABLE_PATTERN, columns: l
         F.col("line").rlike(anchored),
         F.array(*[F.regexp_extract(F.col("line"), anchored, i) for i in range(1, len(columns) + 1)]),
     )
-    parts = F.when(F.col("line").contains(sep), slow).otherwise(F.when(F.size(fast) == len(columns), fast))
-    staged = lines.select(*keep, F.explode(F.array(parts)).alias("_parts"))
+    raw = F.when(F.col("line").contains(sep), slow).otherwise(fast)
+    staged = lines.select(*keep, F.explode(F.array(raw)).alias("_raw")).select(
+        *keep, F.when(F.size("_raw") == len(columns), F.col("_raw")).alias("_parts"))
     return staged.select(*[F.get("_parts", i).alias(c) for i, c in enumerate(columns)], *keep)
 
 
