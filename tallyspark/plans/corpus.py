@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.operators import text
-from tallyspark.session import table
+from tallyspark.session import spread, table
 
 
 def corpus_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return table(spark, folder, "corpus_lines")
+    return spread(table(spark, folder, "corpus_lines"))
 
 
 def word_count(spark: SparkSession, folder: str) -> DataFrame:

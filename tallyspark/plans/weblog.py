@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from tallyspark.operators import forensics, geo, logs, traffic
-from tallyspark.session import table
+from tallyspark.session import spread, table
 
 
 def access_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return table(spark, folder, "access_log").select("file", "line")
+    return spread(table(spark, folder, "access_log").select("file", "line"))
 
 
 def hits(spark: SparkSession, folder: str) -> DataFrame:

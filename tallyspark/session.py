@@ -52,3 +52,14 @@ def work_dir(spark: SparkSession, job: str) -> str:
 def table(spark: SparkSession, folder: str, name: str):
     """Read table ``name`` stored as ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def spread(df):
+    """``df`` spread over the cluster when its scan yields fewer partitions than cores.
+
+    A small input stored as one large row group is read by a single task; parsing it
+    there would leave the other cores idle. Inputs with enough partitions (any large
+    input) are returned unchanged, so they are never shuffled before parsing.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
