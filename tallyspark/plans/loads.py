@@ -58,7 +58,10 @@ def write_hits(parsed: DataFrame, hits_path: str, quarantine_path: str, mode: st
     """
     parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        parsed.where("is_valid").select(*HIT_COLUMNS).write.mode(mode).partitionBy("date").parquet(hits_path)
+        # Sorting each task's rows by date lets the partitioned writer keep one file open
+        # per task and write one file per date it holds.
+        valid = parsed.where("is_valid").select(*HIT_COLUMNS).sortWithinPartitions("date")
+        valid.write.mode(mode).partitionBy("date").parquet(hits_path)
         parsed.where(~F.col("is_valid")).select("file", "line").write.mode(mode).parquet(quarantine_path)
         counts = parsed.agg(F.count_if("is_valid").alias("valid"), F.count_if(~F.col("is_valid")).alias("invalid")).first()
     finally:
