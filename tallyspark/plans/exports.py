@@ -8,10 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from tallyspark.operators import geo, logs, traffic
-from tallyspark.plans import corpus, weblog
+from tallyspark.plans import corpus, loads, weblog
 from tallyspark.session import table, work_dir
 from tallyspark.sources.files import keyed_json_table, write_keyed_json, write_tsv
 from tallyspark.sources.text import read_lines, read_lines_numbered
@@ -36,30 +35,34 @@ def word_counts_single_tsv(spark: SparkSession, folder: str, out: str | None = N
 def log_reports_run(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Parse the log once and write every traffic report to its own folder under ``out``.
 
-    The typed hits are persisted (memory, spilling to disk) for the duration of the run,
-    so the raw text is parsed once for all reports; lost blocks are recomputed from the
-    scan. Returns one row per report: ``report, path, rows``.
+    The raw lines are parsed in one pass into the stored hits table (partitioned by
+    logged date, invalid lines quarantined beside it). Every report then reads that
+    table, scanning only the columns it needs, so no report parses text again and a lost
+    executor costs a re-read of stored parquet, not a re-parse. Returns one row per
+    output: ``report, path, rows``.
     """
     out = out or work_dir(spark, "log_reports")
-    hits = logs.ingest_access_logs(weblog.access_lines(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        blocks = geo.build_geo_blocks(table(spark, folder, "geo_blocks"), table(spark, folder, "geo_locations"))
-        reports = {
-            "hits_by_day": traffic.hits_by_day(hits),
-            "content_hits_by_day": traffic.content_hits_by_day(hits),
-            "top_pages": traffic.top_pages(hits),
-            "top_pages_in_year": traffic.top_pages_in_year(hits),
-            "hits_by_os": traffic.hits_by_os(hits),
-            "monthly_bot_traffic": traffic.bot_traffic_by_month(hits),
-            "top_clients": traffic.top_ips(hits),
-            "hits_by_country": geo.hits_by_country(hits, blocks),
-            "top_countries": geo.top_countries(hits, blocks),
-        }
-        written = []
-        for name, df in reports.items():
-            path = f"{out}/{name}"
-            df.write.mode("overwrite").parquet(path)
-            written.append((name, path, spark.read.parquet(path).count()))
-    finally:
-        hits.unpersist()
+    counts = loads.load_access_logs(spark, weblog.access_lines(spark, folder), f"{out}/hits")
+    hits = loads.hits_table(spark, f"{out}/hits")
+    if hits is None:
+        hits = logs.ingest_access_logs(spark.createDataFrame([], "file string, line string"))
+    blocks = geo.build_geo_blocks(table(spark, folder, "geo_blocks"), table(spark, folder, "geo_locations"))
+    reports = {
+        "hits_by_day": traffic.hits_by_day(hits),
+        "content_hits_by_day": traffic.content_hits_by_day(hits),
+        "top_pages": traffic.top_pages(hits),
+        "top_pages_in_year": traffic.top_pages_in_year(hits),
+        "hits_by_os": traffic.hits_by_os(hits),
+        "monthly_bot_traffic": traffic.bot_traffic_by_month(hits),
+        "top_clients": traffic.top_ips(hits),
+        "hits_by_country": geo.hits_by_country(hits, blocks),
+        "top_countries": geo.top_countries(hits, blocks),
+        "bot_hits_by_country": geo.bot_hits_by_country(hits, blocks),
+    }
+    written = [("hits", f"{out}/hits/is_valid=true", counts["valid"]),
+               ("quarantine", f"{out}/hits/is_valid=false", counts["invalid"])]
+    for name, df in reports.items():
+        path = f"{out}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        written.append((name, path, spark.read.parquet(path).count()))
     return spark.createDataFrame(written, "report string, path string, rows bigint")

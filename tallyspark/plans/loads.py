@@ -13,9 +13,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from tallyspark.operators.logs import HIT_COLUMNS, parse_access_logs
 from tallyspark.operators.traffic import hits_by_day
@@ -50,28 +49,45 @@ def _rename(spark: SparkSession, src: str, dst: str) -> None:
 # One-shot load
 # ---------------------------------------------------------------------------------------
 
-def write_hits(parsed: DataFrame, hits_path: str, quarantine_path: str, mode: str = "overwrite") -> dict[str, int]:
-    """Write valid hits partitioned by logged date and invalid lines to a quarantine table.
+def write_hits(parsed: DataFrame, out: str, mode: str = "overwrite") -> dict[str, int]:
+    """Store parsed lines in one pass: hits partitioned by logged date, invalid lines aside.
 
-    ``parsed`` comes from ``parse_access_logs``. It is persisted for the two writes, so
-    the raw text is parsed once. Returns the counts of valid and invalid lines.
+    ``parsed`` comes from ``parse_access_logs``. Rows are written once, partitioned by
+    ``is_valid`` and ``date``: ``hits_table(out)`` is the typed hits table and
+    ``quarantine_table(out)`` the invalid lines with their files. The text is parsed once
+    and nothing is cached; the valid and invalid counts are observed during the write.
     """
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        # Sorting each task's rows by date lets the partitioned writer keep one file open
-        # per task and write one file per date it holds.
-        valid = parsed.where("is_valid").select(*HIT_COLUMNS).sortWithinPartitions("date")
-        valid.write.mode(mode).partitionBy("date").parquet(hits_path)
-        parsed.where(~F.col("is_valid")).select("file", "line").write.mode(mode).parquet(quarantine_path)
-        counts = parsed.agg(F.count_if("is_valid").alias("valid"), F.count_if(~F.col("is_valid")).alias("invalid")).first()
-    finally:
-        parsed.unpersist()
-    return {"valid": counts["valid"], "invalid": counts["invalid"]}
+    observed = Observation("log_load")
+    rows = parsed.select(*HIT_COLUMNS, "is_valid").observe(
+        observed, F.count_if("is_valid").alias("valid"), F.count_if(~F.col("is_valid")).alias("invalid")
+    )
+    # Sorting each task's rows by partition lets the partitioned writer keep one file open
+    # per task and write one file per date it holds.
+    rows.sortWithinPartitions("is_valid", "date").write.mode(mode).partitionBy("is_valid", "date").parquet(out)
+    counts = observed.get
+    return {"valid": counts.get("valid", 0), "invalid": counts.get("invalid", 0)}
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _path(spark, path)
+    return fs.exists(jpath)
+
+
+def hits_table(spark: SparkSession, out: str) -> DataFrame | None:
+    """The typed hits stored by ``write_hits`` (None when the load had no valid line)."""
+    path = f"{out}/is_valid=true"
+    return spark.read.parquet(path).select(*HIT_COLUMNS) if _exists(spark, path) else None
+
 
+def quarantine_table(spark: SparkSession, out: str) -> DataFrame | None:
+    """Invalid lines stored by ``write_hits``: ``file, line`` (None when there were none)."""
+    path = f"{out}/is_valid=false"
+    return spark.read.parquet(path).select("file", "line") if _exists(spark, path) else None
 
-def load_access_logs(spark: SparkSession, lines: DataFrame, hits_path: str, quarantine_path: str) -> dict[str, int]:
-    """Parse raw log lines (``file, line``) and store hits and quarantined lines."""
-    return write_hits(parse_access_logs(lines), hits_path, quarantine_path)
+
+def load_access_logs(spark: SparkSession, lines: DataFrame, out: str) -> dict[str, int]:
+    """Parse raw log lines (``file, line``) and store hits and quarantined lines under ``out``."""
+    return write_hits(parse_access_logs(lines), out)
 
 
 # ---------------------------------------------------------------------------------------
@@ -88,25 +104,21 @@ def loaded_files(spark: SparkSession, table_root: str) -> DataFrame:
 
 def read_loaded_hits(spark: SparkSession, table_root: str) -> DataFrame:
     """The hits table: every committed batch, columns as ``ingest_access_logs``."""
-    batches = _list_dirs(spark, f"{table_root}/committed")
-    if not batches:
-        return spark.createDataFrame([], _hits_schema(spark))
-    return _union_all([
-        spark.read.parquet(f"{table_root}/committed/{b}/hits").select(*HIT_COLUMNS) for b in batches
-    ])
+    frames = [hits_table(spark, f"{table_root}/committed/{b}/table") for b in _list_dirs(spark, f"{table_root}/committed")]
+    return _union_all([f for f in frames if f is not None], spark.createDataFrame([], _hits_schema(spark)))
 
 
 def read_quarantine(spark: SparkSession, table_root: str) -> DataFrame:
-    batches = _list_dirs(spark, f"{table_root}/committed")
-    if not batches:
-        return spark.createDataFrame([], "file string, line string")
-    return _union_all([spark.read.parquet(f"{table_root}/committed/{b}/quarantine") for b in batches])
+    """Invalid lines of every committed batch: ``file, line``."""
+    frames = [quarantine_table(spark, f"{table_root}/committed/{b}/table")
+              for b in _list_dirs(spark, f"{table_root}/committed")]
+    return _union_all([f for f in frames if f is not None], spark.createDataFrame([], "file string, line string"))
 
 
-def _union_all(frames: list[DataFrame]) -> DataFrame:
+def _union_all(frames: list[DataFrame], empty: DataFrame) -> DataFrame:
     """Union of the batches; each batch is its own partitioned folder, read on its own."""
-    out = frames[0]
-    for frame in frames[1:]:
+    out = empty
+    for frame in frames:
         out = out.unionByName(frame)
     return out
 
@@ -127,7 +139,7 @@ def stage_log_batch(spark: SparkSession, files: list[str], table_root: str, sour
         return None
     stage = f"{table_root}/staging/{uuid.uuid4().hex}"
     lines = read_lines(spark, todo, recursive=False, relative_to=source_root)
-    write_hits(parse_access_logs(lines), f"{stage}/hits", f"{stage}/quarantine")
+    write_hits(parse_access_logs(lines), f"{stage}/table")
     spark.createDataFrame([(_relative(f, source_root),) for f in todo], "file string").coalesce(1).write.parquet(
         f"{stage}/files"
     )

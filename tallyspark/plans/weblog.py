@@ -14,7 +14,7 @@ from tallyspark.session import spread, table
 
 
 def access_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(table(spark, folder, "access_log").select("file", "line"))
+    return spread(table(spark, folder, "access_log").select("file", "line"), "file")
 
 
 def hits(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tallyspark.operators.forensics import DEFAULT_SIGNATURES, scan_signatures
 from tallyspark.operators.logs import HIT_COLUMNS, ingest_access_logs, parse_access_logs
 from tallyspark.operators.traffic import bot_traffic_by_month
+from tallyspark.plans.loads import write_hits
 from tallyspark.sources.text import relative_path
 
 
@@ -42,31 +43,30 @@ def _trigger(writer, available_now: bool, interval: str | None):
     return writer.trigger(processingTime=interval or "1 minute")
 
 
-def start_log_ingest(lines: DataFrame, hits_path: str, quarantine_path: str, checkpoint: str,
+def start_log_ingest(lines: DataFrame, out: str, checkpoint: str,
                      available_now: bool = True, interval: str | None = None):
-    """Append typed hits to ``hits_path`` and invalid lines to ``quarantine_path``.
+    """Append each micro-batch's typed hits and quarantined lines under ``out``.
 
-    Each micro-batch is parsed once (persisted for its two writes) and written under a
-    folder named by its batch id, overwriting that folder: a batch replayed after a
-    restart replaces its own earlier partial output, so rows are never doubled.
+    A micro-batch is parsed once and written in one pass (``write_hits``) into a folder
+    named by its batch id, overwriting that folder: a batch replayed after a restart
+    replaces its own earlier partial output, so rows are never doubled.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_access_logs(batch).persist()
-        try:
-            parsed.where("is_valid").select(*HIT_COLUMNS).write.mode("overwrite").parquet(
-                f"{hits_path}/batch_id={batch_id}")
-            parsed.where(~F.col("is_valid")).select("file", "line").write.mode("overwrite").parquet(
-                f"{quarantine_path}/batch_id={batch_id}")
-        finally:
-            parsed.unpersist()
+        write_hits(parse_access_logs(batch), f"{out}/batch_id={batch_id}")
 
     writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
 
 
-def read_streamed_hits(spark: SparkSession, hits_path: str) -> DataFrame:
+def read_streamed_hits(spark: SparkSession, out: str) -> DataFrame:
     """The hits table written by ``start_log_ingest``."""
-    return spark.read.parquet(hits_path).select(*HIT_COLUMNS)
+    # Partition discovery reads the flag back as text; the cast accepts either type.
+    return spark.read.parquet(out).where(F.col("is_valid").cast("boolean")).select(*HIT_COLUMNS)
+
+
+def read_streamed_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    """The invalid lines written by ``start_log_ingest``: ``file, line``."""
+    return spark.read.parquet(out).where(~F.col("is_valid").cast("boolean")).select("file", "line")
 
 
 def start_injection_alerts(lines: DataFrame, alerts_path: str, checkpoint: str, signatures=None,

@@ -51,6 +51,16 @@ def test_restartable_load_has_no_loss_or_duplicates(spark, scratch):
     assert loads.read_quarantine(spark, table_root).count() == 1
 
 
+def test_one_pass_load_counts_and_tables(spark, scratch):
+    rows = [(name, line) for name, lines in FILES.items() for line in lines]
+    counts = loads.load_access_logs(spark, spark.createDataFrame(rows, "file string, line string"), f"{scratch}/t")
+    assert counts == {"valid": 4, "invalid": 1}
+    cols = ["file", "line", "ts", "date", "size"]
+    assert _rows(loads.hits_table(spark, f"{scratch}/t"), cols) == _rows(_expected(spark), cols)
+    assert [r["line"] for r in loads.quarantine_table(spark, f"{scratch}/t").collect()] == ["garbage"]
+    assert sorted(os.listdir(f"{scratch}/t/is_valid=true")) == ["date=2023-12-31", "date=2024-01-02", "date=2024-01-03"]
+
+
 def test_daily_merge_sums_late_dates_and_ignores_reruns(spark, scratch):
     src, store = f"{scratch}/in", f"{scratch}/store"
     loads.merge_daily_hits(spark, _write(src, ["/a.log"]), store, src)
@@ -66,7 +76,7 @@ def test_streams_survive_a_restart(spark, scratch):
         _write(src, [name])
         lines = streams.log_line_stream(spark, src, relative_to=src)
         for query in [
-            streams.start_log_ingest(lines, f"{base}/hits", f"{base}/bad", f"{base}/ck1"),
+            streams.start_log_ingest(lines, f"{base}/hits", f"{base}/ck1"),
             streams.start_injection_alerts(lines, f"{base}/alerts", f"{base}/ck2"),
             streams.start_hits_by_day(lines, f"{base}/days", f"{base}/ck3"),
             streams.start_monthly_bot_traffic(lines, f"{base}/months", f"{base}/ck4"),
@@ -75,6 +85,7 @@ def test_streams_survive_a_restart(spark, scratch):
     expected = _expected(spark)
     cols = ["file", "line", "ts", "status"]
     assert _rows(streams.read_streamed_hits(spark, f"{base}/hits"), cols) == _rows(expected, cols)
+    assert [r["line"] for r in streams.read_streamed_quarantine(spark, f"{base}/hits").collect()] == ["garbage"]
     assert spark.read.parquet(f"{base}/alerts").count() == 1
     assert _rows(streams.read_snapshot(spark, f"{base}/days"), ["date", "hits"]) == _rows(
         traffic.hits_by_day(expected), ["date", "hits"])
