@@ -31,7 +31,7 @@ def lookup_join(facts: DataFrame, dimension: DataFrame, key: str | list[str], ho
     """Join facts to a lookup table that has one row per key.
 
     With ``max_broadcast_rows`` the lookup is counted first and broadcast when within the
-    bound; use it for reference tables that are cheap to count. Without it, the lookup
+    bound; use it for fixed lookup tables that are cheap to count. Without it, the lookup
     is derived from the data and is not counted up front: AQE measures it after its
     shuffle and broadcasts it then if it is small, else keeps the sort-merge join and
     splits skewed partitions.
