@@ -167,3 +167,56 @@ def agent_os(agent: Column) -> Column:
 
 def agent_is_bot(agent: Column) -> Column:
     return F.lower(agent).contains(BOT_MARKER)
+
+
+# ---------------------------------------------------------------------------------------
+# Earliest / latest hit as a fixed-width key
+# ---------------------------------------------------------------------------------------
+#
+# Reports that pick the datetime text of the earliest or latest hit order hits by instant
+# and, among equal instants, by the text. The text is the instant shifted by its logged
+# offset, then the offset itself, so that order is (instant, offset seconds, offset sign,
+# offset digits). Packing those into one decimal(38,0) keeps min/max in hash aggregation
+# (a string or struct would force a sort-based aggregate) and the text is rebuilt exactly
+# from the winning key.
+
+_EPOCH_SHIFT = 1 << 40
+_OFFSET_SHIFT = 500_000
+_KEY = "decimal(38,0)"
+
+
+def instant_text_key(ts: Column, datetime: Column) -> Column:
+    """Order-preserving decimal key of a hit's (instant, datetime text)."""
+    sign = F.substr(datetime, F.lit(20), F.lit(1))
+    hh = F.substr(datetime, F.lit(21), F.lit(2)).cast("bigint")
+    mm = F.substr(datetime, F.lit(24), F.lit(2)).cast("bigint")
+    minus = F.when(sign == "-", F.lit(1)).otherwise(F.lit(0)).cast("bigint")
+    offset = (1 - 2 * minus) * (hh * 3600 + mm * 60)
+    seconds = F.unix_seconds(ts) + F.lit(_EPOCH_SHIFT)
+    return (
+        seconds.cast(_KEY) * F.lit(10**11).cast(_KEY)
+        + ((offset + F.lit(_OFFSET_SHIFT)) * 100000 + minus * 10000 + hh * 100 + mm).cast(_KEY)
+    ).cast(_KEY)
+
+
+def text_of_instant_key(key: Column) -> Column:
+    """The datetime text a key was built from, ``yyyy-MM-ddTHH:mm:ss+hh:mm``."""
+    high = F.floor(key / F.lit(10**11)).cast("bigint")
+    rest = (key - high.cast(_KEY) * F.lit(10**11).cast(_KEY)).cast("bigint")
+    seconds = high - F.lit(_EPOCH_SHIFT)
+    offset = F.floor(rest / 100000).cast("bigint") - F.lit(_OFFSET_SHIFT)
+    minus = F.floor(rest / 10000).cast("bigint") % 10
+    digits = rest % 10000
+    local = seconds + offset
+    day = F.date_from_unix_date(F.floor(local / 86400).cast("int"))
+    clock = F.pmod(local, F.lit(86400))
+
+    def two(c: Column) -> Column:
+        return F.lpad(c.cast("string"), 2, "0")
+
+    return F.concat(
+        F.date_format(day, "yyyy-MM-dd"), F.lit("T"),
+        two(F.floor(clock / 3600)), F.lit(":"), two(F.floor(clock / 60) % 60), F.lit(":"), two(clock % 60),
+        F.when(minus == 1, F.lit("-")).otherwise(F.lit("+")),
+        two(F.floor(digits / 100)), F.lit(":"), two(digits % 100),
+    )

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.functions import logline as L
 from tallyspark.operators.geo import NOT_FOUND, geolocate_ips
 from tallyspark.operators.joins import lookup_join
 
@@ -40,15 +41,12 @@ def scan_signatures(hits: DataFrame, signatures: list[str] | None = None, exclud
 
 def attack_summary(hits: DataFrame, signatures: list[str] | None = None) -> DataFrame:
     """Per signature and sender: ``hits`` and the datetimes of the first and last attempt."""
-    stamp = F.struct("ts", "datetime")
-    return (
-        _signature_hits(hits, signatures or DEFAULT_SIGNATURES)
-        .groupBy("signature", "ip")
-        .agg(
-            F.count(F.lit(1)).alias("hits"),
-            F.min(stamp).getField("datetime").alias("first_datetime"),
-            F.max(stamp).getField("datetime").alias("last_datetime"),
-        )
+    found = _signature_hits(hits, signatures or DEFAULT_SIGNATURES)
+    keyed = found.select("signature", "ip", L.instant_text_key(F.col("ts"), F.col("datetime")).alias("_key"))
+    return keyed.groupBy("signature", "ip").agg(
+        F.count(F.lit(1)).alias("hits"),
+        L.text_of_instant_key(F.min("_key")).alias("first_datetime"),
+        L.text_of_instant_key(F.max("_key")).alias("last_datetime"),
     )
 
 

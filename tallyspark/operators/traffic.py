@@ -58,11 +58,14 @@ def top_pages_in_year(hits: DataFrame, year: int = 2023, k: int = 20) -> DataFra
 
 
 def file_time_bounds(hits: DataFrame) -> DataFrame:
-    """Earliest and latest hit of each file, ordered by instant (text breaks ties)."""
-    stamp = F.struct("ts", "datetime")
-    return hits.groupBy("file").agg(
-        F.min(stamp).getField("datetime").alias("first_datetime"),
-        F.max(stamp).getField("datetime").alias("last_datetime"),
+    """Earliest and latest hit of each file, ordered by instant (text breaks ties).
+
+    The min and max run over a packed numeric key, so the aggregate is hash-based.
+    """
+    key = L.instant_text_key(F.col("ts"), F.col("datetime"))
+    return hits.select("file", key.alias("_key")).groupBy("file").agg(
+        L.text_of_instant_key(F.min("_key")).alias("first_datetime"),
+        L.text_of_instant_key(F.max("_key")).alias("last_datetime"),
     )
 
 

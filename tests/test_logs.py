@@ -103,3 +103,21 @@ def test_agent_labels(spark):
     df = spark.createDataFrame([(a,) for a, _, _ in agents], "agent string")
     got = [(r["os"], r["is_bot"]) for r in logs.classify_agents(df).collect()]
     assert got == [(o, b) for _, o, b in agents]
+
+
+def test_file_bounds_order_by_instant_then_text(spark):
+    # Made-up hits: equal instants logged with different offsets, and "+0000" against "-0000".
+    stamps = [
+        ("a", "01/Jan/2024:00:00:00 -0800"), ("a", "01/Jan/2024:01:00:00 -0700"), ("a", "01/Jan/2024:08:00:00 +0000"),
+        ("a", "01/Jan/2024:08:00:00 -0000"), ("b", "31/Dec/1999:23:59:59 +1400"), ("b", "01/Jan/2000:00:00:00 -1200"),
+        ("c", "29/Feb/2024:12:30:00 +0530"),
+    ]
+    rows = [(f, f'h - - [{s}] "GET / HTTP/1.1" 200 1') for f, s in stamps]
+    hits = logs.ingest_access_logs(spark.createDataFrame(rows, "file string, line string"))
+    expected = {}
+    for r in hits.collect():
+        lo, hi = expected.get(r["file"], ((r["ts"], r["datetime"]), (r["ts"], r["datetime"])))
+        expected[r["file"]] = (min(lo, (r["ts"], r["datetime"])), max(hi, (r["ts"], r["datetime"])))
+    got = {r["file"]: (r["first_datetime"], r["last_datetime"]) for r in traffic.file_time_bounds(hits).collect()}
+    assert got == {f: (lo[1], hi[1]) for f, (lo, hi) in expected.items()}
+    assert got["a"] == ("2024-01-01T00:00:00-08:00", "2024-01-01T08:00:00-00:00")
