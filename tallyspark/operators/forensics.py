@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions import logline as L
 from tallyspark.operators.geo import NOT_FOUND, geolocate_ips
-from tallyspark.operators.joins import lookup_join
+from tallyspark.operators.joins import broadcast_if_small, lookup_join
 
 # Default SQL-injection signatures searched for in requests.
 DEFAULT_SIGNATURES = [
@@ -53,11 +53,15 @@ def attack_summary(hits: DataFrame, signatures: list[str] | None = None) -> Data
 def attacker_hits(hits: DataFrame, signature: str) -> DataFrame:
     """Hits of the clients that sent ``signature`` at least once, whose request lacks it.
 
-    The attacker set is a semi-join build side: one row per attacking address.
+    Finding the attackers first tests the raw line for the signature (a request is part
+    of its line, so this drops no attacker), which reaches below the log parse and leaves
+    only candidate lines to parse. The attacker set, one row per address, is broadcast
+    after a size check, so the hits are never shuffled by address and a busy attacker is
+    not gathered into one task.
     """
     carries = F.col("request").contains(signature)
-    attackers = hits.where(carries).select("ip").distinct()
-    return hits.join(attackers, "ip", "left_semi").where(~carries)
+    attackers = hits.where(F.col("line").contains(signature) & carries).select("ip").distinct()
+    return hits.join(broadcast_if_small(attackers), "ip", "left_semi").where(~carries)
 
 
 def attacker_requests(hits: DataFrame, signature: str = DEFAULT_SIGNATURES[0], grouped: bool = True) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions import logline as L
-from tallyspark.operators.joins import DEFAULT_BROADCAST_ROWS, lookup_join
+from tallyspark.operators.joins import DEFAULT_BROADCAST_ROWS, DEFAULT_ROWS_PER_KEY, lookup_join, skew_split_join
 from tallyspark.operators.logs import filter_hits
 from tallyspark.operators.topk import top_by_count, top_k
 
@@ -101,14 +101,22 @@ def client_ip_country(hits: DataFrame, geo_blocks: DataFrame) -> DataFrame:
     return geolocate_ips(hits.select("ip").distinct(), geo_blocks)
 
 
-def geolocate_hits(hits: DataFrame, ip_country: DataFrame, how: str = "left") -> DataFrame:
+def geolocate_hits(hits: DataFrame, geo_blocks: DataFrame, how: str = "left",
+                   rows_per_key: int = DEFAULT_ROWS_PER_KEY, countries: Column | None = None) -> DataFrame:
     """Hits with ``country``: ``left`` gives ``n/a`` to unmatched hits, ``inner`` drops them.
 
-    ``ip_country`` has one row per address, so hits are never multiplied. Its size
-    follows the data, so AQE decides at run time: broadcast when small, otherwise a
-    shuffle join on ``ip`` in which AQE splits the hot address's partition.
+    Addresses are counted and geolocated once each (with their hit counts carried), and
+    the hits then join that one-row-per-address lookup, so hits are never multiplied.
+    The join splits hot addresses (one crawler can send a tenth of all hits) over several
+    tasks; see ``skew_split_join``. ``countries`` optionally filters the lookup (for
+    example to non-empty countries).
     """
-    joined = lookup_join(hits, ip_country, "ip", how)
+    located = located_counts(hits, geo_blocks)
+    lookup = located.select("ip", "country")
+    if countries is not None:
+        lookup = lookup.where(countries)
+    counts = located.select("ip", F.col("hits").alias("n"))
+    joined = skew_split_join(hits, lookup, "ip", counts, how, rows_per_key)
     if how == "left":
         joined = joined.withColumn("country", F.coalesce(F.col("country"), F.lit(NOT_FOUND)))
     return joined
@@ -157,8 +165,7 @@ def first_geolocated_hits(hits: DataFrame, geo_blocks: DataFrame, page: str = "M
     Only the addresses that requested the page are geolocated.
     """
     on_page = filter_hits(hits, page=page)
-    countries = client_ip_country(on_page, geo_blocks).where(F.col("country") != "")
-    picked = geolocate_hits(on_page, countries, "inner")
+    picked = geolocate_hits(on_page, geo_blocks, "inner", countries=F.col("country") != "")
     ordered = top_k(picked.select("ts", "datetime", "country", "line"), k,
                     F.col("ts").asc(), F.col("country").asc(), F.col("line").asc())
     return ordered.select("datetime", "country", "line")

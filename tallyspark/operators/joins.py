@@ -39,3 +39,35 @@ def lookup_join(facts: DataFrame, dimension: DataFrame, key: str | list[str], ho
     if max_broadcast_rows is not None:
         dimension = broadcast_if_small(dimension, max_broadcast_rows)
     return facts.join(dimension, key, how)
+
+
+# A key with more fact rows than this is split across several tasks in a skew-split join.
+DEFAULT_ROWS_PER_KEY = 1_000_000
+
+
+def skew_split_join(facts: DataFrame, lookup: DataFrame, key: str, counts: DataFrame, how: str = "left",
+                    rows_per_key: int = DEFAULT_ROWS_PER_KEY, salt_columns: tuple[str, ...] = ("line",),
+                    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Join facts to a one-row-per-key lookup when a few keys hold a large share of facts.
+
+    ``counts`` gives the number of fact rows per key (``key, n``). Keys with more than
+    ``rows_per_key`` rows are hot: each of their facts gets a salt from a hash of
+    ``salt_columns`` (stable across task retries) and their lookup row is repeated once per
+    salt value, so a hot key's facts are spread over ``ceil(n / rows_per_key)`` tasks
+    instead of one. There are at most ``total facts / rows_per_key`` hot keys; that set is
+    broadcast after a size check. Other keys join with salt 0 as usual.
+    """
+    hot = counts.where(F.col("n") > rows_per_key).select(
+        key, F.ceil(F.col("n") / F.lit(rows_per_key)).cast("int").alias("_salts")
+    )
+    hot = broadcast_if_small(hot, max_broadcast_rows)
+    salted_facts = facts.join(hot, key, "left").withColumn(
+        "_salt",
+        F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
+            F.pmod(F.xxhash64(*salt_columns), F.col("_salts").cast("bigint")).cast("int")),
+    ).drop("_salts")
+    salted_lookup = lookup.join(hot, key, "left").select(
+        *lookup.columns,
+        F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)).alias("_salt"),
+    )
+    return salted_facts.join(salted_lookup, [key, "_salt"], how).drop("_salt")

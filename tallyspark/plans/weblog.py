@@ -154,8 +154,8 @@ def geolocate_client_ips(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def geolocated_hits(spark: SparkSession, folder: str) -> DataFrame:
-    h = hits(spark, folder)
-    return geo.geolocate_hits(h, ip_country(spark, folder, h), "left").select("file", "line", "ip", "country")
+    return geo.geolocate_hits(hits(spark, folder), geo_blocks(spark, folder), "left").select(
+        "file", "line", "ip", "country")
 
 
 def hits_by_country(spark: SparkSession, folder: str) -> DataFrame:

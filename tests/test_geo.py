@@ -47,3 +47,21 @@ def test_geolocation_matches_brute_force(spark):
     got = {r["ip"]: r["country"] for r in geo.geolocate_ips(spark.createDataFrame([(i,) for i in set(ips)], "ip string"),
                                                             table).collect()}
     assert got == expected
+
+
+def test_skew_split_join_equals_plain_join(spark):
+    from pyspark.sql import functions as F
+
+    from tallyspark.operators.joins import skew_split_join
+
+    facts = spark.createDataFrame(
+        [("hot", f"l{i}") for i in range(200)] + [("warm", f"w{i}") for i in range(15)] + [("cold", "c"), ("none", "n")],
+        "ip string, line string",
+    )
+    lookup = spark.createDataFrame([("hot", "H"), ("warm", "W"), ("cold", "C")], "ip string, country string")
+    counts = facts.groupBy("ip").agg(F.count(F.lit(1)).alias("n"))
+    for how in ("left", "inner"):
+        split = skew_split_join(facts, lookup, "ip", counts, how, rows_per_key=10)
+        plain = facts.join(lookup, "ip", how)
+        assert sorted(map(tuple, split.select("ip", "line", "country").collect())) == sorted(
+            map(tuple, plain.select("ip", "line", "country").collect()))
