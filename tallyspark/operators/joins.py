@@ -43,6 +43,10 @@ def lookup_join(facts: DataFrame, dimension: DataFrame, key: str | list[str], ho
 
 # A key with more fact rows than this is split across several tasks in a skew-split join.
 DEFAULT_ROWS_PER_KEY = 1_000_000
+# From this many rows per key on, the hot-key set is broadcast without counting it: an
+# input of up to 2e11 facts (2e12 at the default above) has at most DEFAULT_BROADCAST_ROWS
+# hot keys.
+PROVEN_ROWS_PER_KEY = 100_000
 
 
 def skew_split_join(facts: DataFrame, lookup: DataFrame, key: str, counts: DataFrame, how: str = "left",
@@ -54,13 +58,17 @@ def skew_split_join(facts: DataFrame, lookup: DataFrame, key: str, counts: DataF
     ``rows_per_key`` rows are hot: each of their facts gets a salt from a hash of
     ``salt_columns`` (stable across task retries) and their lookup row is repeated once per
     salt value, so a hot key's facts are spread over ``ceil(n / rows_per_key)`` tasks
-    instead of one. There are at most ``total facts / rows_per_key`` hot keys; that set is
-    broadcast after a size check. Other keys join with salt 0 as usual.
+    instead of one. Other keys join with salt 0 as usual.
+
+    The hot set is broadcast. Its size is bounded by ``total facts / rows_per_key``: with
+    the default of one million rows per key, a log of 5e11 lines (about 100 TB) has at
+    most 500,000 hot keys, a few megabytes. That bound needs no counting job; below
+    ``PROVEN_ROWS_PER_KEY`` the bound is weak and the set is counted first.
     """
     hot = counts.where(F.col("n") > rows_per_key).select(
         key, F.ceil(F.col("n") / F.lit(rows_per_key)).cast("int").alias("_salts")
     )
-    hot = broadcast_if_small(hot, max_broadcast_rows)
+    hot = F.broadcast(hot) if rows_per_key >= PROVEN_ROWS_PER_KEY else broadcast_if_small(hot, max_broadcast_rows)
     salted_facts = facts.join(hot, key, "left").withColumn(
         "_salt",
         F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
