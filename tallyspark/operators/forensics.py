@@ -24,7 +24,17 @@ DEFAULT_SIGNATURES = [
 
 
 def _signature_hits(hits: DataFrame, signatures: list[str], exclude_ips=()) -> DataFrame:
-    """One row per (hit, signature it carries), keeping ``ts`` for ordering."""
+    """One row per (hit, signature it carries), keeping ``ts`` for ordering.
+
+    When the hits still carry their raw ``line``, lines holding no signature at all are
+    dropped first: a request is part of its line, so no match is lost, and the test
+    reaches below the log parse, which then runs on candidate lines only.
+    """
+    if "line" in hits.columns:
+        candidate = F.lit(False)
+        for sig in signatures:
+            candidate = candidate | F.col("line").contains(sig)
+        hits = hits.where(candidate)
     if exclude_ips:
         hits = hits.where(~F.col("ip").isin(list(exclude_ips)))
     carried = F.array_compact(F.array(*[

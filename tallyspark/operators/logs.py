@@ -153,8 +153,18 @@ def with_page(hits: DataFrame, rule: str = "title_first") -> DataFrame:
 
 
 def filter_hits(hits: DataFrame, page: str | None = None, year: int | None = None) -> DataFrame:
-    """Keep hits on one exact title-first page, in one logged (local) year, or both."""
+    """Keep hits on one exact title-first page, in one logged (local) year, or both.
+
+    When the hits still carry their raw ``line``, a substring test on it is added first:
+    the page name is part of the URL and the year appears as ``/yyyy:`` in the bracketed
+    time, so the test drops no hit, and it reaches below the log parse and into the scan.
+    """
     out = hits
+    if "line" in hits.columns:
+        if page:
+            out = out.where(F.col("line").contains(page))
+        if year is not None:
+            out = out.where(F.col("line").contains(f"/{year:04d}:"))
     if page is not None:
         out = out.where(L.page_title_first(F.col("url")) == F.lit(page))
     if year is not None:
