@@ -9,50 +9,62 @@ from tallyspark.session import spread, table
 
 
 def corpus_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The corpus table ``file, line_no, line``, spread over the cores when small."""
     return spread(table(spark, folder, "corpus_lines"))
 
 
 def word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Case- and punctuation-sensitive word frequencies (whitespace tokens)."""
     return text.word_counts(corpus_lines(spark, folder).select("line"), "whitespace")
 
 
 def normalized_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequencies of lower-case, letters-only words; the empty word counted too."""
     return text.normalized_word_counts(corpus_lines(spark, folder).select("line"))
 
 
 def content_word_counts(spark: SparkSession, folder: str, min_count: int = 4) -> DataFrame:
+    """Frequencies of words without punctuation and stop words, seen at least ``min_count`` times."""
     return text.content_word_counts(corpus_lines(spark, folder).select("line"), min_count=min_count)
 
 
 def corpus_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Corpus totals: lines, words and UTF-8 bytes."""
     return text.corpus_stats(corpus_lines(spark, folder).select("line"))
 
 
 def corpus_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per word occurrence with its file, line number and position."""
     return text.corpus_tokens(corpus_lines(spark, folder))
 
 
 def merge_partial_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per word, the sum of partial counts whose count is a 64-bit integer."""
     return text.merge_counts(table(spark, folder, "partial_counts").select("line"))
 
 
 def top_words(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k most frequent lower-case, letters-only words."""
     return text.top_words(corpus_lines(spark, folder).select("line"), k)
 
 
 def top_tokens(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """The k most frequent delimited tokens, case-sensitive."""
     return text.top_tokens(corpus_lines(spark, folder).select("line"), k)
 
 
 def top_tokens_folded(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """The k most frequent delimited tokens, lower-cased."""
     return text.top_tokens_folded(corpus_lines(spark, folder).select("line"), k)
 
 
 def top_tokens_with_prefix(spark: SparkSession, folder: str, prefix: str = "h", k: int = 20) -> DataFrame:
+    """The k most frequent lower-cased delimited tokens starting with ``prefix``."""
     return text.top_tokens_with_prefix(corpus_lines(spark, folder).select("line"), prefix, k)
 
 
 def top_unicode_words(spark: SparkSession, folder: str, k: int = 40) -> DataFrame:
+    """The k most frequent lower-cased, letters-only words in any alphabet."""
     return text.top_unicode_words(corpus_lines(spark, folder).select("line"), k)
 
 

@@ -9,58 +9,72 @@ from tallyspark.session import table
 
 
 def route_roster_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Each roster line as a Names or Schools record with its fields, or invalid."""
     return T.route_records(table(spark, folder, "roster_feed").select("file", "line"))
 
 
 def school_rosters(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per school id: its name and state and the sorted names of its students."""
     return T.school_rosters(route_roster_records(spark, folder))
 
 
 def enrollment_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed positional fields of the tab-separated enrollment lines."""
     return T.enrollment_table(table(spark, folder, "enrollment_lines"))
 
 
 def enrollment_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Students and schools per state."""
     return T.enrollment_by_state(enrollment_table(spark, folder))
 
 
 def label_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """Observations labelled with their element's name, ``n/a`` when unknown."""
     return T.label_observations(table(spark, folder, "element_feed").select("line"))
 
 
 def labelled_values(spark: SparkSession, folder: str) -> DataFrame:
+    """``label, value`` of the usable labelled-number lines."""
     return T.labelled_values(table(spark, folder, "number_lines").select("line"))
 
 
 def sum_of_squares(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact sum of squared values per label."""
     return T.sum_of_squares(labelled_values(spark, folder))
 
 
 def sum_of_odd_squares(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact sum of squared odd values per label; labels without odd values vanish."""
     return T.sum_of_odd_squares(labelled_values(spark, folder))
 
 
 def sum_of_odd_squares_all_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact sum of squared odd values per label, 0 for labels without odd values."""
     return T.sum_of_odd_squares(labelled_values(spark, folder), keep_empty=True)
 
 
 def sorted_values_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Each label's values in ascending order, with their exact sum."""
     return T.sorted_values_by_key(labelled_values(spark, folder))
 
 
 def revisions_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Article revisions per ``yyyy-MM``, in month order."""
     return T.revisions_by_month(table(spark, folder, "article_lines").select("line"))
 
 
 def busiest_months(spark: SparkSession, folder: str) -> DataFrame:
+    """All months ranked by article revisions."""
     return T.busiest_months(table(spark, folder, "article_lines").select("line"))
 
 
 def incidents_by_zip(spark: SparkSession, folder: str) -> DataFrame:
+    """Incident rows per ZIP code, NULL left out."""
     return T.frequency_table(table(spark, folder, "incidents").select("zip_code"), "zip_code")
 
 
 def incident_day_profile(spark: SparkSession, folder: str, year: int = 2007) -> DataFrame:
+    """Incidents per day of year with the month label and month start of a plot."""
     return T.day_of_year_profile(table(spark, folder, "incidents").select("occurred_day_of_year"), year=year)
 
 

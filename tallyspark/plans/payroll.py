@@ -9,34 +9,42 @@ from tallyspark.session import table
 
 
 def payroll_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed payroll rows with their raw line."""
     return P.ingest_payroll(table(spark, folder, "payroll_lines"))
 
 
 def ingest_payroll(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed payroll rows of the quoted CSV lines; headers, blank and malformed lines left out."""
     return payroll_rows(spark, folder).drop("line")
 
 
 def avg_salary_by_title(spark: SparkSession, folder: str) -> DataFrame:
+    """Floored mean whole-dollar salary and headcount per job title."""
     return P.avg_salary_by_title(payroll_rows(spark, folder))
 
 
 def salary_by_tenure(spark: SparkSession, folder: str, as_of: str = "2024-07-01") -> DataFrame:
+    """Floored mean whole-dollar salary per completed year of service at ``as_of``."""
     return P.salary_by_tenure(payroll_rows(spark, folder), as_of)
 
 
 def headcount_by_agency(spark: SparkSession, folder: str) -> DataFrame:
+    """Payroll rows per agency."""
     return P.headcount_by_agency(payroll_rows(spark, folder))
 
 
 def payroll_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Numbers of missing or unreadable salaries and gross pays."""
     return P.payroll_quality(payroll_rows(spark, folder))
 
 
 def top_earners(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k highest salaries and, separately, the k highest gross pays, with their lines."""
     return P.top_earners(payroll_rows(spark, folder), k)
 
 
 def top_paying_titles(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k job titles with the highest floored mean salary."""
     return P.top_paying_titles(payroll_rows(spark, folder), k)
 
 

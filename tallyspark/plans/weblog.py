@@ -14,6 +14,7 @@ from tallyspark.session import spread, table
 
 
 def access_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw log lines ``file, line`` of the folder's access log, spread over the cores when small."""
     return spread(table(spark, folder, "access_log").select("file", "line"), "file")
 
 
@@ -36,154 +37,190 @@ def ip_country(spark: SparkSession, folder: str, client_hits: DataFrame | None =
 # --- ingest -----------------------------------------------------------------------------
 
 def ingest_access_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed hits of every valid log line, repeats kept; invalid lines left out."""
     return hits(spark, folder)
 
 
 def invalid_log_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Log lines that do not parse (blank, garbage, truncated, impossible dates), with their files."""
     return logs.invalid_log_lines(access_lines(spark, folder))
 
 
 def grep_parse_logs(spark: SparkSession, folder: str, needle: str = "CHAR") -> DataFrame:
+    """Hits whose raw line contains ``needle``; only those lines are parsed."""
     return logs.grep_logs(access_lines(spark, folder), needle).select("ip", "datetime", "request", "agent", "file", "line")
 
 
 def log_regex_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Nine text columns per line from the full-line log pattern; all NULL when it does not match."""
     return logs.regex_table(access_lines(spark, folder))
 
 
 # --- traffic ----------------------------------------------------------------------------
 
 def hits_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Hits per logged (local) date, in date order."""
     return traffic.hits_by_day(hits(spark, folder))
 
 
 def content_hits_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per logged date, hits outside ``Special:`` pages; days of only special pages show 0."""
     return traffic.content_hits_by_day(hits(spark, folder))
 
 
 def hits_by_page(spark: SparkSession, folder: str) -> DataFrame:
+    """Hits per title-first page, including the NULL page of URLs without a page."""
     return traffic.hits_by_page(hits(spark, folder))
 
 
 def top_pages(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k most requested title-first pages; the NULL page competes."""
     return traffic.top_pages(hits(spark, folder), k)
 
 
 def top_pages_in_year(spark: SparkSession, folder: str, year: int = 2023, k: int = 20) -> DataFrame:
+    """The k most requested leftmost-rule pages of one logged year."""
     return traffic.top_pages_in_year(hits(spark, folder), year, k)
 
 
 def log_file_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Datetime text of the earliest and latest hit of each log file."""
     return traffic.file_time_bounds(hits(spark, folder))
 
 
 def hit_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every hit with its page under both rules, title-first and leftmost."""
     return logs.with_pages(hits(spark, folder)).select("file", "line", "url", "page_title_first", "page_leftmost")
 
 
 def page_year_hits(spark: SparkSession, folder: str, page: str = "Main_Page", year: int = 2023) -> DataFrame:
+    """Hits on one exact title-first page in one logged year."""
     return logs.filter_hits(hits(spark, folder), page=page, year=year).select("file", "line", "datetime")
 
 
 def first_page_hits(spark: SparkSession, folder: str, page: str = "Main_Page", k: int = 50) -> DataFrame:
+    """The k earliest hits on one title-first page."""
     return traffic.first_hits(hits(spark, folder), page, k)
 
 
 def top_clients(spark: SparkSession, folder: str, k: int = 1000) -> DataFrame:
+    """The k busiest client hosts, compared as text."""
     return traffic.top_ips(hits(spark, folder), k)
 
 
 def monthly_bot_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Hits and bytes per UTC month, split into bot and non-bot traffic."""
     return traffic.bot_traffic_by_month(hits(spark, folder))
 
 
 def classify_agents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every hit with the operating system and bot flag of its agent."""
     return logs.classify_agents(hits(spark, folder)).select("file", "line", "agent", "os", "is_bot")
 
 
 def hits_by_os(spark: SparkSession, folder: str) -> DataFrame:
+    """Hits per known operating system."""
     return traffic.hits_by_os(hits(spark, folder))
 
 
 def unclassified_bot_agents(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """The first k long bot agents (binary order) whose operating system is unknown."""
     return traffic.unclassified_agents(hits(spark, folder), is_bot=True, k=k)
 
 
 def unclassified_human_agents(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """The first k long non-bot agents (binary order) whose operating system is unknown."""
     return traffic.unclassified_agents(hits(spark, folder), is_bot=False, k=k)
 
 
 def approx_distinct_clients_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct client hosts per UTC month (HyperLogLog++)."""
     return traffic.approx_distinct_clients_by_month(hits(spark, folder))
 
 
 # --- forensics --------------------------------------------------------------------------
 
 def injection_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per hit and SQL-injection signature its request carries."""
     return forensics.scan_signatures(hits(spark, folder))
 
 
 def attack_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per signature and sender: attempts and the first and last attempt's datetime."""
     return forensics.attack_summary(hits(spark, folder))
 
 
 def attacker_other_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Per attacker and request, hits of the attacker's requests without the signature."""
     return forensics.attacker_requests(hits(spark, folder), grouped=True)
 
 
 def attacker_request_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Hit by hit, the attackers' requests without the signature."""
     return forensics.attacker_requests(hits(spark, folder), grouped=False)
 
 
 def attacker_distinct_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Per attacker, the number of distinct requests without the signature."""
     return forensics.attacker_distinct_requests(hits(spark, folder))
 
 
 def attacks_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Injection attempts and distinct senders per signature and country (``n/a`` unknown)."""
     return forensics.attacks_by_country(hits(spark, folder), geo_blocks(spark, folder))
 
 
 # --- geolocation ------------------------------------------------------------------------
 
 def geo_block_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The prefix lookup ``prefix_len, prefix, country`` built from CIDR blocks and locations."""
     return geo_blocks(spark, folder)
 
 
 def geolocate_client_ips(spark: SparkSession, folder: str) -> DataFrame:
+    """Country of every IPv4 client of the log by longest-prefix match; unmatched left out."""
     return ip_country(spark, folder)
 
 
 def geolocated_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Every hit with its client's country, ``n/a`` when none is known."""
     return geo.geolocate_hits(hits(spark, folder), geo_blocks(spark, folder), "left").select(
         "file", "line", "ip", "country")
 
 
 def hits_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Hits per country, unmatched hits dropped, the empty country kept."""
     return geo.hits_by_country(hits(spark, folder), geo_blocks(spark, folder))
 
 
 def top_countries(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k countries with the most hits."""
     return geo.top_countries(hits(spark, folder), geo_blocks(spark, folder), k)
 
 
 def page_hits_by_country(spark: SparkSession, folder: str, page: str = "Main_Page") -> DataFrame:
+    """Countries ranked by hits on one title-first page; empty country dropped."""
     return geo.page_hits_by_country(hits(spark, folder), geo_blocks(spark, folder), page)
 
 
 def first_geolocated_page_hits(spark: SparkSession, folder: str, page: str = "Main_Page", k: int = 50) -> DataFrame:
+    """The k earliest hits on one page whose client has a non-empty country."""
     return geo.first_geolocated_hits(hits(spark, folder), geo_blocks(spark, folder), page, k)
 
 
 def geo_join_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of the traffic the geolocation covers: hits, located clients, unmatched hits."""
     h = hits(spark, folder)
     return geo.join_audit(h.select("ip"), ip_country(spark, folder, h), "ip")
 
 
 def bot_hits_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Total and bot hits per country."""
     return geo.bot_hits_by_country(hits(spark, folder), geo_blocks(spark, folder))
 
 
 def top_clients_geolocated(spark: SparkSession, folder: str, k: int = 1000) -> DataFrame:
+    """The k busiest clients with their countries; clients without one dropped."""
     return geo.top_clients_geolocated(hits(spark, folder), geo_blocks(spark, folder), k)
 
 
