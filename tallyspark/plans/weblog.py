@@ -103,6 +103,11 @@ def first_page_hits(spark: SparkSession, folder: str, page: str = "Main_Page", k
     return traffic.first_hits(hits(spark, folder), page, k)
 
 
+def first_hits(spark: SparkSession, folder: str, k: int = 50) -> DataFrame:
+    """The k earliest hits of the whole log by instant, then line text: ``datetime, line``."""
+    return traffic.first_hits(hits(spark, folder), None, k)
+
+
 def top_clients(spark: SparkSession, folder: str, k: int = 1000) -> DataFrame:
     """The k busiest client hosts, compared as text."""
     return traffic.top_ips(hits(spark, folder), k)
@@ -347,6 +352,7 @@ PAGE_YEAR_HITS_SQL = f"""WITH {HITS_SQL}
 SELECT file, line, datetime FROM paged WHERE page_title_first = 'Main_Page' AND year(date) = 2023"""
 FIRST_PAGE_HITS_SQL = f"""WITH {HITS_SQL}
 SELECT datetime, line FROM paged WHERE page_title_first = 'Main_Page' ORDER BY ts, line LIMIT 50"""
+FIRST_HITS_SQL = f"WITH {HITS_SQL} SELECT datetime, line FROM hits ORDER BY ts, line LIMIT 50"
 TOP_CLIENTS_SQL = f"WITH {HITS_SQL} SELECT ip, count(*) AS hits FROM hits GROUP BY ip ORDER BY hits DESC, ip DESC LIMIT 1000"
 MONTHLY_BOT_TRAFFIC_SQL = f"""WITH {HITS_SQL}
 SELECT strftime(ts, '%Y-%m') AS month, count(*) AS hits, count(*) FILTER (WHERE is_bot) AS bot_hits,
