@@ -110,12 +110,15 @@ REGEX_TABLE_COLUMNS = ["host", "identity", "auth_user", "rawdatetime", "request"
 
 
 def regex_table(lines: DataFrame, pattern: str = REGEX_TABLE_PATTERN, columns: list[str] | None = None,
-                keep: tuple[str, ...] = ("file",)) -> DataFrame:
-    """One text column per capture group of ``pattern`` matched against the whole line.
+                keep: tuple[str, ...] = ("file",), types: dict[str, str] | None = None) -> DataFrame:
+    """One column per capture group of ``pattern`` matched against the whole line.
 
-    A line the pattern does not match in full gives a row whose group columns are all NULL.
-    Like ``log_parts``, the groups come from a single ``regexp_replace`` per line.
+    Columns are text unless ``types`` names a Spark type for them; a value that does not
+    convert is NULL. A line the pattern does not match in full gives a row whose group
+    columns are all NULL. Like ``log_parts``, the groups come from a single
+    ``regexp_replace`` per line.
     """
+    types = types or {}
     columns = columns or REGEX_TABLE_COLUMNS
     sep = "\u0000"
     anchored = f"(?s)^(?:{pattern})$"
@@ -128,7 +131,11 @@ def regex_table(lines: DataFrame, pattern: str = REGEX_TABLE_PATTERN, columns: l
     raw = F.when(F.col("line").contains(sep), slow).otherwise(fast)
     staged = lines.select(*keep, F.explode(F.array(raw)).alias("_raw")).select(
         *keep, F.when(F.size("_raw") == len(columns), F.col("_raw")).alias("_parts"))
-    return staged.select(*[F.get("_parts", i).alias(c) for i, c in enumerate(columns)], *keep)
+    def typed(i: int, name: str) -> Column:
+        value = F.get("_parts", i)
+        return (value.try_cast(types[name]) if name in types else value).alias(name)
+
+    return staged.select(*[typed(i, c) for i, c in enumerate(columns)], *keep)
 
 
 def classify_agents(hits: DataFrame) -> DataFrame:

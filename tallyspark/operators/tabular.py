@@ -4,7 +4,7 @@ numbers, article revisions and incident records.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.fields import csv_fields, strict_long
@@ -19,14 +19,22 @@ RECORD_TAGS = ("Names", "Schools")
 INVALID = "invalid"
 
 
-def route_records(lines: DataFrame, tags=RECORD_TAGS, min_fields: int = 4) -> DataFrame:
-    """Separate a mixed CSV feed by its leading tag: ``record_type`` and ``fields``.
+def route_records(lines: DataFrame, tags=RECORD_TAGS, min_fields: int = 4, by: str = "tag",
+                  routes: dict | None = None, sep: str | None = None) -> DataFrame:
+    """Separate a mixed feed into record types: adds ``record_type`` and ``fields``.
 
-    A line whose first field (quotes removed, trimmed) is one of ``tags`` and which has at
-    least ``min_fields`` fields is a record, with fields 2..``min_fields``; every other
-    line is ``invalid`` with an empty list. Count invalid lines with ``groupBy`` or an
-    ``Observation`` on ``record_type``.
+    ``by="tag"`` (CSV lines): a line whose first field (quotes removed, trimmed) is one of
+    ``tags`` and which has at least ``min_fields`` fields is a record, with fields
+    2..``min_fields``. ``by="field_count"``: lines split on ``sep`` are typed by their
+    number of fields, ``routes`` mapping a count to a type; all fields are kept.
+    ``by="file"``: ``routes`` maps a substring of the ``file`` column to a type; fields
+    are split on ``sep``. Every other line is ``invalid`` with an empty list. Count
+    invalid lines with ``groupBy`` or an ``Observation`` on ``record_type``.
     """
+    if by in ("field_count", "file"):
+        return _route_by_shape(lines, by, routes or {}, sep if sep is not None else ",")
+    if by != "tag":
+        raise ValueError("by must be tag, field_count or file")
     raw = F.col("_f")
     cleaned = F.transform(raw, lambda f: F.trim(F.regexp_replace(f, '"', "")))
     staged = lines.select("*", F.explode(F.array(csv_fields(F.col("line")))).alias("_f"))
@@ -37,6 +45,18 @@ def route_records(lines: DataFrame, tags=RECORD_TAGS, min_fields: int = 4) -> Da
     return staged.select(*[c for c in lines.columns], record_type.alias("record_type"), fields.alias("fields"))
 
 
+def _route_by_shape(lines: DataFrame, by: str, routes: dict, sep: str) -> DataFrame:
+    import re
+
+    parts = F.split(F.col("line"), re.escape(sep), -1)
+    record_type = F.lit(INVALID)
+    for match, name in reversed(list(routes.items())):
+        test = F.size(parts) == F.lit(int(match)) if by == "field_count" else F.col("file").contains(match)
+        record_type = F.when(test, F.lit(name)).otherwise(record_type)
+    fields = F.when(record_type != INVALID, parts).otherwise(F.array().cast("array<string>"))
+    return lines.select(*lines.columns, record_type.alias("record_type"), fields.alias("fields"))
+
+
 def school_rosters(records: DataFrame) -> DataFrame:
     """One row per school id seen in any record: ``school_id, school_name, state, students``.
 
@@ -131,7 +151,7 @@ def labelled_values(lines: DataFrame) -> DataFrame:
     ).select("label", "value")
 
 
-def _squared(value) -> F.Column:
+def _squared(value: Column) -> Column:
     v = value.cast("decimal(20,0)")
     return (v * v).cast("decimal(38,0)")
 

@@ -89,3 +89,23 @@ def test_day_of_year_profile_labels(spark):
     df = spark.createDataFrame([(1,), (32,), (59,), (60,), (366,), (None,)], "occurred_day_of_year int")
     got = {r["day_of_year"]: (r["month"], r["month_start_day"]) for r in tabular.day_of_year_profile(df).collect()}
     assert got == {1: ("Jan", 1), 32: ("Feb", 32), 59: ("Feb", 32), 60: ("Mar", 60), 366: ("Dec", 335)}
+
+
+def test_route_by_field_count_and_file(spark):
+    feed = spark.createDataFrame([("names-1.txt", "7, Iron"), ("obs-1.txt", "1, 7, Red"), ("obs-1.txt", "x")],
+                                 "file string, line string")
+    by_count = {r["line"]: (r["record_type"], list(r["fields"])) for r in tabular.route_records(
+        feed, by="field_count", routes={2: "name", 3: "observation"}, sep=", ").collect()}
+    assert by_count == {"7, Iron": ("name", ["7", "Iron"]), "1, 7, Red": ("observation", ["1", "7", "Red"]),
+                        "x": ("invalid", [])}
+    by_file = [r["record_type"] for r in tabular.route_records(
+        feed, by="file", routes={"names-": "name", "obs-": "observation"}, sep=", ").collect()]
+    assert by_file == ["name", "observation", "observation"]
+
+
+def test_regex_table_types(spark):
+    from tallyspark.operators import logs
+
+    lines = spark.createDataFrame([("f", 'h - - [x] "GET /" 200 12 "r" "a"'), ("f", "bad")], "file string, line string")
+    rows = logs.regex_table(lines, types={"status": "int", "size": "bigint"}).collect()
+    assert (rows[0]["status"], rows[0]["size"], rows[1]["status"]) == (200, 12, None)
