@@ -224,9 +224,22 @@ def bot_hits_by_country(spark: SparkSession, folder: str) -> DataFrame:
     return geo.bot_hits_by_country(hits(spark, folder), geo_blocks(spark, folder))
 
 
-def top_clients_geolocated(spark: SparkSession, folder: str, k: int = 1000) -> DataFrame:
-    """The k busiest clients with their countries; clients without one dropped."""
-    return geo.top_clients_geolocated(hits(spark, folder), geo_blocks(spark, folder), k)
+def top_clients_geolocated(spark: SparkSession, folder: str, k: int = 1000, out: str | None = None) -> DataFrame:
+    """The k busiest clients with their countries; clients without one dropped.
+
+    The result is stored once under ``out`` (a fresh folder in the shared folder by
+    default) and the ``ip<TAB>country`` lookup file for later joins is written from it;
+    the stored table is returned.
+    """
+    from tallyspark.session import work_dir
+    from tallyspark.sources.files import write_tsv
+
+    out = out or work_dir(spark, "top_clients_geolocated")
+    geo.top_clients_geolocated(hits(spark, folder), geo_blocks(spark, folder), k).write.mode(
+        "overwrite").parquet(f"{out}/table")
+    stored = spark.read.parquet(f"{out}/table")
+    write_tsv(stored.select("ip", "country"), f"{out}/lookup", single_file=True)
+    return stored
 
 
 def register_log_views(spark: SparkSession, folder: str, cache: bool = False) -> DataFrame:

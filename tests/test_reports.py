@@ -44,3 +44,12 @@ def test_log_views_are_replaced(spark, data_root):
     assert spark.table("logs").count() == hits.count()
     bots = spark.sql("SELECT count(*) AS n FROM bot_logs").first()["n"]
     assert bots == spark.table("logs").where("is_bot").count() > 0
+
+
+def test_top_clients_lookup_file(spark, data_root, scratch):
+    from tallyspark.sources.text import read_lines
+
+    folder = os.path.join(data_root, "sf0.001")
+    stored = weblog.top_clients_geolocated(spark, folder, out=scratch)
+    lines = sorted(r["line"] for r in read_lines(spark, f"{scratch}/lookup").collect())
+    assert lines == sorted(f"{r['ip']}\t{r['country']}" for r in stored.collect())
