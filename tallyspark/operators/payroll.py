@@ -34,6 +34,19 @@ def _classified(lines: DataFrame) -> DataFrame:
     return staged.select("*", kind.alias("kind"), *[c.alias(f"_c{i}") for i, c in enumerate(cleaned)])
 
 
+def classify_payroll_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its ``kind`` (data, header, blank, malformed) and, on data lines, the
+    typed columns ``PAYROLL_COLUMNS`` (NULL on other lines)."""
+    staged = _classified(lines)
+    typed = {
+        "name": F.col("_c0"), "job_title": F.col("_c1"), "agency_id": F.col("_c2"), "agency": F.col("_c3"),
+        "hire_date": strict_date_mdy(F.col("_c4")), "annual_salary": money(F.col("_c5")),
+        "gross_pay": money(F.col("_c6")),
+    }
+    is_data = F.col("kind") == "data"
+    return staged.select(*lines.columns, "kind", *[F.when(is_data, c).alias(n) for n, c in typed.items()])
+
+
 def ingest_payroll(lines: DataFrame) -> DataFrame:
     """Typed payroll rows from quoted CSV lines, headers and blank lines skipped.
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tallyspark.operators import payroll as P
 from tallyspark.session import table
@@ -13,6 +14,26 @@ def payroll_rows(spark: SparkSession, folder: str) -> DataFrame:
     return P.ingest_payroll(table(spark, folder, "payroll_lines"))
 
 
+def load_payroll(lines: DataFrame, out: str) -> dict[str, int]:
+    """Store payroll lines in one pass: typed rows under ``out/kind=data`` and malformed
+    lines, with file and line number, under ``out/kind=malformed``.
+
+    Headers and blank lines are skipped. Returns the rows written and the numbers of
+    missing salaries and gross pays, observed during the write (no second pass).
+    """
+    observed = Observation("payroll_load")
+    data = F.col("kind") == "data"
+    rows = P.classify_payroll_lines(lines).where(F.col("kind").isin("data", "malformed")).observe(
+        observed,
+        F.count_if(data).alias("rows"),
+        F.count_if(F.col("kind") == "malformed").alias("malformed"),
+        F.count_if(data & F.col("annual_salary").isNull()).alias("missing_salary"),
+        F.count_if(data & F.col("gross_pay").isNull()).alias("missing_gross"),
+    )
+    rows.write.mode("overwrite").partitionBy("kind").parquet(out)
+    return dict(observed.get)
+
+
 def ingest_payroll(spark: SparkSession, folder: str) -> DataFrame:
     """Typed payroll rows of the quoted CSV lines; headers, blank and malformed lines left out."""
     return payroll_rows(spark, folder).drop("line")

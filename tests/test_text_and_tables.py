@@ -109,3 +109,16 @@ def test_regex_table_types(spark):
     lines = spark.createDataFrame([("f", 'h - - [x] "GET /" 200 12 "r" "a"'), ("f", "bad")], "file string, line string")
     rows = logs.regex_table(lines, types={"status": "int", "size": "bigint"}).collect()
     assert (rows[0]["status"], rows[0]["size"], rows[1]["status"]) == (200, 12, None)
+
+
+def test_payroll_load_stores_rows_and_malformed_lines(spark, scratch):
+    from tallyspark.plans.payroll import load_payroll
+
+    # Payroll rows made up for the test.
+    rows = [(1, "Name,JobTitle,AgencyID,Agency,HireDate,AnnualSalary,GrossPay"),
+            (2, '"A,B","T","1","X","1/1/2001","$10.00",""'), (3, '"short"'), (4, "")]
+    lines = spark.createDataFrame([("p.csv", n, line) for n, line in rows], "file string, line_no bigint, line string")
+    counts = load_payroll(lines, f"{scratch}/payroll")
+    assert counts == {"rows": 1, "malformed": 1, "missing_salary": 0, "missing_gross": 1}
+    stored = spark.read.parquet(f"{scratch}/payroll")
+    assert sorted((r["kind"], r["line_no"]) for r in stored.collect()) == [("data", 2), ("malformed", 3)]
