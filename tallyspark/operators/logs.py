@@ -21,18 +21,20 @@ ON_ERROR_MODES = ("fail", "drop", "null")
 
 
 def _with_parts(lines: DataFrame) -> DataFrame:
-    """Attach the capture-group array as ``_parts``.
+    """Attach the capture-group array as ``_parts`` and the logged time as ``_local``.
 
-    The array is produced by an ``explode`` of a one-element array: a Generate node that
-    filters on parsed fields cannot be pushed through, so the line pattern runs exactly
-    once per line even when later steps filter on the parsed columns.
+    Each is produced by an ``explode`` of a one-element array: a Generate node that
+    filters on parsed fields cannot be pushed through. Catalyst would otherwise copy the
+    definitions of parsed columns into pushed-down filters (where generated code does not
+    share common subexpressions), so the line pattern and the time construction run
+    exactly once per line even when later steps filter on the parsed columns.
     """
     raw = lines.select("*", F.explode(F.array(L.log_parts(F.col("line")))).alias("_raw"))
-    return raw.select(*lines.columns, L.complete_parts(F.col("_raw")).alias("_parts"))
+    parts = raw.select(*lines.columns, L.complete_parts(F.col("_raw")).alias("_parts"))
+    return parts.select("*", F.explode(F.array(L.local_timestamp(F.col("_parts")))).alias("_local"))
 
 
-def _typed(parts: Column) -> dict[str, Column]:
-    local = L.local_timestamp(parts)
+def _typed(parts: Column, local: Column) -> dict[str, Column]:
     request = L.part(parts, "request")
     return {
         "ip": L.part(parts, "ip"),
@@ -60,7 +62,7 @@ def parse_access_logs(lines: DataFrame) -> DataFrame:
     time exist (no 31 February, no hour 24, no second 60).
     """
     with_parts = _with_parts(lines.select("file", "line"))
-    typed = _typed(F.col("_parts"))
+    typed = _typed(F.col("_parts"), F.col("_local"))
     ok = F.coalesce(typed.pop("_ok"), F.lit(False))
     staged = with_parts.select("file", "line", ok.alias("is_valid"), *[c.alias(n) for n, c in typed.items()])
     cols = [F.when(F.col("is_valid"), F.col(n)).alias(n) if n not in ("file", "line") else F.col(n) for n in HIT_COLUMNS]

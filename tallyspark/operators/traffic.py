@@ -48,11 +48,13 @@ def top_pages(hits: DataFrame, k: int = 10) -> DataFrame:
 
 def top_pages_in_year(hits: DataFrame, year: int = 2023, k: int = 20) -> DataFrame:
     """Most requested leftmost-rule pages of one logged year; NULL, empty and ``-`` pages dropped."""
+    # Dropping pages after the aggregate (a filter on the group key) leaves one page
+    # computation per hit; filtering rows first would compute it twice.
     pages = (
         with_page(filter_hits(hits, year=year), "leftmost")
-        .where(F.col("page").isNotNull() & ~F.col("page").isin("", "-"))
         .groupBy("page")
         .agg(F.count(F.lit(1)).alias("hits"))
+        .where(F.col("page").isNotNull() & ~F.col("page").isin("", "-"))
     )
     return top_by_count(pages, "hits", "page", k)
 
