@@ -5,11 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import decontamination, line_dedup, near_dedup, quality_rules, source_mix, token_files
+from tallyspark.llm import decontamination, line_dedup, main_text, near_dedup, quality_model, quality_rules, source_mix, surrogates, token_files, toxicity
 from tallyspark.llm.common import stored
 from tallyspark.session import table
 
 
+def quality_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that each document is of good quality, learned from labelled documents."""
+    scored = quality_model.quality_scores(table(spark, folder, "documents"), table(spark, folder, "labels"))
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def toxicity_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that each document is toxic, learned by weak supervision."""
+    scored = toxicity.toxicity_scores(table(spark, folder, "documents"), table(spark, folder, "labels"))
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Word, symbol and repetition counts of each document, and whether the quality rules keep it."""
     measured = stored(quality_rules.measured_documents(table(spark, folder, "documents")), "quality_measures")
@@ -25,6 +37,16 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page and its length in characters."""
+    return main_text.extracted(table(spark, folder, "pages").select("page_id", "url", "html")).select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def texts_with_surrogates(spark: SparkSession, folder: str, key: str = "tallyspark") -> DataFrame:
+    """Each document with its personal data replaced. Pass a secret ``key`` for data that leave the house."""
+    return surrogates.with_surrogates(table(spark, folder, "documents").select("doc_id", "text"), key)
+
+
 def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document after dropping the lines that ten or more documents share: line counts and a hash of the rest."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
