@@ -19,11 +19,11 @@ an empty result.
 from __future__ import annotations
 
 import os
-import re
 import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -38,52 +38,70 @@ from tallyspark.session import work_dir
 
 END_ID = 2
 #: Text pieces whose ids are kept in memory by each worker.
-MAX_CACHED = 400_000
+MAX_CACHED = 1_000_000
+MARKS = frozenset(".,;:!?")
 
 
-class Encoder:
-    """Encodes texts with a byte-level BPE tokenizer, each distinct piece between single spaces once.
+class Encoder(dict):
+    """Encodes texts with a byte-level BPE tokenizer; maps pieces of text to their ids.
 
     Such a tokenizer splits texts before merging, and always splits before a single space
-    that stands between two other characters. Pieces cut there can be encoded alone. Texts
-    with other white space next to a space are encoded whole.
+    that stands between two other characters. Pieces cut there are encoded once and then
+    looked up. Texts with other white space next to a space are encoded whole.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
-        self.cache: dict[str, bytes] = {}
-        self.irregular = re.compile(r"\s |^ | (?=\s|$)")
-
-    def packed(self, texts: list[str]) -> list[bytes]:
-        kind = f"<u{self.width}"
-        return [np.array(e.ids, kind).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text, as little-endian integers of ``width`` bytes."""
-        if len(self.cache) > MAX_CACHED:
-            self.cache.clear()
-        out: list[bytes] = [b""] * len(texts)
-        whole = [i for i, t in enumerate(texts) if t and self.irregular.search(t)]
-        for i, ids in zip(whole, self.packed([texts[i] for i in whole]), strict=True):
-            out[i] = ids
-        skip, pieces = set(whole), {}
-        for i, text in enumerate(texts):
-            if text and i not in skip:
-                pieces[i] = text.replace(" ", "\0 ").split("\0") if "\0" not in text else None
-        for i in [i for i, p in pieces.items() if p is None]:
-            out[i] = self.packed([texts[i]])[0]
-            del pieces[i]
-        new = list({p for ps in pieces.values() for p in ps} - self.cache.keys())
-        self.cache.update(zip(new, self.packed(new), strict=True))
-        known = self.cache.__getitem__
-        for i, ps in pieces.items():
-            out[i] = b"".join(map(known, ps))
-        return out
+
+    def whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, f"<u{self.width}").tobytes()
+
+    def __missing__(self, piece: str) -> bytes:
+        """Encode a new piece; its words are shared with other pieces."""
+        if piece == " " or piece[1:2].isspace() or piece[-1:].isspace():
+            raise ValueError("white space next to a space")
+        parts = parts_of(piece)
+        ids = self.whole(piece) if len(parts) == 1 else b"".join([self[p] if p != "\n" else self.whole(p) for p in parts])
+        self[piece] = ids
+        return ids
+
+    def encode(self, text: str | None) -> bytes:
+        """The ids of a text, as little-endian integers of ``width`` bytes."""
+        if not text:
+            return b""
+        if len(self) > MAX_CACHED:
+            self.clear()
+        if "\0" not in text:
+            try:
+                return b"".join(map(self.__getitem__, text.replace(" ", "\0 ").split("\0")))
+            except ValueError:
+                pass
+        return self.whole(text)
+
+
+def parts_of(piece: str) -> list[str]:
+    """A piece cut further where the tokenizer always splits: around a single line break, and
+    between a letter or digit and a last punctuation mark."""
+    lines = piece.split("\n") if "\n" in piece else [piece]
+    if len(lines) > 1 and any(not x or x[-1].isspace() or i and x[0].isspace() for i, x in enumerate(lines)):
+        return [piece]
+    out: list[str] = []
+    for line in lines:
+        out += ["\n"] if out else []
+        out += [line[:-1], line[-1]] if line[-1:] in MARKS and line[-2:-1].isalnum() else [line]
+    return out
+
+
+@lru_cache(1)
+def encoder_of(path: str) -> Encoder:
+    """One encoder for all tasks that a Python worker runs, as its cache pays off over time."""
+    return Encoder(path)
 
 
 def masked(data: bytes) -> int:
@@ -123,16 +141,15 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
         first = next((b for b in batches if b.num_rows), None)
         if first is None:
             return
-        encoder, offsets, lengths = Encoder(tokenizer), [0], []
+        encoder, offsets, lengths = encoder_of(tokenizer), [0], []
 
         def framed(ids: list, texts: list) -> Iterator[bytes]:
             end = end_id.to_bytes(encoder.width, "little")
-            for k in range(0, len(ids), 500):
-                for doc_id, tokens in zip(ids[k : k + 500], encoder.encode(texts[k : k + 500]), strict=True):
-                    record = frame(struct.pack("<Bq", encoder.width + 128 * (doc_id is None), doc_id or 0) + tokens + end)
-                    offsets.append(offsets[-1] + len(record))
-                    lengths.append(len(tokens) // encoder.width + 1)
-                    yield record
+            for doc_id, tokens in zip(ids, map(encoder.encode, texts), strict=True):
+                record = frame(struct.pack("<Bq", encoder.width + 128 * (doc_id is None), doc_id or 0) + tokens + end)
+                offsets.append(offsets[-1] + len(record))
+                lengths.append(len(tokens) // encoder.width + 1)
+                yield record
 
         name = f"part-{TaskContext.get().partitionId():06d}"
         records = chain.from_iterable(framed(*(c.to_pylist() for c in b.columns)) for b in chain([first], batches))
