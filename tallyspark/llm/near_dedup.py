@@ -11,9 +11,11 @@ common shingles make no long lists.
 
 *Links.* A large group of copies is not expanded into pairs. Each class is first compared
 with one leader: of the classes in its lists, the one with most copies. What this
-leaves apart is settled list by list: classes outside the list's main component are held
-against all others of the list, in blocks, by the similarity estimated from the union of two
-sketches. All links are confirmed on full shingle sets.
+leaves apart is settled list by list: a class outside the list's main component is held
+against the others by the similarity estimated from the union of two sketches, and then, by
+full sets, against the components where the estimate allows a link. Blocks keep this work in
+bounded groups, and only links found are returned, never pairs.
+All links are confirmed on full shingle sets.
 
 Odd rows: null texts and texts without words have an empty set and are linked with nothing,
 not even each other; texts of fewer words than a shingle count as one shingle; repeated rows
@@ -23,7 +25,7 @@ ids; an empty table gives an empty result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +39,8 @@ SKETCH = 40
 RUN = 3
 #: Members of one list that are compared in one group; longer lists are split.
 BLOCK = 4_000
+#: Shingles of members of one component that are compared in one group.
+BLOCK_SHINGLES = 2_000_000
 #: Estimates may fall this far below the wanted similarity: over five standard errors of a sketch.
 SLACK = 0.33
 SET = "struct<n: bigint, high: bigint, low: bigint, sketch: array<bigint>>"
@@ -129,27 +133,15 @@ def union_estimates(own: np.ndarray, others: np.ndarray) -> np.ndarray:
     return shared / np.maximum(known.sum(1) + np.searchsorted(own, end, "right") - shared, 1)
 
 
-def estimated_pairs(least: float):
-    """For lists sorted by run and block: pairs of a query and a member of another component whose estimate is at least ``least``."""
-
-    def compare(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        node, root, query = (rows[c].to_numpy() for c in ("node", "root", "query"))
-        lists = rows["sketch"].combine_chunks()
-        lengths = lists.value_lengths().to_numpy(zero_copy_only=False)
-        sketches = np.full((len(lengths), SKETCH), NO_VALUE)
-        sketches[np.arange(SKETCH) < lengths[:, None]] = lists.flatten().to_numpy().view(np.uint64)
-        for q in np.flatnonzero(query):
-            others = np.flatnonzero(~query & (root != root[q]))
-            close = others[union_estimates(sketches[q, : lengths[q]], sketches[others]) >= least] if len(others) else others
-            if len(close):
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(close), node[q])), pa.array(node[close])], ["node", "other"])
+def by_group(compare: Callable[[pa.Table], Iterator[pa.RecordBatch]], keys: tuple[str, str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Runs ``compare`` on each group of rows with equal ``keys`` of a partition sorted by them."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
         for batch in batches:
             rows = pa.Table.from_batches([batch] if rest is None else [*rest.to_batches(), batch])
-            run, block = rows["run"].to_numpy(), rows["block"].to_numpy()
-            cuts = np.flatnonzero((run[1:] != run[:-1]) | (block[1:] != block[:-1])) + 1
+            first, second = (rows[k].to_numpy() for k in keys)
+            cuts = np.flatnonzero((first[1:] != first[:-1]) | (second[1:] != second[:-1])) + 1
             for start, end in zip([0, *cuts[:-1]], cuts, strict=False):
                 yield from compare(rows.slice(start, end - start))
             rest = rows.slice(cuts[-1]) if len(cuts) else rows
@@ -159,6 +151,74 @@ def estimated_pairs(least: float):
     return scan
 
 
+def likely_groups(percent: int) -> Callable[[pa.Table], Iterator[pa.RecordBatch]]:
+    """For one list: each query with the components whose members it may be similar to, by size and estimate."""
+
+    def compare(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        node, root, query, size = (rows[c].to_numpy() for c in ("node", "root", "query", "n"))
+        lists = rows["sketch"].combine_chunks()
+        lengths = lists.value_lengths().to_numpy(zero_copy_only=False)
+        sketches = np.full((len(lengths), SKETCH), NO_VALUE)
+        sketches[np.arange(SKETCH) < lengths[:, None]] = lists.flatten().to_numpy().view(np.uint64)
+        for q in np.flatnonzero(query):
+            others = np.flatnonzero(~query & (root != root[q]) & (100 * np.minimum(size, size[q]) >= percent * np.maximum(size, size[q])))
+            close = others[union_estimates(sketches[q, : lengths[q]], sketches[others]) >= percent / 100 - SLACK] if len(others) else others
+            if len(close):
+                found = np.unique(root[close])
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), node[q])), pa.array(found)], ["node", "root"])
+
+    return compare
+
+
+def links_into_group(percent: int) -> Callable[[pa.Table], Iterator[pa.RecordBatch]]:
+    """For one component: each query with the member most similar to it, if the full sets are similar enough."""
+
+    def compare(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        node, query = rows["node"].to_numpy(), rows["query"].to_numpy()
+        lists = rows["shingles"].combine_chunks()
+        sizes, values = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64), lists.flatten().to_numpy()
+        starts, (distinct, number) = np.cumsum(sizes) - sizes, np.unique(values, return_inverse=True)
+        for q in np.flatnonzero(query):
+            others = np.flatnonzero(~query)
+            own = np.zeros(len(distinct), bool)
+            own[number[starts[q] : starts[q] + sizes[q]]] = True
+            shared = np.add.reduceat(own[number], starts, dtype=np.int64)[others]
+            union = sizes[others] + sizes[q] - shared
+            best = np.argmax(shared / union) if len(others) else 0
+            if len(others) and 100 * shared[best] >= percent * union[best]:
+                yield pa.RecordBatch.from_arrays([pa.array(node[[q]]), pa.array(node[others[[best]]])], ["node", "other"])
+
+    return compare
+
+
+def blocks_of(column: str) -> Column:
+    """A column of all block numbers below ``column``."""
+    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(column) - 1))
+
+
+def links_between(shared: DataFrame, classes: DataFrame, sets: DataFrame, rooted: DataFrame, percent: int) -> DataFrame:
+    """node, other: links that join the components of ``rooted`` (node, root) wherever similar sets stand apart.
+
+    In lists that hold several components, classes outside the main one are queries. Sketches
+    tell which other components a query may belong to; its full set is then compared with
+    all of their members. Members are dealt over blocks, queries go to every block.
+    """
+    placed = shared.join(rooted, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    main = placed.groupBy("run").agg(F.max_by("root", "weight").alias("main"), F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most").select("run", "main")
+    mixed = placed.join(main, "run").join(classes.select("node", "n", "sketch"), "node").withColumn("blocks", F.ceil(F.col("members") / BLOCK))
+    members = mixed.withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).withColumn("query", F.lit(False))
+    queries = mixed.where("root <> main").withColumn("block", blocks_of("blocks")).withColumn("query", F.lit(True))
+    dealt = members.unionByName(queries).select("run", "block", "node", "root", "query", "n", "sketch").repartition("run", "block").sortWithinPartitions("run", "block")
+    likely = stored(dealt.mapInArrow(by_group(likely_groups(percent), ("run", "block")), "node bigint, root bigint").distinct(), "likely_groups")
+
+    grouped = sets.join(rooted, "node", "left").withColumn("root", F.coalesce("root", "node")).join(likely.select("root").distinct(), "root")
+    sizes = grouped.groupBy("root").agg(F.ceil(F.sum(F.size("shingles")) / BLOCK_SHINGLES).alias("blocks"))
+    members = grouped.join(sizes, "root").withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).withColumn("query", F.lit(False))
+    queries = likely.join(sets, "node").join(sizes, "root").withColumn("block", blocks_of("blocks")).withColumn("query", F.lit(True))
+    dealt = members.unionByName(queries.select(*members.columns)).repartition("root", "block").sortWithinPartitions("root", "block")
+    return dealt.mapInArrow(by_group(links_into_group(percent), ("root", "block")), "node bigint, other bigint")
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Each row of ``docs`` with its group of near-duplicates.
 
@@ -189,22 +249,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     # A leader outweighs those who follow it, so links lead up without circles.
     best = shared.groupBy("node").agg(F.max_by("leader", "top").alias("other"), F.max("top").alias("top"), F.max("weight").alias("weight")).where("top > weight")
-    stars = stored(confirmed(best.select("node", "other"), sets, percent), "links")
-    rooted = roots(stars)
+    links = stored(confirmed(best.select("node", "other"), sets, percent), "links")
+    rooted = roots(links)
+    rooted = components(links.unionByName(links_between(shared, classes, sets, rooted, percent)))
 
-    root = F.coalesce("root", "node")
-    placed = shared.join(rooted, "node", "left").withColumn("root", root)
-    main = placed.groupBy("run").agg(F.max_by("root", "weight").alias("main"), F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most").select("run", "main")
-    open_ = placed.join(main, "run").join(classes.select("node", "sketch"), "node").withColumn("blocks", F.ceil(F.col("members") / BLOCK))
-    members = open_.withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).withColumn("query", F.lit(False))
-    queries = open_.where("root <> main").withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))).withColumn("query", F.lit(True))
-    dealt = members.unionByName(queries).select("run", "block", "node", "root", "query", "sketch").repartition("run", "block").sortWithinPartitions("run", "block")
-    near = dealt.mapInArrow(estimated_pairs(percent / 100 - SLACK), "node bigint, other bigint")
-    more = confirmed(near.select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")).distinct(), sets, percent)
-
-    in_group = components(stars.unionByName(more))
     # Equal sets share a class, linked classes share a root.
-    groups = classes.join(in_group, "node", "left").select("high", "low", "first_id", root.alias("root"))
+    groups = classes.join(rooted, "node", "left").select("high", "low", "first_id", F.coalesce("root", "node").alias("root"))
     names = groups.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = groups.join(names, "root").select("high", "low", "component_id", F.col("root").alias("group_id"))
     linked = rows.where("n > 0").join(named, ["high", "low"]).select("doc_id", F.col("n").alias("n_shingles"), "component_id", "group_id", "row_high", "row_low")
