@@ -23,7 +23,7 @@ def unquote(field: Column) -> Column:
 def strict_long(text: Column, signs: str = "+-") -> Column:
     """bigint of an optional sign and decimal digits within 64 bits, else NULL."""
     sign = f"[{signs}]?" if signs else ""
-    return F.when(text.rlike(f"^{sign}[0-9]+$"), text.try_cast("bigint"))
+    return F.when(text.rlike(f"^{sign}[0-9]+\\z"), text.try_cast("bigint"))
 
 
 def strict_date_mdy(text: Column) -> Column:
@@ -33,12 +33,12 @@ def strict_date_mdy(text: Column) -> Column:
         F.get(parts, 2).try_cast("int"), F.get(parts, 0).try_cast("int"), F.get(parts, 1).try_cast("int"),
         F.lit(0), F.lit(0), F.lit(0),
     )
-    return F.when(text.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"), F.to_date(local))
+    return F.when(text.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"), F.to_date(local))
 
 
 def money(text: Column) -> Column:
     """decimal(18,2) of an optional ``$`` and a number with up to two decimals, else NULL."""
     return F.when(
-        text.rlike(r"^\$?[0-9]+(\.[0-9]{1,2})?$"),
+        text.rlike(r"^\$?[0-9]+(\.[0-9]{1,2})?\z"),
         F.regexp_replace(text, r"^\$", "").try_cast("decimal(18,2)"),
     )

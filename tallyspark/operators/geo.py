@@ -27,7 +27,7 @@ def ipv4_to_long(address: Column) -> Column:
     values = [F.get(octets, i).try_cast("bigint") for i in range(4)]
     in_range = F.greatest(*values) <= 255
     number = (values[0] * 16777216) + (values[1] * 65536) + (values[2] * 256) + values[3]
-    return F.when(address.rlike(f"^{_OCTETS}$") & in_range, number)
+    return F.when(address.rlike(rf"^{_OCTETS}\z") & in_range, number)
 
 
 def build_geo_blocks(blocks: DataFrame, locations: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def build_geo_blocks(blocks: DataFrame, locations: DataFrame) -> DataFrame:
     pieces = F.split(network, "/", -1)
     length = F.get(pieces, 1).try_cast("int")
     address = ipv4_to_long(F.get(pieces, 0))
-    usable = network.rlike(f"^{_OCTETS}/[0-9]{{1,2}}$") & length.between(1, 32) & address.isNotNull()
+    usable = network.rlike(rf"^{_OCTETS}/[0-9]{{1,2}}\z") & length.between(1, 32) & address.isNotNull()
     parsed = blocks.where(usable & F.col("geoname_id").isNotNull()).select(
         length.alias("prefix_len"),
         F.call_function("shiftright", address, F.lit(32) - length).alias("prefix"),

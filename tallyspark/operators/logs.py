@@ -81,11 +81,9 @@ def ingest_access_logs(lines: DataFrame, on_error: str = "drop") -> DataFrame:
     if on_error == "drop":
         return parsed.where("is_valid").select(*HIT_COLUMNS)
     if on_error == "fail":
-        # The check sits inside an output column so column pruning cannot remove it.
-        checked = F.when(
-            ~F.col("is_valid"), F.raise_error(F.concat(F.lit("invalid access-log line in "), F.col("file")))
-        ).otherwise(F.col("line"))
-        return parsed.select(*[checked.alias("line") if c == "line" else F.col(c) for c in HIT_COLUMNS])
+        # The check is a filter, which column pruning cannot remove.
+        stop = F.raise_error(F.concat(F.lit("invalid access-log line in "), F.coalesce("file", F.lit("an unnamed file")))).cast("boolean")
+        return parsed.where(F.when(F.col("is_valid"), F.lit(True)).otherwise(stop)).select(*HIT_COLUMNS)
     return parsed.select(*HIT_COLUMNS)
 
 

@@ -8,7 +8,7 @@ aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions import logline as L
@@ -131,3 +131,9 @@ def approx_distinct_clients_by_month(hits: DataFrame, rsd: float = 0.01) -> Data
         .agg(F.approx_count_distinct("ip", rsd).alias("clients"))
         .orderBy("month")
     )
+
+
+def hits_by_status(hits: DataFrame) -> DataFrame:
+    """``date, status, hits, share``: hits per HTTP status and logged date, and their share of the date's hits."""
+    counted = hits.groupBy("date", "status").agg(F.count(F.lit(1)).alias("hits"))
+    return counted.withColumn("share", F.col("hits") / F.sum("hits").over(Window.partitionBy("date")))

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.operators import text
-from tallyspark.session import spread, table
+from tallyspark.session import table
 
 
 def corpus_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The corpus table ``file, line_no, line``, spread over the cores when small."""
-    return spread(table(spark, folder, "corpus_lines"))
+    """The corpus table ``file, line_no, line``."""
+    return table(spark, folder, "corpus_lines")
 
 
 def word_count(spark: SparkSession, folder: str) -> DataFrame:

@@ -41,6 +41,8 @@ def _rename(spark: SparkSession, src: str, dst: str) -> None:
     fs, jsrc = _path(spark, src)
     _, jdst = _path(spark, dst)
     fs.mkdirs(jdst.getParent())
+    if fs.exists(jdst):  # a rename would put the new folder inside the old one
+        raise FileExistsError(dst)
     if not fs.rename(jsrc, jdst):
         raise RuntimeError(f"could not commit {src} as {dst}")
 
@@ -188,8 +190,17 @@ def merge_daily_hits(spark: SparkSession, files: list[str], store_root: str, sou
 
     Dates in the batch get old plus new counts, other dates are kept. The new version
     holds the table and the cumulative list of merged files, and is committed by one
-    rename; rerunning a batch finds its files recorded and changes nothing.
+    rename; rerunning a batch finds its files recorded and changes nothing. If another merge
+    commits the same version first, this one starts again from the new table.
     """
+    while True:
+        try:
+            return _merge_once(spark, files, store_root, source_root)
+        except FileExistsError:
+            continue
+
+
+def _merge_once(spark: SparkSession, files: list[str], store_root: str, source_root: str | None) -> str | None:
     versions = _list_dirs(spark, f"{store_root}/committed")
     merged = set()
     if versions:

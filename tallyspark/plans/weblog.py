@@ -10,12 +10,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from tallyspark.operators import forensics, geo, logs, traffic
-from tallyspark.session import spread, table
+from tallyspark.session import table
 
 
-def access_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw log lines ``file, line`` of the folder's access log, spread over the cores when small."""
-    return spread(table(spark, folder, "access_log").select("file", "line"), "file")
+def access_lines(spark: SparkSession, folder: str, partitions: int | None = None) -> DataFrame:
+    """Raw log lines ``file, line`` of the folder's access log.
+
+    With ``partitions`` the lines are dealt out evenly to so many tasks before parsing, which
+    pays off for a log stored in few large row groups.
+    """
+    lines = table(spark, folder, "access_log").select("file", "line")
+    return lines.repartition(partitions) if partitions else lines
 
 
 def hits(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,6 +78,11 @@ def hits_by_page(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.hits_by_page(hits(spark, folder))
 
 
+def hits_by_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Hits and share of the day per HTTP status: the error-rate view of daily traffic."""
+    return traffic.hits_by_status(hits(spark, folder))
+
+
 def top_pages(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The k most requested title-first pages; the NULL page competes."""
     return traffic.top_pages(hits(spark, folder), k)

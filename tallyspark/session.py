@@ -52,19 +52,3 @@ def work_dir(spark: SparkSession, job: str) -> str:
 def table(spark: SparkSession, folder: str, name: str):
     """Read table ``name`` stored as ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-
-
-def spread(df, *keys: str):
-    """``df`` spread over the cluster when its scan yields fewer partitions than cores.
-
-    A small input stored as one large row group is read by a single task; parsing it
-    there would leave the other cores idle. With ``keys`` rows are hashed on them (log
-    lines on their source file keep each file, and so each day, together, which keeps
-    date-partitioned output compact); without, they are dealt round-robin. Inputs with
-    enough partitions (any large input) are returned unchanged, so they are never
-    shuffled before parsing.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *keys) if keys else df.repartition(target)

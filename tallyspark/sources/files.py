@@ -50,16 +50,16 @@ def _text_of(col: Column) -> Column:
 def write_tsv(df: DataFrame, path: str, single_file: bool = False, order_by: list[Column] | None = None) -> None:
     """Overwrite ``path`` with headerless tab-separated lines of ``df``'s columns.
 
-    NULL is written as the empty string. With ``single_file`` the rows are range-sorted
-    by ``order_by`` across the cluster and then streamed, in order, into one file by one
-    writer; without it every task writes its own part file.
+    NULL is written as the empty string. With ``single_file`` one task sorts all
+    rows by ``order_by``, spilling to disk if needed, and writes one file; without it the
+    rows are sorted across the cluster and every task writes its own part file.
     """
     lines = df.select(F.concat_ws("\t", *[_text_of(F.col(c)) for c in df.columns]).alias("value"), *df.columns)
-    if order_by:
+    if order_by and not single_file:
         lines = lines.orderBy(*order_by)
     out = lines.select("value")
     if single_file:
-        out = out.coalesce(1)
+        out = lines.repartition(1).sortWithinPartitions(*order_by).select("value") if order_by else out.repartition(1)
     out.write.mode("overwrite").text(path)
 
 

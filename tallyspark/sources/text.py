@@ -6,6 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+def source_path() -> Column:
+    """The path of the file a row was read from, as written: Spark reports it percent-encoded."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
 def relative_path(path: Column, root: str) -> Column:
     """``path`` below ``root``, whatever scheme prefix (``file:``, ``hdfs://host``) it carries."""
     bare = root.split("://", 1)[1] if "://" in root else root.removeprefix("file:")
@@ -28,7 +33,7 @@ def read_lines(spark: SparkSession, paths: str | list[str], recursive: bool = Tr
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     lines = reader.text(paths if isinstance(paths, list) else [paths])
-    path = F.col("_metadata.file_path")
+    path = source_path()
     if relative_to is not None:
         path = relative_path(path, relative_to)
     return lines.select(path.alias("file"), F.col("value").alias("line"))

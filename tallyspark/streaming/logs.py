@@ -17,7 +17,7 @@ from tallyspark.operators.forensics import DEFAULT_SIGNATURES, scan_signatures
 from tallyspark.operators.logs import HIT_COLUMNS, ingest_access_logs, parse_access_logs
 from tallyspark.operators.traffic import bot_traffic_by_month
 from tallyspark.plans.loads import write_hits
-from tallyspark.sources.text import relative_path
+from tallyspark.sources.text import relative_path, source_path
 
 
 def log_line_stream(spark: SparkSession, source: str, relative_to: str | None = None,
@@ -31,7 +31,7 @@ def log_line_stream(spark: SparkSession, source: str, relative_to: str | None =
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     lines = reader.load(source)
-    path = F.col("_metadata.file_path")
+    path = source_path()
     if relative_to is not None:
         path = relative_path(path, relative_to)
     return lines.select(path.alias("file"), F.col("value").alias("line"))
@@ -102,11 +102,12 @@ def _start_snapshot_aggregate(aggregate: DataFrame, table_path: str, checkpoint:
 
 
 def read_snapshot(spark: SparkSession, table_path: str) -> DataFrame:
-    """Latest snapshot written by a streaming aggregate."""
+    """Latest complete snapshot written by a streaming aggregate."""
     fs_path = spark._jvm.org.apache.hadoop.fs.Path(table_path)
     fs = fs_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    versions = sorted(s.getPath().getName() for s in fs.listStatus(fs_path) if s.getPath().getName().startswith("version="))
-    return spark.read.parquet(f"{table_path}/{versions[-1]}")
+    versions = sorted((s.getPath().getName() for s in fs.listStatus(fs_path) if s.getPath().getName().startswith("version=")), reverse=True)
+    whole = next(v for v in versions if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{table_path}/{v}/_SUCCESS")))
+    return spark.read.parquet(f"{table_path}/{whole}")
 
 
 def start_hits_by_day(lines: DataFrame, table_path: str, checkpoint: str,

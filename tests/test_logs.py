@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyspark.operators import logs, traffic
 
 # Log lines below are made up for the test.
-GOOD = '1.2.3.4 - bob [25/Sep/2002:14:04:19 +0200] "GET /wiki/Main_Page HTTP/1.1" 401 - "" "Mozilla/5.0 (Windows NT)" '
+GOOD = '10.20.30.40 - mira [07/Nov/2021:23:58:06 -0330] "POST /wiki/Tide_tables?action=save HTTP/2.0" 302 918 "https://harbour.example/start" "TideReader/4.2 (test)"'
 CASES = [
     ("good", GOOD, True),
     ("no referrer or agent", '5.6.7.8 - - [01/Jan/2023:00:00:00 -0800] "GET /a HTTP/1.0" 200 12', True),
@@ -41,12 +41,12 @@ def test_validity_of_each_case(lines):
 def test_fields_of_a_good_line(spark):
     df = spark.createDataFrame([("a.log", GOOD)], "file string, line string")
     row = logs.ingest_access_logs(df).first()
-    assert row["ip"] == "1.2.3.4" and row["auth_user"] == "bob"
-    assert row["datetime"] == "2002-09-25T14:04:19+02:00"
-    assert row["date"] == datetime.date(2002, 9, 25)
-    assert row["ts"] == datetime.datetime(2002, 9, 25, 12, 4, 19)
-    assert (row["method"], row["url"], row["status"], row["size"]) == ("GET", "/wiki/Main_Page", 401, None)
-    assert row["referrer"] == "" and row["agent"] == "Mozilla/5.0 (Windows NT)"
+    assert row["ip"] == "10.20.30.40" and row["auth_user"] == "mira"
+    assert row["datetime"] == "2021-11-07T23:58:06-03:30"
+    assert row["date"] == datetime.date(2021, 11, 7)
+    assert row["ts"] == datetime.datetime(2021, 11, 8, 3, 28, 6)
+    assert (row["method"], row["url"], row["status"], row["size"]) == ("POST", "/wiki/Tide_tables?action=save", 302, 918)
+    assert row["referrer"] == "https://harbour.example/start" and row["agent"] == "TideReader/4.2 (test)"
 
 
 def test_missing_agent_and_short_requests(lines):
@@ -121,3 +121,10 @@ def test_file_bounds_order_by_instant_then_text(spark):
     got = {r["file"]: (r["first_datetime"], r["last_datetime"]) for r in traffic.file_time_bounds(hits).collect()}
     assert got == {f: (lo[1], hi[1]) for f, (lo, hi) in expected.items()}
     assert got["a"] == ("2024-01-01T00:00:00-08:00", "2024-01-01T08:00:00-00:00")
+
+
+@pytest.mark.parametrize("use", [lambda h: h.count(), lambda h: h.groupBy("date").count().collect(), lambda h: traffic.hits_by_day(h).collect()])
+def test_fail_mode_stops_whatever_columns_are_used(spark, use):
+    bad = spark.createDataFrame([("a.log", "not a log line")], "file string, line string")
+    with pytest.raises(Exception, match="invalid access-log line in a.log"):
+        use(logs.ingest_access_logs(bad, on_error="fail"))
