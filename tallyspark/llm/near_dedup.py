@@ -152,10 +152,10 @@ def by_group(compare: Callable[[pa.Table], Iterator[pa.RecordBatch]], keys: tupl
 
 
 def likely_groups(percent: int) -> Callable[[pa.Table], Iterator[pa.RecordBatch]]:
-    """For one list: each query with the components whose members it may be similar to, by size and estimate."""
+    """For one list: each query with the homes whose members it may be similar to, by size and estimate."""
 
     def compare(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        node, root, query, size = (rows[c].to_numpy() for c in ("node", "root", "query", "n"))
+        node, root, home, query, size = (rows[c].to_numpy() for c in ("node", "root", "home", "query", "n"))
         lists = rows["sketch"].combine_chunks()
         lengths = lists.value_lengths().to_numpy(zero_copy_only=False)
         sketches = np.full((len(lengths), SKETCH), NO_VALUE)
@@ -164,29 +164,30 @@ def likely_groups(percent: int) -> Callable[[pa.Table], Iterator[pa.RecordBatch]
             others = np.flatnonzero(~query & (root != root[q]) & (100 * np.minimum(size, size[q]) >= percent * np.maximum(size, size[q])))
             close = others[union_estimates(sketches[q, : lengths[q]], sketches[others]) >= percent / 100 - SLACK] if len(others) else others
             if len(close):
-                found = np.unique(root[close])
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), node[q])), pa.array(found)], ["node", "root"])
+                found = np.unique(home[close])
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), node[q])), pa.array(found)], ["node", "home"])
 
     return compare
 
 
 def links_into_group(percent: int) -> Callable[[pa.Table], Iterator[pa.RecordBatch]]:
-    """For one component: each query with the member most similar to it, if the full sets are similar enough."""
+    """For one home: each query with one member of each other component whose full set is similar enough."""
 
     def compare(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        node, query = rows["node"].to_numpy(), rows["query"].to_numpy()
+        node, root, query = (rows[c].to_numpy() for c in ("node", "root", "query"))
         lists = rows["shingles"].combine_chunks()
         sizes, values = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64), lists.flatten().to_numpy()
         starts, (distinct, number) = np.cumsum(sizes) - sizes, np.unique(values, return_inverse=True)
         for q in np.flatnonzero(query):
-            others = np.flatnonzero(~query)
+            others = np.flatnonzero(~query & (root != root[q]))
             own = np.zeros(len(distinct), bool)
             own[number[starts[q] : starts[q] + sizes[q]]] = True
             shared = np.add.reduceat(own[number], starts, dtype=np.int64)[others]
             union = sizes[others] + sizes[q] - shared
-            best = np.argmax(shared / union) if len(others) else 0
-            if len(others) and 100 * shared[best] >= percent * union[best]:
-                yield pa.RecordBatch.from_arrays([pa.array(node[[q]]), pa.array(node[others[[best]]])], ["node", "other"])
+            close = others[100 * shared >= percent * union]
+            if len(close):
+                linked = close[np.unique(root[close], return_index=True)[1]]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(linked), node[q])), pa.array(node[linked])], ["node", "other"])
 
     return compare
 
@@ -196,27 +197,33 @@ def blocks_of(column: str) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(column) - 1))
 
 
-def links_between(shared: DataFrame, classes: DataFrame, sets: DataFrame, rooted: DataFrame, percent: int) -> DataFrame:
-    """node, other: links that join the components of ``rooted`` (node, root) wherever similar sets stand apart.
+def with_places(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """``rows`` with root and home of each node; a node without a place is its own."""
+    return rows.join(places, "node", "left").withColumns({"root": F.coalesce("root", "node"), "home": F.coalesce("home", "node")})
+
+
+def links_between(shared: DataFrame, classes: DataFrame, sets: DataFrame, places: DataFrame, percent: int) -> DataFrame:
+    """node, other: links that join components wherever similar sets stand apart.
 
-    In lists that hold several components, classes outside the main one are queries. Sketches
-    tell which other components a query may belong to; its full set is then compared with
-    all of their members. Members are dealt over blocks, queries go to every block.
+    ``places``: node, root (its component) and home: the component, or for a class that was
+    not linked with its leader, the leader's component. In lists that hold several
+    components, classes outside the main one are queries. Sketches tell in which homes a
+    query may have links; its full set is then compared with all of their members. Members are dealt over blocks, queries go to every block.
     """
-    placed = shared.join(rooted, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    placed = with_places(shared, places)
     main = placed.groupBy("run").agg(F.max_by("root", "weight").alias("main"), F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most").select("run", "main")
     mixed = placed.join(main, "run").join(classes.select("node", "n", "sketch"), "node").withColumn("blocks", F.ceil(F.col("members") / BLOCK))
     members = mixed.withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).withColumn("query", F.lit(False))
     queries = mixed.where("root <> main").withColumn("block", blocks_of("blocks")).withColumn("query", F.lit(True))
-    dealt = members.unionByName(queries).select("run", "block", "node", "root", "query", "n", "sketch").repartition("run", "block").sortWithinPartitions("run", "block")
-    likely = stored(dealt.mapInArrow(by_group(likely_groups(percent), ("run", "block")), "node bigint, root bigint").distinct(), "likely_groups")
+    dealt = members.unionByName(queries).select("run", "block", "node", "root", "home", "query", "n", "sketch").repartition("run", "block").sortWithinPartitions("run", "block")
+    likely = stored(dealt.mapInArrow(by_group(likely_groups(percent), ("run", "block")), "node bigint, home bigint").distinct(), "likely_homes")
 
-    grouped = sets.join(rooted, "node", "left").withColumn("root", F.coalesce("root", "node")).join(likely.select("root").distinct(), "root")
-    sizes = grouped.groupBy("root").agg(F.ceil(F.sum(F.size("shingles")) / BLOCK_SHINGLES).alias("blocks"))
-    members = grouped.join(sizes, "root").withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).withColumn("query", F.lit(False))
-    queries = likely.join(sets, "node").join(sizes, "root").withColumn("block", blocks_of("blocks")).withColumn("query", F.lit(True))
-    dealt = members.unionByName(queries.select(*members.columns)).repartition("root", "block").sortWithinPartitions("root", "block")
-    return dealt.mapInArrow(by_group(links_into_group(percent), ("root", "block")), "node bigint, other bigint")
+    full = stored(with_places(sets, places).select("node", "root", "home", F.size("shingles").alias("n")), "places")
+    sizes = full.join(likely.select("home").distinct(), "home").groupBy("home").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
+    members = full.join(sizes, "home").select("home", "node", "root", F.pmod(F.xxhash64("node"), "blocks").alias("block"), F.lit(False).alias("query"))
+    queries = likely.join(sizes, "home").join(full.select("node", "root"), "node").select("home", "node", "root", blocks_of("blocks").alias("block"), F.lit(True).alias("query"))
+    dealt = members.unionByName(queries).join(sets, "node").repartition("home", "block").sortWithinPartitions("home", "block")
+    return dealt.mapInArrow(by_group(links_into_group(percent), ("home", "block")), "node bigint, other bigint")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -251,7 +258,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     best = shared.groupBy("node").agg(F.max_by("leader", "top").alias("other"), F.max("top").alias("top"), F.max("weight").alias("weight")).where("top > weight")
     links = stored(confirmed(best.select("node", "other"), sets, percent), "links")
     rooted = roots(links)
-    rooted = components(links.unionByName(links_between(shared, classes, sets, rooted, percent)))
+    led = best.select("node", F.col("other").alias("leader")).join(rooted.select(F.col("node").alias("leader"), F.col("root").alias("above")), "leader", "left")
+    places = stored(led.join(rooted, "node", "left").select("node", F.coalesce("root", "node").alias("root"), F.coalesce("root", "above", "leader").alias("home")), "places")
+    rooted = components(links.unionByName(links_between(shared, classes, sets, places, percent)))
 
     # Equal sets share a class, linked classes share a root.
     groups = classes.join(rooted, "node", "left").select("high", "low", "first_id", F.coalesce("root", "node").alias("root"))
