@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions import logline as L
 from tallyspark.operators.geo import NOT_FOUND, geolocate_ips
-from tallyspark.operators.joins import broadcast_if_small, lookup_join
+from tallyspark.operators.joins import broadcast_if_small
+from tallyspark.session import stored
 
 # Default SQL-injection signatures searched for in requests.
 DEFAULT_SIGNATURES = [
@@ -65,13 +66,13 @@ def attacker_hits(hits: DataFrame, signature: str) -> DataFrame:
 
     Finding the attackers first tests the raw line for the signature (a request is part
     of its line, so this drops no attacker), which reaches below the log parse and leaves
-    only candidate lines to parse. The attacker set, one row per address, is broadcast
-    after a size check, so the hits are never shuffled by address and a busy attacker is
+    only candidate lines to parse. The attacker set, one row per address, is stored in the
+    shared folder, counted there, and broadcast if it is small, so the hits are never shuffled by address and a busy attacker is
     not gathered into one task.
     """
     carries = F.col("request").contains(signature)
     attackers = hits.where(F.col("line").contains(signature) & carries).select("ip").distinct()
-    return hits.join(broadcast_if_small(attackers), "ip", "left_semi").where(~carries)
+    return hits.join(broadcast_if_small(stored(attackers, "attackers")), "ip", "left_semi").where(~carries)
 
 
 def attacker_requests(hits: DataFrame, signature: str = DEFAULT_SIGNATURES[0], grouped: bool = True) -> DataFrame:
@@ -94,14 +95,13 @@ def attacks_by_country(hits: DataFrame, geo_blocks: DataFrame, signatures: list[
     """Injection attempts per signature and country (``n/a`` when unknown): ``hits`` and distinct ``clients``.
 
     Attempts are counted per (signature, address) before the country lookup, and only
-    the attacking addresses are geolocated.
+    the attacking addresses are geolocated, with their counts carried along.
     """
     per_sender = (
         _signature_hits(hits, signatures or DEFAULT_SIGNATURES)
         .groupBy("signature", "ip").agg(F.count(F.lit(1)).alias("hits"))
     )
-    countries = geolocate_ips(per_sender.select("ip").distinct(), geo_blocks)
-    located = lookup_join(per_sender, countries, "ip", "left").withColumn(
+    located = geolocate_ips(per_sender, geo_blocks, ("signature", "hits"), how="left").withColumn(
         "country", F.coalesce(F.col("country"), F.lit(NOT_FOUND))
     )
     return located.groupBy("signature", "country").agg(

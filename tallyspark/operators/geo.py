@@ -1,10 +1,9 @@
 """IP geolocation by longest-prefix match, and traffic by country.
 
-The match is an equi-join, never a range join: each distinct client address is paired
-with its prefix at each of the (at most 32) prefix lengths that occur in the block
-table, joined on ``(prefix_len, prefix)``, and the longest matching length wins. Only
-distinct addresses are matched, so the heavy hit table is reduced to per-address counts
-before it meets the lookup; the hot crawler address becomes one row.
+The match is an equi-join, never a range join: an address is looked up with its prefix at
+each of the (at most 32) prefix lengths that occur in the block table, and the longest
+matching length wins. Reports by country first reduce the hits to counts per address, so
+the hot crawler address becomes one row.
 """
 
 from __future__ import annotations
@@ -61,39 +60,65 @@ def _block_key(prefix_len: Column, prefix: Column) -> Column:
     return prefix_len.cast("bigint") * F.lit(1 << 32) + prefix
 
 
-def geolocate_ips(ips: DataFrame, geo_blocks: DataFrame, carry: tuple[str, ...] = (),
-                  max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Country of each IPv4 text in ``ips.ip`` by longest matching prefix; unmatched dropped.
-
-    ``ips`` should hold each address once (for example a per-address aggregate); the
-    ``carry`` columns are passed through. One small job reads the block table's row count
-    and the prefix lengths in use (at most 32 values, so collecting them is bounded); the
-    count decides whether the block table is broadcast. Each address is paired with one
-    prefix per length in use, joined on ``(prefix_len, prefix)``, and the longest match is
-    the maximum of a packed bigint key, so the per-address step is a hash aggregate.
-    Output: ``ip, country`` and the carried columns.
-    """
+def _block_profile(geo_blocks: DataFrame) -> tuple[int, list[int]]:
+    """Number of blocks and the prefix lengths in use (at most 32), read by one small job."""
     profile = geo_blocks.agg(
         F.count(F.lit(1)).alias("rows"), F.collect_set("prefix_len").alias("lengths")
     ).first()
-    lengths = sorted(profile["lengths"])
-    spark = ips.sparkSession
+    return profile["rows"], sorted(profile["lengths"], reverse=True)
+
+
+def _prefix_key(address: Column, length: Column) -> Column:
+    """Key of the block of ``length`` bits that holds ``address``."""
+    return _block_key(length, F.call_function("shiftright", address, F.lit(32) - length))
+
+
+def _locate_in_place(rows: DataFrame, geo_blocks: DataFrame, lengths: list[int]) -> DataFrame:
+    """``rows`` with ``country`` and ``located``, by one broadcast join per prefix length in use.
+
+    The rows stay where they are: no shuffle, no aggregate, whatever the skew of ``ip``.
+    All joins use the same broadcast table. The longest length that matches wins.
+    """
+    key = _block_key(F.col("prefix_len"), F.col("prefix"))
+    out = rows.withColumn("_addr", ipv4_to_long(F.col("ip")))
+    for n in lengths:
+        blocks = geo_blocks.select(key.alias("_key"), F.struct("country").alias(f"_match{n}"))
+        out = out.withColumn("_key", _prefix_key(F.col("_addr"), F.lit(n))).join(F.broadcast(blocks), "_key", "left").drop("_key")
+    match = F.coalesce(*[F.col(f"_match{n}") for n in lengths])
+    return out.select(*rows.columns, match["country"].alias("country"), match.isNotNull().alias("located"))
+
+
+def geolocate_ips(ips: DataFrame, geo_blocks: DataFrame, carry: tuple[str, ...] = (),
+                  max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, how: str = "inner") -> DataFrame:
+    """Country of each IPv4 text in ``ips.ip`` by longest matching prefix.
+
+    ``ips`` should hold each address (with its ``carry`` columns, which are passed through)
+    once, for example a per-address aggregate. A small job counts the block table. Within
+    the bound it is broadcast and the addresses are not shuffled. Beyond it, each address is
+    paired with one prefix per length in use and joined on the block key, and the longest
+    match is the maximum of that key, a hash aggregate.
+    Output: ``ip, country`` and the carried columns. ``inner`` drops addresses without a
+    block; ``left`` keeps them and adds ``located``, whether a block was found.
+    """
+    rows, lengths = _block_profile(geo_blocks)
+    wanted = ips.select("ip", *carry)
     if not lengths:
-        return spark.createDataFrame([], "ip string, country string").join(ips.select("ip", *carry), "ip")
-    small = profile["rows"] <= max_broadcast_rows
-    keyed = geo_blocks.select(_block_key(F.col("prefix_len"), F.col("prefix")).alias("_key"), "country")
-    keys_only = keyed.select("_key")
-    candidates = (
-        ips.select("ip", *carry, ipv4_to_long(F.col("ip")).alias("_addr"))
-        .where(F.col("_addr").isNotNull())
-        .select("ip", *carry, "_addr", F.explode(F.array(*[F.lit(n) for n in lengths])).alias("_len"))
-        .select("ip", *carry, _block_key(F.col("_len"), F.call_function(
-            "shiftright", F.col("_addr"), F.lit(32) - F.col("_len"))).alias("_key"))
-    )
-    matched = candidates.join(F.broadcast(keys_only) if small else keys_only, "_key")
-    # Carried columns depend on ip alone, so grouping by them too changes nothing.
-    best = matched.groupBy("ip", *carry).agg(F.max("_key").alias("_key"))
-    return best.join(F.broadcast(keyed) if small else keyed, "_key").select("ip", "country", *carry)
+        found = wanted.select("*", F.lit(None).cast("string").alias("country"), F.lit(False).alias("located"))
+    elif rows <= max_broadcast_rows:
+        found = _locate_in_place(wanted, geo_blocks, lengths)
+    else:
+        keyed = geo_blocks.select(_block_key(F.col("prefix_len"), F.col("prefix")).alias("_key"), "country")
+        candidates = (
+            wanted.withColumn("_addr", ipv4_to_long(F.col("ip")))
+            .withColumn("_len", F.explode(F.array(*[F.lit(n) for n in lengths])))
+            .select("ip", *carry, _prefix_key(F.col("_addr"), F.col("_len")).alias("_key"))
+        )
+        matched = candidates.join(keyed.select("_key", F.col("_key").alias("_best")), "_key", how)
+        best = matched.groupBy("ip", *carry).agg(F.max("_best").alias("_key"))
+        found = best.join(keyed, "_key", how).withColumn("located", F.col("_key").isNotNull())
+    if how == "left":
+        return found.select("ip", "country", *carry, "located")
+    return found.where("located").select("ip", "country", *carry)
 
 
 def client_ip_country(hits: DataFrame, geo_blocks: DataFrame) -> DataFrame:
@@ -102,21 +127,28 @@ def client_ip_country(hits: DataFrame, geo_blocks: DataFrame) -> DataFrame:
 
 
 def geolocate_hits(hits: DataFrame, geo_blocks: DataFrame, how: str = "left",
-                   rows_per_key: int = DEFAULT_ROWS_PER_KEY, countries: Column | None = None) -> DataFrame:
+                   rows_per_key: int = DEFAULT_ROWS_PER_KEY, countries: Column | None = None,
+                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Hits with ``country``: ``left`` gives ``n/a`` to unmatched hits, ``inner`` drops them.
 
-    Addresses are counted and geolocated once each (with their hit counts carried), and
-    the hits then join that one-row-per-address lookup, so hits are never multiplied.
-    The join splits hot addresses (one crawler can send a tenth of all hits) over several
-    tasks; see ``skew_split_join``. ``countries`` optionally filters the lookup (for
-    example to non-empty countries).
+    ``countries`` optionally limits the countries that count as a match (for example to
+    non-empty ones). A block table within ``max_broadcast_rows`` is broadcast, and the hits
+    are neither shuffled nor read twice. Beyond that, addresses are counted and geolocated
+    once each and the hits join that one-row-per-address lookup, with hot addresses (one
+    crawler can send a tenth of all hits) split over several tasks; see ``skew_split_join``.
     """
-    located = located_counts(hits, geo_blocks)
-    lookup = located.select("ip", "country")
-    if countries is not None:
-        lookup = lookup.where(countries)
-    counts = located.select("ip", F.col("hits").alias("n"))
-    joined = skew_split_join(hits, lookup, "ip", counts, how, rows_per_key)
+    rows, lengths = _block_profile(geo_blocks)
+    if lengths and rows <= max_broadcast_rows:
+        found = _locate_in_place(hits, geo_blocks, lengths)
+        matches = F.col("located") if countries is None else F.col("located") & countries
+        joined = found.where(matches) if how == "inner" else found.withColumn("country", F.when(matches, F.col("country")))
+        joined = joined.drop("located")
+    else:
+        located = geolocate_ips(_per_ip(hits), geo_blocks, ("hits",), max_broadcast_rows)
+        lookup = located.select("ip", "country")
+        if countries is not None:
+            lookup = lookup.where(countries)
+        joined = skew_split_join(hits, lookup, "ip", located.select("ip", F.col("hits").alias("n")), how, rows_per_key)
     if how == "left":
         joined = joined.withColumn("country", F.coalesce(F.col("country"), F.lit(NOT_FOUND)))
     return joined
@@ -171,26 +203,19 @@ def first_geolocated_hits(hits: DataFrame, geo_blocks: DataFrame, page: str = "M
     return ordered.select("datetime", "country", "line")
 
 
-def join_audit(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """How much of ``facts`` a lookup covers: ``fact_rows, dimension_rows, unmatched_rows``.
+def join_audit(hits: DataFrame, geo_blocks: DataFrame) -> DataFrame:
+    """How much of the traffic the lookup covers: ``fact_rows, dimension_rows, unmatched_rows``.
 
-    Facts are counted per key first, so the audit shuffles one row per key, not per fact.
+    These are all hits, client addresses with a country, and hits of other clients. Hits are
+    counted per address first; the three figures are sums over these rows.
     """
-    per_key = facts.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    keys = dimension.select(key).distinct().withColumn("_hit", F.lit(True))
-    fact_side = per_key.join(keys, key, "left").select(
-        F.col("_n").alias("fact_rows"),
-        F.lit(0).cast("bigint").alias("dimension_rows"),
-        F.when(F.col("_hit").isNull(), F.col("_n")).otherwise(0).alias("unmatched_rows"),
-    )
-    dim_side = dimension.select(
-        F.lit(0).cast("bigint").alias("fact_rows"),
-        F.lit(1).cast("bigint").alias("dimension_rows"),
-        F.lit(0).cast("bigint").alias("unmatched_rows"),
+    clients = geolocate_ips(hits.groupBy("ip").agg(F.count(F.lit(1)).alias("hits")), geo_blocks, ("hits",), how="left")
+    unmatched = F.when(~F.col("located"), F.col("hits"))
+    return clients.agg(
+        F.coalesce(F.sum("hits"), F.lit(0)).alias("fact_rows"),
+        F.count_if("located").alias("dimension_rows"),
+        F.coalesce(F.sum(unmatched), F.lit(0)).alias("unmatched_rows"),
     )
-    both = fact_side.unionByName(dim_side)
-    return both.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
-                      for c in ("fact_rows", "dimension_rows", "unmatched_rows")])
 
 
 def bot_hits_by_country(hits: DataFrame, geo_blocks: DataFrame) -> DataFrame:

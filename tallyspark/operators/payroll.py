@@ -20,7 +20,7 @@ PAYROLL_COLUMNS = ["name", "job_title", "agency_id", "agency", "hire_date", "ann
 def _classified(lines: DataFrame) -> DataFrame:
     """Lines with their cleaned fields and a ``kind``: data, header, blank or malformed."""
     fields = csv_fields(F.col("line"))
-    cleaned = [unquote(F.trim(F.get(F.col("_f"), i))) for i in range(len(PAYROLL_HEADER))]
+    cleaned = [F.trim(unquote(F.trim(F.get(F.col("_f"), i)))) for i in range(len(PAYROLL_HEADER))]
     staged = lines.select("*", F.explode(F.array(fields)).alias("_f"))
     is_header = F.lit(True)
     for i, name in enumerate(PAYROLL_HEADER):

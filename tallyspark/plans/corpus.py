@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.operators import text
-from tallyspark.session import table
+from tallyspark.session import table, work_dir
+from tallyspark.sources.files import delimited_table, write_tsv
 
 
 def corpus_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -13,9 +14,16 @@ def corpus_lines(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "corpus_lines")
 
 
-def word_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Case- and punctuation-sensitive word frequencies (whitespace tokens)."""
-    return text.word_counts(corpus_lines(spark, folder).select("line"), "whitespace")
+def word_count(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Case- and punctuation-sensitive word frequencies (whitespace tokens).
+
+    Written to ``out`` as tab-separated text without a header, and returned from there. Words
+    hold no white space, so the text gives back every word as it was.
+    """
+    out = out or work_dir(spark, "word_count")
+    counts = text.word_counts(corpus_lines(spark, folder).select("line"), "whitespace")
+    write_tsv(counts, out)
+    return delimited_table(spark.read.text(out).withColumnRenamed("value", "line"), "\t", counts.schema)
 
 
 def normalized_word_counts(spark: SparkSession, folder: str) -> DataFrame:

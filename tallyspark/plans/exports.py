@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.operators import geo, logs, traffic
+from tallyspark.operators import geo, text, traffic
 from tallyspark.plans import corpus, loads, weblog
 from tallyspark.session import table, work_dir
 from tallyspark.sources.files import keyed_json_table, write_keyed_json, write_tsv
@@ -19,7 +19,7 @@ from tallyspark.sources.text import read_lines, read_lines_numbered
 def keyed_json_report_roundtrip(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write hits per day as ``JSON date<TAB>JSON hits`` lines, then load them back as ``key, value``."""
     out = out or work_dir(spark, "hits_by_day_json")
-    report = weblog.hits_by_day(spark, folder).select(F.col("date").cast("string").alias("date"), "hits")
+    report = traffic.hits_by_day(weblog.hits(spark, folder)).select(F.col("date").cast("string").alias("date"), "hits")
     write_keyed_json(report, "date", "hits", out)
     return keyed_json_table(read_lines(spark, out, recursive=False))
 
@@ -27,7 +27,7 @@ def keyed_json_report_roundtrip(spark: SparkSession, folder: str, out: str | Non
 def word_counts_single_tsv(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write word counts as one TSV file ordered by count descending, word ascending; read its lines back."""
     out = out or work_dir(spark, "word_counts_tsv")
-    counts = corpus.word_count(spark, folder)
+    counts = text.word_counts(corpus.corpus_lines(spark, folder).select("line"), "whitespace")
     write_tsv(counts, out, single_file=True, order_by=[F.col("n").desc(), F.col("word").asc()])
     return read_lines_numbered(spark, out)
 
@@ -44,8 +44,6 @@ def log_reports_run(spark: SparkSession, folder: str, out: str | None = None) ->
     out = out or work_dir(spark, "log_reports")
     counts = loads.load_access_logs(spark, weblog.access_lines(spark, folder), f"{out}/hits")
     hits = loads.hits_table(spark, f"{out}/hits")
-    if hits is None:
-        hits = logs.ingest_access_logs(spark.createDataFrame([], "file string, line string"))
     blocks = geo.build_geo_blocks(table(spark, folder, "geo_blocks"), table(spark, folder, "geo_locations"))
     reports = {
         "hits_by_day": traffic.hits_by_day(hits),

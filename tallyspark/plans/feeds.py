@@ -2,20 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tallyspark.operators import tabular as T
-from tallyspark.session import table
+from tallyspark.session import store_counts, stored, table, work_dir
 
 
-def route_roster_records(spark: SparkSession, folder: str) -> DataFrame:
+def roster_records(spark: SparkSession, folder: str) -> DataFrame:
     """Each roster line as a Names or Schools record with its fields, or invalid."""
     return T.route_records(table(spark, folder, "roster_feed").select("file", "line"))
 
 
+def route_roster_records(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The roster records, stored under ``out/records``, with line counts under ``out/counts``.
+
+    Lines and invalid lines are counted during the write; the stored records are returned.
+    """
+    out = out or work_dir(spark, "roster_records")
+    observed = Observation("roster_records")
+    counted = roster_records(spark, folder).observe(
+        observed, F.count(F.lit(1)).alias("lines"), F.count_if(F.col("record_type") == "invalid").alias("invalid"))
+    records = stored(counted, "roster_records", f"{out}/records")
+    store_counts(spark, observed.get, f"{out}/counts")
+    return records
+
+
 def school_rosters(spark: SparkSession, folder: str) -> DataFrame:
     """One row per school id: its name and state and the sorted names of its students."""
-    return T.school_rosters(route_roster_records(spark, folder))
+    return T.school_rosters(roster_records(spark, folder))
 
 
 def enrollment_table(spark: SparkSession, folder: str) -> DataFrame:

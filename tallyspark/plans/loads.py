@@ -70,21 +70,20 @@ def write_hits(parsed: DataFrame, out: str, mode: str = "overwrite") -> dict[str
     return {"valid": counts.get("valid", 0), "invalid": counts.get("invalid", 0)}
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _path(spark, path)
-    return fs.exists(jpath)
+def _stored_rows(spark: SparkSession, out: str) -> DataFrame:
+    """All rows under ``out``; the schema is given, so a load without rows can be read too."""
+    lines = spark.createDataFrame([], "file string, line string")
+    return spark.read.schema(parse_access_logs(lines).select(*HIT_COLUMNS, "is_valid").schema).parquet(out)
 
 
-def hits_table(spark: SparkSession, out: str) -> DataFrame | None:
-    """The typed hits stored by ``write_hits`` (None when the load had no valid line)."""
-    path = f"{out}/is_valid=true"
-    return spark.read.parquet(path).select(*HIT_COLUMNS) if _exists(spark, path) else None
+def hits_table(spark: SparkSession, out: str) -> DataFrame:
+    """The typed hits stored by ``write_hits``."""
+    return _stored_rows(spark, out).where("is_valid").select(*HIT_COLUMNS)
 
 
-def quarantine_table(spark: SparkSession, out: str) -> DataFrame | None:
-    """Invalid lines stored by ``write_hits``: ``file, line`` (None when there were none)."""
-    path = f"{out}/is_valid=false"
-    return spark.read.parquet(path).select("file", "line") if _exists(spark, path) else None
+def quarantine_table(spark: SparkSession, out: str) -> DataFrame:
+    """Invalid lines stored by ``write_hits``: ``file, line``."""
+    return _stored_rows(spark, out).where("not is_valid").select("file", "line")
 
 
 def load_access_logs(spark: SparkSession, lines: DataFrame, out: str) -> dict[str, int]:
@@ -96,37 +95,39 @@ def load_access_logs(spark: SparkSession, lines: DataFrame, out: str) -> dict[st
 # Restartable batch load
 # ---------------------------------------------------------------------------------------
 
+# Committed batches are partitions of one folder, ``committed/batch=<name>``, so a read plans
+# one scan however many there are. Beside its hits and invalid lines, a batch holds one row
+# for each file that it loaded, in which ``is_valid`` is NULL.
+
+def _committed(spark: SparkSession, table_root: str) -> str:
+    folder = f"{table_root}/committed"
+    fs, jpath = _path(spark, folder)
+    fs.mkdirs(jpath)
+    return folder
+
+
 def loaded_files(spark: SparkSession, table_root: str) -> DataFrame:
     """Paths recorded by committed batches: ``file``."""
-    batches = _list_dirs(spark, f"{table_root}/committed")
-    if not batches:
-        return spark.createDataFrame([], "file string")
-    return spark.read.parquet(*[f"{table_root}/committed/{b}/files" for b in batches])
+    return _stored_rows(spark, _committed(spark, table_root)).where("is_valid is null").select("file")
 
 
 def read_loaded_hits(spark: SparkSession, table_root: str) -> DataFrame:
     """The hits table: every committed batch, columns as ``ingest_access_logs``."""
-    frames = [hits_table(spark, f"{table_root}/committed/{b}/table") for b in _list_dirs(spark, f"{table_root}/committed")]
-    return _union_all([f for f in frames if f is not None], spark.createDataFrame([], _hits_schema(spark)))
+    return hits_table(spark, _committed(spark, table_root))
 
 
 def read_quarantine(spark: SparkSession, table_root: str) -> DataFrame:
     """Invalid lines of every committed batch: ``file, line``."""
-    frames = [quarantine_table(spark, f"{table_root}/committed/{b}/table")
-              for b in _list_dirs(spark, f"{table_root}/committed")]
-    return _union_all([f for f in frames if f is not None], spark.createDataFrame([], "file string, line string"))
+    return quarantine_table(spark, _committed(spark, table_root))
 
 
-def _union_all(frames: list[DataFrame], empty: DataFrame) -> DataFrame:
-    """Union of the batches; each batch is its own partitioned folder, read on its own."""
-    out = empty
-    for frame in frames:
-        out = out.unionByName(frame)
-    return out
+def _not_in(spark: SparkSession, files: list[str], recorded: DataFrame, source_root: str | None) -> list[tuple[str, str]]:
+    """``(path, recorded name)`` of those ``files`` that are not among the ``recorded`` ones.
 
-
-def _hits_schema(spark: SparkSession):
-    return parse_access_logs(spark.createDataFrame([], "file string, line string")).select(*HIT_COLUMNS).schema
+    Only files of the present batch come back, never the list of all files ever loaded.
+    """
+    named = spark.createDataFrame([(f, _relative(f, source_root)) for f in files], "path string, file string")
+    return [tuple(r) for r in named.join(recorded, "file", "left_anti").select("path", "file").collect()]
 
 
 def stage_log_batch(spark: SparkSession, files: list[str], table_root: str, source_root: str | None = None) -> str | None:
@@ -135,23 +136,22 @@ def stage_log_batch(spark: SparkSession, files: list[str], table_root: str, sour
     ``files`` are full paths; ``source_root`` makes the recorded ``file`` column relative
     to it. Returns None when every file is already loaded.
     """
-    done = {r["file"] for r in loaded_files(spark, table_root).collect()}
-    todo = [f for f in files if _relative(f, source_root) not in done]
+    todo = _not_in(spark, files, loaded_files(spark, table_root), source_root)
     if not todo:
         return None
     stage = f"{table_root}/staging/{uuid.uuid4().hex}"
-    lines = read_lines(spark, todo, recursive=False, relative_to=source_root)
-    write_hits(parse_access_logs(lines), f"{stage}/table")
-    spark.createDataFrame([(_relative(f, source_root),) for f in todo], "file string").coalesce(1).write.parquet(
-        f"{stage}/files"
-    )
+    lines = read_lines(spark, [path for path, _ in todo], recursive=False, relative_to=source_root)
+    write_hits(parse_access_logs(lines), stage)
+    names = spark.createDataFrame([(name,) for _, name in todo], "file string").coalesce(1)
+    names.selectExpr("file", "cast(null as boolean) as is_valid", "cast(null as date) as date").write.mode(
+        "append").partitionBy("is_valid", "date").parquet(stage)
     return stage
 
 
 def commit_batch(spark: SparkSession, stage: str, table_root: str) -> str:
     """Make a staged batch visible, all at once, by renaming it into ``committed/``."""
     name = stage.rstrip("/").rsplit("/", 1)[1]
-    target = f"{table_root}/committed/{name}"
+    target = f"{table_root}/committed/batch={name}"
     _rename(spark, stage, target)
     return target
 
@@ -202,14 +202,14 @@ def merge_daily_hits(spark: SparkSession, files: list[str], store_root: str, sou
 
 def _merge_once(spark: SparkSession, files: list[str], store_root: str, source_root: str | None) -> str | None:
     versions = _list_dirs(spark, f"{store_root}/committed")
-    merged = set()
     if versions:
         recorded = spark.read.parquet(*[f"{store_root}/committed/{v}/files" for v in versions])
-        merged = {r["file"] for r in recorded.collect()}
-    todo = [f for f in files if _relative(f, source_root) not in merged]
+    else:
+        recorded = spark.createDataFrame([], "file string")
+    todo = _not_in(spark, files, recorded, source_root)
     if not todo:
         return None
-    lines = read_lines(spark, todo, recursive=False, relative_to=source_root)
+    lines = read_lines(spark, [path for path, _ in todo], recursive=False, relative_to=source_root)
     parsed = parse_access_logs(lines).where("is_valid")
     batch = hits_by_day(parsed).withColumnRenamed("hits", "_new")
     current = read_daily_hits(spark, store_root)
@@ -219,8 +219,7 @@ def _merge_once(spark: SparkSession, files: list[str], store_root: str, source_r
     number = int(versions[-1]) + 1 if versions else 1
     stage = f"{store_root}/staging/{uuid.uuid4().hex}"
     table.write.parquet(f"{stage}/hits")
-    batch_files = sorted({_relative(f, source_root) for f in todo})
-    spark.createDataFrame([(f,) for f in batch_files], "file string").coalesce(1).write.parquet(f"{stage}/files")
+    spark.createDataFrame([(name,) for _, name in todo], "file string").coalesce(1).write.parquet(f"{stage}/files")
     target = f"{store_root}/committed/{number:012d}"
     _rename(spark, stage, target)
     return target

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.operators import payroll as P
-from tallyspark.session import table
+from tallyspark.session import store_counts, table, work_dir
 
 
 def payroll_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,9 +34,17 @@ def load_payroll(lines: DataFrame, out: str) -> dict[str, int]:
     return dict(observed.get)
 
 
-def ingest_payroll(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed payroll rows of the quoted CSV lines; headers, blank and malformed lines left out."""
-    return payroll_rows(spark, folder).drop("line")
+def ingest_payroll(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Typed payroll rows of the quoted CSV lines; headers, blank and malformed lines left out.
+
+    The rows are stored under ``out/lines`` (see ``load_payroll``), next to the malformed
+    lines, and the counts under ``out/counts``; the stored rows are returned.
+    """
+    out = out or work_dir(spark, "payroll")
+    store_counts(spark, load_payroll(table(spark, folder, "payroll_lines"), f"{out}/lines"), f"{out}/counts")
+    columns = payroll_rows(spark, folder).drop("line")
+    stored = spark.read.schema(columns.schema.add("kind", "string")).parquet(f"{out}/lines")
+    return stored.where(F.col("kind") == "data").select(*columns.columns)
 
 
 def avg_salary_by_title(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,7 +85,7 @@ _PAYROLL_SQL = r"""
 _f AS (
   SELECT file, line_no, line,
          list_transform(regexp_extract_all(',' || line, ',((?:[^,"]|"[^"]*")*)', 1),
-                        lambda f: regexp_replace(trim(f), '(?s)^"(.*)"$', '\1')) AS f
+                        lambda f: trim(regexp_replace(trim(f), '(?s)^"(.*)"$', '\1'))) AS f
   FROM payroll_lines
 ), payroll AS (
   SELECT f[1] AS name, f[2] AS job_title, f[3] AS agency_id, f[4] AS agency,

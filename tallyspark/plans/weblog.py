@@ -2,7 +2,7 @@
 
 Each function takes a session and the folder holding ``access_log.parquet`` (and, for
 geolocation, ``geo_blocks.parquet`` and ``geo_locations.parquet``) and returns the
-report as a lazy DataFrame. Only ``file`` and ``line`` are read from the log table, so
+report, lazily unless it says that it stores its result. Only ``file`` and ``line`` are read from the log table, so
 the parquet scan prunes every other column.
 """
 
@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from tallyspark.operators import forensics, geo, logs, traffic
-from tallyspark.session import table
+from tallyspark.plans import loads
+from tallyspark.session import store_counts, stored, table, work_dir
 
 
 def access_lines(spark: SparkSession, folder: str, partitions: int | None = None) -> DataFrame:
@@ -33,17 +34,17 @@ def geo_blocks(spark: SparkSession, folder: str) -> DataFrame:
     return geo.build_geo_blocks(table(spark, folder, "geo_blocks"), table(spark, folder, "geo_locations"))
 
 
-def ip_country(spark: SparkSession, folder: str, client_hits: DataFrame | None = None) -> DataFrame:
-    """Country of every client address of the log (longest-prefix match)."""
-    return geo.client_ip_country(client_hits if client_hits is not None else hits(spark, folder),
-                                 geo_blocks(spark, folder))
-
-
 # --- ingest -----------------------------------------------------------------------------
 
-def ingest_access_logs(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed hits of every valid log line, repeats kept; invalid lines left out."""
-    return hits(spark, folder)
+def ingest_access_logs(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Typed hits of every valid log line, repeats kept; invalid lines left out.
+
+    One pass stores the hits by logged date and the invalid lines beside them under
+    ``out/lines`` and their numbers under ``out/counts``; the stored hits are returned.
+    """
+    out = out or work_dir(spark, "access_logs")
+    store_counts(spark, loads.load_access_logs(spark, access_lines(spark, folder), f"{out}/lines"), f"{out}/counts")
+    return loads.hits_table(spark, f"{out}/lines")
 
 
 def invalid_log_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,9 +64,9 @@ def log_regex_table(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- traffic ----------------------------------------------------------------------------
 
-def hits_by_day(spark: SparkSession, folder: str) -> DataFrame:
-    """Hits per logged (local) date, in date order."""
-    return traffic.hits_by_day(hits(spark, folder))
+def hits_by_day(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Hits per logged (local) date, stored in date order under ``out`` and returned from there."""
+    return stored(traffic.hits_by_day(hits(spark, folder)), "hits_by_day", out).orderBy("date")
 
 
 def content_hits_by_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,9 +124,12 @@ def top_clients(spark: SparkSession, folder: str, k: int = 1000) -> DataFrame:
     return traffic.top_ips(hits(spark, folder), k)
 
 
-def monthly_bot_traffic(spark: SparkSession, folder: str) -> DataFrame:
-    """Hits and bytes per UTC month, split into bot and non-bot traffic."""
-    return traffic.bot_traffic_by_month(hits(spark, folder))
+def monthly_bot_traffic(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Hits and bytes per UTC month, split into bot and non-bot traffic.
+
+    Stored in month order under ``out`` and returned from there.
+    """
+    return stored(traffic.bot_traffic_by_month(hits(spark, folder)), "monthly_bot_traffic", out).orderBy("month")
 
 
 def classify_agents(spark: SparkSession, folder: str) -> DataFrame:
@@ -194,7 +198,7 @@ def geo_block_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def geolocate_client_ips(spark: SparkSession, folder: str) -> DataFrame:
     """Country of every IPv4 client of the log by longest-prefix match; unmatched left out."""
-    return ip_country(spark, folder)
+    return geo.client_ip_country(hits(spark, folder), geo_blocks(spark, folder))
 
 
 def geolocated_hits(spark: SparkSession, folder: str) -> DataFrame:
@@ -225,8 +229,7 @@ def first_geolocated_page_hits(spark: SparkSession, folder: str, page: str = "Ma
 
 def geo_join_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How much of the traffic the geolocation covers: hits, located clients, unmatched hits."""
-    h = hits(spark, folder)
-    return geo.join_audit(h.select("ip"), ip_country(spark, folder, h), "ip")
+    return geo.join_audit(hits(spark, folder), geo_blocks(spark, folder))
 
 
 def bot_hits_by_country(spark: SparkSession, folder: str) -> DataFrame:
@@ -241,15 +244,13 @@ def top_clients_geolocated(spark: SparkSession, folder: str, k: int = 1000, out:
     default) and the ``ip<TAB>country`` lookup file for later joins is written from it;
     the stored table is returned.
     """
-    from tallyspark.session import work_dir
     from tallyspark.sources.files import write_tsv
 
     out = out or work_dir(spark, "top_clients_geolocated")
-    geo.top_clients_geolocated(hits(spark, folder), geo_blocks(spark, folder), k).write.mode(
-        "overwrite").parquet(f"{out}/table")
-    stored = spark.read.parquet(f"{out}/table")
-    write_tsv(stored.select("ip", "country"), f"{out}/lookup", single_file=True)
-    return stored
+    busiest = geo.top_clients_geolocated(hits(spark, folder), geo_blocks(spark, folder), k)
+    clients = stored(busiest, "top_clients_geolocated", f"{out}/table")
+    write_tsv(clients.select("ip", "country"), f"{out}/lookup", single_file=True)
+    return clients
 
 
 def register_log_views(spark: SparkSession, folder: str, cache: bool = False) -> DataFrame:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings the jobs are designed for. AQE coalesces small shuffles, splits skewed join
 # partitions (one client can send a tenth of all hits) and turns joins into broadcast
@@ -49,6 +50,23 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/tallyspark/{job}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, job: str, out: str | None = None) -> DataFrame:
+    """Write ``df`` to ``out`` (by default a new folder under the shared folder) and read it back.
+
+    Cuts the lineage: what follows survives the loss of executors without recomputing,
+    and is computed once however often it is used.
+    """
+    path = out or work_dir(df.sparkSession, job)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def store_counts(spark: SparkSession, counts: dict[str, int], path: str) -> None:
+    """Write the row counts of a load as a table with one row and one column per count."""
+    row = spark.range(1).select(*[F.lit(n).cast("bigint").alias(name) for name, n in counts.items()])
+    row.write.mode("overwrite").parquet(path)
+
+
 def table(spark: SparkSession, folder: str, name: str):
     """Read table ``name`` stored as ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")

@@ -44,9 +44,36 @@ def test_geolocation_matches_brute_force(spark):
     block_df = spark.createDataFrame(blocks, "network string, geoname_id bigint")
     loc_df = spark.createDataFrame(locations, "geoname_id bigint, country_name string")
     table = geo.build_geo_blocks(block_df, loc_df)
-    got = {r["ip"]: r["country"] for r in geo.geolocate_ips(spark.createDataFrame([(i,) for i in set(ips)], "ip string"),
-                                                            table).collect()}
-    assert got == expected
+    clients = spark.createDataFrame([(i,) for i in set(ips)], "ip string")
+    for bound in (1_000_000, 0):  # with the block table broadcast, and without
+        got = {r["ip"]: r["country"] for r in geo.geolocate_ips(clients, table, max_broadcast_rows=bound).collect()}
+        assert got == expected
+        every = geo.geolocate_ips(clients, table, max_broadcast_rows=bound, how="left").collect()
+        assert {r["ip"]: r["country"] for r in every if r["located"]} == expected
+        assert sorted(r["ip"] for r in every) == sorted(set(ips))
+
+
+# Requests made up for the test: one client in a nested block, one in the outer block, two in none.
+HITS = [("10.1.2.3", "a", "x"), ("10.1.2.3", "b", "x"), ("10.9.9.9", "c", "x"), ("11.0.0.1", "d", "x"), (None, "e", "x")]
+BLOCKS = [(8, 10, "Outer"), (16, 2561, "Inner"), (8, 12, "")]
+
+
+def test_hits_get_the_country_of_the_longest_block(spark):
+    hits = spark.createDataFrame(HITS, "ip string, line string, agent string")
+    blocks = spark.createDataFrame(BLOCKS, "prefix_len int, prefix bigint, country string")
+    for bound in (10, 0):
+        got = {r["line"]: r["country"] for r in geo.geolocate_hits(hits, blocks, max_broadcast_rows=bound).collect()}
+        assert got == {"a": "Inner", "b": "Inner", "c": "Outer", "d": "n/a", "e": "n/a"}
+        inner = geo.geolocate_hits(hits, blocks, "inner", max_broadcast_rows=bound)
+        assert sorted(r["line"] for r in inner.collect()) == ["a", "b", "c"]
+
+
+def test_audit_of_located_traffic(spark):
+    hits = spark.createDataFrame(HITS, "ip string, line string, agent string")
+    blocks = spark.createDataFrame(BLOCKS, "prefix_len int, prefix bigint, country string")
+    assert tuple(geo.join_audit(hits, blocks).first()) == (5, 2, 2)
+    assert tuple(geo.join_audit(hits.limit(0), blocks).first()) == (0, 0, 0)
+    assert tuple(geo.join_audit(hits, blocks.limit(0)).first()) == (5, 0, 5)
 
 
 def test_skew_split_join_equals_plain_join(spark):

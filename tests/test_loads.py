@@ -3,7 +3,7 @@
 import os
 
 from tallyspark.operators import logs, traffic
-from tallyspark.plans import loads
+from tallyspark.plans import corpus, feeds, loads, payroll, weblog
 from tallyspark.streaming import logs as streams
 
 # Log lines made up for the test; b.log holds a late line dated before a.log's lines.
@@ -91,3 +91,56 @@ def test_streams_survive_a_restart(spark, scratch):
         traffic.hits_by_day(expected), ["date", "hits"])
     months = traffic.bot_traffic_by_month(expected)
     assert _rows(streams.read_snapshot(spark, f"{base}/months"), months.columns) == _rows(months, months.columns)
+
+
+def test_reading_loaded_hits_plans_one_scan_for_all_batches(spark, scratch):
+    src, table_root = f"{scratch}/in", f"{scratch}/hits"
+    for name in FILES:
+        loads.load_log_files(spark, _write(src, [name]), table_root, src)
+    plan = loads.read_loaded_hits(spark, table_root)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Union" not in plan
+    assert sorted(r["file"] for r in loads.loaded_files(spark, table_root).collect()) == sorted(FILES)
+
+
+def _tables(spark, scratch, **tables):
+    for name, (rows, ddl) in tables.items():
+        spark.createDataFrame(rows, ddl).write.parquet(f"{scratch}/{name}.parquet")
+    return scratch
+
+
+def test_log_jobs_store_their_results(spark, scratch):
+    rows = [(name, line) for name, lines in FILES.items() for line in lines]
+    folder = _tables(spark, scratch, access_log=(rows, "file string, line string"))
+    assert weblog.ingest_access_logs(spark, folder, f"{scratch}/hits").count() == 4
+    assert spark.read.parquet(f"{scratch}/hits/counts").first().asDict() == {"valid": 4, "invalid": 1}
+    assert [r["line"] for r in loads.quarantine_table(spark, f"{scratch}/hits/lines").collect()] == ["garbage"]
+    weblog.hits_by_day(spark, folder, f"{scratch}/days")
+    days = [(str(r["date"]), r["hits"]) for r in spark.read.parquet(f"{scratch}/days").collect()]
+    assert days == [("2023-12-31", 1), ("2024-01-02", 2), ("2024-01-03", 1)]
+    weblog.monthly_bot_traffic(spark, folder, f"{scratch}/months")
+    months = [(r["month"], r["hits"], r["bot_bytes"]) for r in spark.read.parquet(f"{scratch}/months").collect()]
+    assert months == [("2024-01", 4, 20)]
+
+
+def test_a_log_without_lines_loads_as_an_empty_table(spark, scratch):
+    folder = _tables(spark, scratch, access_log=([], "file string, line string"))
+    assert weblog.ingest_access_logs(spark, folder).count() == 0
+
+
+def test_other_jobs_store_their_results(spark, scratch):
+    payroll_lines = [  # people and amounts made up for the test
+        ("f", 1, '"Roe,Ann","CLERK ","A1","Parks","01/02/2010","$100.00",""'), ("f", 2, "one,two"), ("f", 3, ""),
+    ]
+    folder = _tables(
+        spark, scratch, payroll_lines=(payroll_lines, "file string, line_no bigint, line string"),
+        roster_feed=([("r", "Names,1,Ann,7"), ("r", "names,1"), ("r", "")], "file string, line string"),
+        corpus_lines=([("c", 1, 'the "the" the'), ("c", 2, "")], "file string, line_no bigint, line string"))
+    assert [r["job_title"] for r in payroll.ingest_payroll(spark, folder, f"{scratch}/pay").collect()] == ["CLERK"]
+    assert spark.read.parquet(f"{scratch}/pay/counts").first().asDict() == {
+        "rows": 1, "malformed": 1, "missing_salary": 0, "missing_gross": 1}
+    malformed = spark.read.parquet(f"{scratch}/pay/lines").where("kind = 'malformed'")
+    assert [(r["file"], r["line_no"]) for r in malformed.collect()] == [("f", 2)]
+    assert feeds.route_roster_records(spark, folder, f"{scratch}/rosters").count() == 3
+    assert spark.read.parquet(f"{scratch}/rosters/counts").first().asDict() == {"lines": 3, "invalid": 2}
+    corpus.word_count(spark, folder, f"{scratch}/words")
+    assert sorted(r["value"] for r in spark.read.text(f"{scratch}/words").collect()) == ['"the"\t1', "the\t2"]

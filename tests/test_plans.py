@@ -38,3 +38,14 @@ def test_geolocation_aggregates_without_sorting(spark, data_root):
     plan = _plan(weblog.hits_by_country(spark, os.path.join(data_root, "sf0.001")))
     main = plan.split("BroadcastExchange")[0]
     assert "SortAggregate" not in main and "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_country_reports_scan_the_log_once(spark, data_root):
+    for job in (weblog.geolocated_hits, weblog.geo_join_audit, weblog.attacks_by_country):
+        assert _plan(job(spark, os.path.join(data_root, "sf0.001"))).count("access_log.parquet") == 1
+
+
+def test_located_hits_are_not_shuffled(spark, data_root):
+    plan = _plan(weblog.geolocated_hits(spark, os.path.join(data_root, "sf0.001")))
+    assert "SortMergeJoin" not in plan and "line#" not in "".join(
+        line for line in plan.splitlines() if " Exchange " in line)
