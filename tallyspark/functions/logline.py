@@ -107,6 +107,13 @@ def dash_to_null(value: Column, type_name: str) -> Column:
     return F.when(value != "-", value.try_cast(type_name))
 
 
+def referrer_host(referrer: Column) -> Column:
+    """Lower-case host of an http or https referrer, without user name and port; NULL if it has none."""
+    authority = F.regexp_extract(referrer, r"(?i)^https?://([^/?#]*)", 1)
+    host = F.lower(F.regexp_replace(F.regexp_replace(authority, r"(?s)^.*@", ""), r":[0-9]*\z", ""))
+    return F.when(host != "", host)
+
+
 def request_method(request: Column) -> Column:
     return F.get(F.split(request, " ", -1), 0)
 

@@ -54,19 +54,20 @@ def _typed(parts: Column, local: Column) -> dict[str, Column]:
     }
 
 
-def parse_access_logs(lines: DataFrame) -> DataFrame:
+def parse_access_logs(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every input line with its parsed fields and an ``is_valid`` flag.
 
-    Parsed fields are NULL on invalid lines. ``lines`` needs ``line`` and ``file``.
+    Parsed fields are NULL on invalid lines. ``lines`` needs ``line`` and ``file``; its columns
+    ``keep`` are passed through.
     A line is valid when its shape matches the combined format and its logged date and
     time exist (no 31 February, no hour 24, no second 60).
     """
-    with_parts = _with_parts(lines.select("file", "line"))
+    with_parts = _with_parts(lines.select("file", "line", *keep))
     typed = _typed(F.col("_parts"), F.col("_local"))
     ok = F.coalesce(typed.pop("_ok"), F.lit(False))
-    staged = with_parts.select("file", "line", ok.alias("is_valid"), *[c.alias(n) for n, c in typed.items()])
+    staged = with_parts.select("file", "line", *keep, ok.alias("is_valid"), *[c.alias(n) for n, c in typed.items()])
     cols = [F.when(F.col("is_valid"), F.col(n)).alias(n) if n not in ("file", "line") else F.col(n) for n in HIT_COLUMNS]
-    return staged.select(*cols, "is_valid")
+    return staged.select(*cols, *keep, "is_valid")
 
 
 def ingest_access_logs(lines: DataFrame, on_error: str = "drop") -> DataFrame:

@@ -137,3 +137,15 @@ def hits_by_status(hits: DataFrame) -> DataFrame:
     """``date, status, hits, share``: hits per HTTP status and logged date, and their share of the date's hits."""
     counted = hits.groupBy("date", "status").agg(F.count(F.lit(1)).alias("hits"))
     return counted.withColumn("share", F.col("hits") / F.sum("hits").over(Window.partitionBy("date")))
+
+
+def top_referrers(hits: DataFrame, k: int | None = None) -> DataFrame:
+    """Hosts that send the most content hits to the sites: ``referrer_host, hits``, all if ``k`` is None.
+
+    ``hits`` also has ``site``, the host that was asked; hits sent by their own site are left out.
+    """
+    content = hits.where(~F.col("url").contains("Special:"))
+    sent = content.select(F.lower("site").alias("site"), L.referrer_host(F.col("referrer")).alias("referrer_host"))
+    outside = sent.where(F.col("referrer_host").isNotNull() & ~F.col("referrer_host").eqNullSafe(F.col("site")))
+    counts = outside.groupBy("referrer_host").agg(F.count(F.lit(1)).alias("hits"))
+    return top_by_count(counts, "hits", "referrer_host", k)

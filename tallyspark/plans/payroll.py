@@ -42,9 +42,9 @@ def ingest_payroll(spark: SparkSession, folder: str, out: str | None = None) ->
     """
     out = out or work_dir(spark, "payroll")
     store_counts(spark, load_payroll(table(spark, folder, "payroll_lines"), f"{out}/lines"), f"{out}/counts")
-    columns = payroll_rows(spark, folder).drop("line")
-    stored = spark.read.schema(columns.schema.add("kind", "string")).parquet(f"{out}/lines")
-    return stored.where(F.col("kind") == "data").select(*columns.columns)
+    rows = payroll_rows(spark, folder).drop("line")
+    stored = spark.read.schema(rows.withColumn("kind", F.lit("data")).schema).parquet(f"{out}/lines")
+    return stored.where(F.col("kind") == "data").select(*rows.columns)
 
 
 def avg_salary_by_title(spark: SparkSession, folder: str) -> DataFrame:

@@ -84,6 +84,12 @@ def hits_by_status(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.hits_by_status(hits(spark, folder))
 
 
+def top_referrers(spark: SparkSession, folder: str) -> DataFrame:
+    """Hosts that send content hits to the sites of ``site_log``, busiest first, each site's own host excluded."""
+    parsed = logs.parse_access_logs(table(spark, folder, "site_log"), keep=("site",))
+    return traffic.top_referrers(parsed.where("is_valid"))
+
+
 def top_pages(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The k most requested title-first pages; the NULL page competes."""
     return traffic.top_pages(hits(spark, folder), k)

@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from tallyspark.operators import traffic
 from tallyspark.operators.traffic import utc_month
 from tallyspark.plans import catalog, exports, weblog
 
@@ -53,3 +54,25 @@ def test_top_clients_lookup_file(spark, data_root, scratch):
     stored = weblog.top_clients_geolocated(spark, folder, out=scratch)
     lines = sorted(r["line"] for r in read_lines(spark, f"{scratch}/lookup").collect())
     assert lines == sorted(f"{r['ip']}\t{r['country']}" for r in stored.collect())
+
+
+def test_hits_by_status_with_shares(spark):
+    hits = spark.createDataFrame(
+        [("2024-01-02", 200), ("2024-01-02", 200), ("2024-01-02", 404), ("2024-01-02", None), ("2024-01-03", 500)],
+        "date string, status int")
+    assert _rows(traffic.hits_by_status(hits)) == [
+        ("2024-01-02", 200, 2, 0.5), ("2024-01-02", 404, 1, 0.25), ("2024-01-02", None, 1, 0.25), ("2024-01-03", 500, 1, 1.0)]
+
+
+def test_top_referrers(spark, scratch):
+    sent = [  # site, url and referrer made up for the test
+        ("a.example", "/wiki/X", "http://Search.example:80/?q=1"), ("b.example", "/wiki/X", "HTTPS://me@search.example"),
+        ("A.example", "/wiki/X", "http://a.example/wiki/Y"), ("b.example", "/wiki/X", "http://a.example/wiki/Y"),
+        ("a.example", "/wiki/X", "http://[2001:db8::1]:8080/x@y"), ("a.example", "/wiki/Special:Search", "http://c.example/"),
+        ("a.example", "/wiki/X", "ftp://d.example/"), ("a.example", "/wiki/X", "http://:80/"), ("a.example", "/wiki/X", "-"),
+        (None, "/wiki/X", "http://www.e.example#top"),
+    ]
+    rows = [(site, "f", f'1.1.1.1 - - [02/Jan/2024:10:00:00 +0000] "GET {url} HTTP/1.1" 200 1 "{ref}" "x"') for site, url, ref in sent]
+    spark.createDataFrame([*rows, ("a.example", "f", "")], "site string, file string, line string").write.parquet(f"{scratch}/site_log.parquet")
+    assert [tuple(r) for r in weblog.top_referrers(spark, scratch).collect()] == [
+        ("search.example", 2), ("www.e.example", 1), ("a.example", 1), ("[2001:db8::1]", 1)]
