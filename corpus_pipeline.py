@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.llm import decontamination, near_dedup, quality_rules, source_mix, token_files
-from tallyspark.llm.common import stored
-from tallyspark.session import table
+from tallyspark.session import stored, table
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What the training-data operators share: word splitting, stored intermediate tables, Arrow helpers."""
+"""What the training-data operators share: word splitting and Arrow helpers."""
 
 from __future__ import annotations
 
@@ -9,8 +9,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.session import work_dir
-
 
 def words_of(text: str | None) -> list[bytes]:
     """Runs of characters other than ASCII white space, as UTF-8; a null text has none."""
@@ -22,17 +20,6 @@ def word_hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(hash, words), np.int64, len(words)).view(np.uint64)
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` to a new folder under the shared folder and read it back.
-
-    Cuts the lineage: what follows survives the loss of executors without recomputing,
-    and is computed once however often it is used.
-    """
-    path = work_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def per_value(fn: Callable[[object], object], ddl: str, *columns: Column | str) -> Column:
     """``fn`` applied to each row's values of ``columns`` in Arrow batches, as a column of type ``ddl``.
 

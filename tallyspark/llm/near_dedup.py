@@ -33,7 +33,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.common import free_name, per_value, stored, words_of
+from tallyspark.llm.common import free_name, per_value, words_of
+from tallyspark.session import stored
 
 SKETCH = 40
 RUN = 3

@@ -19,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.common import per_value, stored, word_hashes
+from tallyspark.llm.common import per_value, word_hashes
 from tallyspark.llm.labels import held_out, training_labels
+from tallyspark.session import stored
 
 FEATURES = 256
 RIDGE = 1e-3

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm import decontamination, line_dedup, main_text, near_dedup, quality_model, quality_rules, source_mix, surrogates, token_files, toxicity
-from tallyspark.llm.common import stored
-from tallyspark.session import table
+from tallyspark.session import stored, table
 
 
 def quality_predictions(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,7 +25,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.llm.common import free_name, per_value, stored, words_of
+from tallyspark.llm.common import free_name, per_value, words_of
+from tallyspark.session import stored
 
 WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3

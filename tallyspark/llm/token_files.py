@@ -33,8 +33,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.llm.common import stored
-from tallyspark.session import work_dir
+from tallyspark.session import stored, work_dir
 
 END_ID = 2
 #: Text pieces whose ids are kept in memory by each worker.

@@ -24,8 +24,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.common import per_value, stored
+from tallyspark.llm.common import per_value
 from tallyspark.llm.labels import held_out, training_labels
+from tallyspark.session import stored
 
 WORD = re.compile(r"[^\W\d_]+")
 STEM_LENGTHS = range(4, 11)
