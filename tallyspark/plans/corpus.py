@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.operators import text
-from tallyspark.session import table, work_dir
+from tallyspark.session import dealt_out, table, work_dir
 from tallyspark.sources.files import delimited_table, write_tsv
 
 
 def corpus_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The corpus table ``file, line_no, line``."""
-    return table(spark, folder, "corpus_lines")
+    """The corpus table ``file, line_no, line``, dealt out as ``spark.tallyspark.input.partitions`` says."""
+    return dealt_out(table(spark, folder, "corpus_lines"))
 
 
 def word_count(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -60,12 +60,13 @@ def write_hits(parsed: DataFrame, out: str, mode: str = "overwrite") -> dict[str
     and nothing is cached; the valid and invalid counts are observed during the write.
     """
     observed = Observation("log_load")
-    rows = parsed.select(*HIT_COLUMNS, "is_valid").observe(
+    # Gathering each date in few tasks avoids a file for every date and task. Adaptive execution
+    # splits dates with very many hits. Counting follows the shuffle, so lost shuffle files, whose
+    # tasks run again, do not count twice.
+    rows = parsed.select(*HIT_COLUMNS, "is_valid").hint("rebalance", "is_valid", "date").observe(
         observed, F.count_if("is_valid").alias("valid"), F.count_if(~F.col("is_valid")).alias("invalid")
     )
-    # Sorting each task's rows by partition lets the partitioned writer keep one file open
-    # per task and write one file per date it holds.
-    rows.sortWithinPartitions("is_valid", "date").write.mode(mode).partitionBy("is_valid", "date").parquet(out)
+    rows.write.mode(mode).partitionBy("is_valid", "date").parquet(out)
     counts = observed.get
     return {"valid": counts.get("valid", 0), "invalid": counts.get("invalid", 0)}
 

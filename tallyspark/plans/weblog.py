@@ -11,17 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from tallyspark.operators import forensics, geo, logs, traffic
 from tallyspark.plans import loads
-from tallyspark.session import store_counts, stored, table, work_dir
+from tallyspark.session import dealt_out, store_counts, stored, table, work_dir
 
 
 def access_lines(spark: SparkSession, folder: str, partitions: int | None = None) -> DataFrame:
     """Raw log lines ``file, line`` of the folder's access log.
 
-    With ``partitions`` the lines are dealt out evenly to so many tasks before parsing, which
-    pays off for a log stored in few large row groups.
+    With ``partitions``, or the session setting ``spark.tallyspark.input.partitions``, the lines are
+    dealt out evenly to so many tasks before parsing.
     """
-    lines = table(spark, folder, "access_log").select("file", "line")
-    return lines.repartition(partitions) if partitions else lines
+    return dealt_out(table(spark, folder, "access_log").select("file", "line"), partitions)
 
 
 def hits(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,6 +18,9 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
 }
 
+#: Session setting: how many tasks the raw log and corpus lines are dealt out to before parsing.
+INPUT_PARTITIONS = "spark.tallyspark.input.partitions"
+
 
 def build_session(master: str | None = None, app_name: str = "tallyspark", conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings plus ``conf``."""
@@ -67,6 +70,16 @@ def store_counts(spark: SparkSession, counts: dict[str, int], path: str) -> None
     row.write.mode("overwrite").parquet(path)
 
 
+def dealt_out(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """The rows of ``df`` dealt out evenly to ``partitions`` tasks, by default to ``spark.tallyspark.input.partitions``.
+
+    For inputs that Spark cannot split, such as single large row groups or gzip files, this
+    shuffle costs less than parsing in few tasks. With neither given, ``df`` stays as it is.
+    """
+    wanted = partitions or int(df.sparkSession.conf.get(INPUT_PARTITIONS, "0"))
+    return df.repartition(wanted) if wanted else df
+
+
 def table(spark: SparkSession, folder: str, name: str):
     """Read table ``name`` stored as ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")

@@ -144,3 +144,21 @@ def test_other_jobs_store_their_results(spark, scratch):
     assert spark.read.parquet(f"{scratch}/rosters/counts").first().asDict() == {"lines": 3, "invalid": 2}
     corpus.word_count(spark, folder, f"{scratch}/words")
     assert sorted(r["value"] for r in spark.read.text(f"{scratch}/words").collect()) == ['"the"\t1', "the\t2"]
+
+
+def test_lines_are_dealt_out_when_asked(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    assert weblog.access_lines(spark, folder).rdd.getNumPartitions() < 5
+    assert weblog.access_lines(spark, folder, partitions=5).rdd.getNumPartitions() == 5
+    spark.conf.set("spark.tallyspark.input.partitions", "6")
+    try:
+        assert weblog.access_lines(spark, folder).rdd.getNumPartitions() == 6
+    finally:
+        spark.conf.unset("spark.tallyspark.input.partitions")
+
+
+def test_a_load_writes_few_files_for_each_date(spark, data_root, scratch):
+    lines = weblog.access_lines(spark, f"{data_root}/sf0.001", partitions=6)
+    loads.load_access_logs(spark, lines, f"{scratch}/t")
+    stored = loads.hits_table(spark, f"{scratch}/t")
+    assert len(stored.inputFiles()) <= stored.select("date").distinct().count() + 1
