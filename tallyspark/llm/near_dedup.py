@@ -5,9 +5,10 @@ its sketch. Documents with equal shingle sets form one class, and only classes a
 
 *Candidates.* Inverted lists hold, for each run of three neighbouring values of a sketch, the
 classes with that run. Two sets that share four fifths of their union always have a common
-run of three when all their values are retained (runs of two for sets of up to five), and
-miss one in fewer than a millionth of cases otherwise. Runs are as rare as rare phrases, so
-common shingles make no long lists.
+run of three when all their values are retained, and miss one in fewer than a millionth of
+cases otherwise. Only in a union of five values may the common runs be two long, so sets of
+up to five have lists for runs of two; sets of five have both kinds, as they can also be
+similar to sets of six. Runs are as rare as rare phrases, so common shingles make no long lists.
 
 *Links.* A large group of copies is not expanded into pairs. Each class is first compared
 with one leader: of the classes in its lists, the one with most copies. What this
@@ -69,13 +70,15 @@ def summary(text: str | None, width: int) -> tuple[int, int, int, list[int]]:
 
 
 def runs(sketch: list[int], n: int) -> list[int]:
-    values = np.array(sketch, np.int64).view(np.uint64)
-    width = RUN if n > 5 else min(2, n)
-    out = np.full(max(len(values) - width + 1, 0), width, np.uint64)
-    for k in range(width):
-        out = (out ^ values[k : k + len(out)]) * np.uint64(0xD6E8FEB86659FD93)
-        out ^= out >> np.uint64(32)
-    return out.view(np.int64).tolist()
+    """Hashes of the runs of neighbouring values that a set of ``n`` shingles is listed under."""
+    values, found = np.array(sketch, np.int64).view(np.uint64), []
+    for width in (RUN,) if n > 5 else (2, RUN) if n == 5 else (min(2, n),):
+        out = np.full(max(len(values) - width + 1, 0), width, np.uint64)
+        for k in range(width):
+            out = (out ^ values[k : k + len(out)]) * np.uint64(0xD6E8FEB86659FD93)
+            out ^= out >> np.uint64(32)
+        found += out.view(np.int64).tolist()
+    return found
 
 
 def similar(shared: Column, a: Column, b: Column, percent: int) -> Column:

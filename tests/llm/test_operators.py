@@ -34,6 +34,9 @@ def texts():
         words[draw.randrange(len(words))] = "changed"
         out.append(" ".join(words))
         out.append(" ".join(words[: int(len(words) * 0.85)]))
+    for n in (5, 6, 7):  # short texts against the same text plus one word
+        short = sentence(draw, n + 1)
+        out += [short, short.rsplit(" ", 1)[0]]
     return [*out, *out[:6], None, "", " \n ", "word", "word", sentence(draw, 30_000)]
 
 
