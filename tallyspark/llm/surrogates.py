@@ -9,8 +9,9 @@ Numbers and addresses go through a keyed permutation of all values of their leng
 fixed points: different numbers stay different, and none stays as it is. Card numbers keep
 their first digit and the validity of their check digit. Other surrogates are made from keyed
 hashes. As these could meet, a check over all values of the corpus looks for different values
-with one surrogate, and gives all but one of them another try. Names match the title's gender
-and the script; a surname has one surrogate wherever it stands.
+with one surrogate, and gives all but one of them another try. Given names and surnames are
+checked each on their own: a surname has one surrogate wherever it stands, and people who
+share it keep different given names. Names match the title's gender and the script.
 
 Everything is built from Spark's own functions.
 
@@ -21,6 +22,7 @@ as they are; repeated rows get equal results; an empty table gives an empty resu
 from __future__ import annotations
 
 import hashlib
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,19 +46,45 @@ PATTERNS = {
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 #: Stands around each entity while a text is taken apart; where a text has it itself, it is doubled.
 MARK = "\x01"
-GIVEN_NAMES = {
-    ("m", "latin"): "Adam Boris Carl David Emil Felix Georg Hugo Ivan Jonas Karl Leon Max Noah Oscar Paul".split(),
-    ("f", "latin"): "Anna Berta Clara Diana Emma Flora Greta Helen Irene Julia Klara Laura Maria Nora Olga Paula".split(),
-    ("m", "cyrillic"): "Антон Борис Виктор Глеб Денис Егор Захар Иван Кирилл Лев Марк Никита Олег Павел Роман Семён".split(),
-    ("f", "cyrillic"): "Анна Белла Вера Галина Дарья Ева Зоя Инна Кира Лидия Мария Нина Ольга Полина Раиса София".split(),
-}
 #: The letters that hexadecimal digits turn into: 16 consonants, then vowels.
 SURNAME_LETTERS = {"latin": ("bcdfghjklmnprstv", "aeiouaeiouaeioua"), "cyrillic": ("бвгджзклмнпрстфх", "аеиоуаеиоуаеиоу" + "а")}
 HEX = "0123456789abcdef"
+#: Length of the made-up part of names: enough for billions of different ones.
+SYLLABLES = 5
 #: Values that had to be tried again, at most; hashes of 31 bits and more make these rare.
 MAX_RETRIES = 10_000
 
 
+def syllables(code: Column, script: str) -> Column:
+    """A made-up word from the first digits of a hash."""
+    consonants, vowels = SURNAME_LETTERS[script]
+    return F.concat(*[F.translate(F.substr(code, F.lit(i), F.lit(1)), HEX, consonants if i % 2 else vowels) for i in range(1, 2 * SYLLABLES + 1)])
+
+
+class GivenNames:
+    """Given names of one gender and script, too many to list: a common name lengthened by syllables."""
+
+    def __init__(self, script: str, common: str):
+        self.script, self.common = script, common.split()
+
+    def __contains__(self, name: str) -> bool:
+        consonants, vowels = SURNAME_LETTERS[self.script]
+        return re.fullmatch(f"(?:{'|'.join(self.common)})(?:[{consonants}][{vowels}]){{{SYLLABLES}}}", name) is not None
+
+    def pick(self, code: Column) -> Column:
+        """The name for a hash; two hashes meet in all four kinds of names or in none."""
+        number = F.conv(F.substr(code, F.lit(2 * SYLLABLES + 1), F.lit(1)), 16, 10).cast("int") + 1
+        return F.concat(F.element_at(F.array(*map(F.lit, self.common)), number), syllables(code, self.script))
+
+
+GIVEN_NAMES = {
+    ("m", "latin"): GivenNames("latin", "Adam Boris Carl David Emil Felix Georg Hugo Ivan Jonas Karl Leon Max Noah Oscar Paul"),
+    ("f", "latin"): GivenNames("latin", "Anna Berta Clara Diana Emma Flora Greta Helen Irene Julia Klara Laura Maria Nora Olga Paula"),
+    ("m", "cyrillic"): GivenNames("cyrillic", "Антон Борис Виктор Глеб Денис Егор Захар Иван Кирилл Лев Марк Никита Олег Павел Роман Семён"),
+    ("f", "cyrillic"): GivenNames("cyrillic", "Анна Белла Вера Галина Дарья Ева Зоя Инна Кира Лидия Мария Нина Ольга Полина Раиса София"),
+}
+
+
 class Surrogates:
     """Column expressions for surrogates under one secret key."""
 
@@ -147,11 +175,8 @@ class Surrogates:
         last = F.element_at(words, -1)
 
         def written(script: str) -> Column:
-            consonants, vowels = SURNAME_LETTERS[script]
-            code = self.hashed(last)
-            surname = F.initcap(F.concat(*[F.translate(F.substr(code, F.lit(i), F.lit(1)), HEX, consonants if i % 2 else vowels) for i in range(1, 11)]))
-            pick = F.conv(F.left(self.hashed(words[1]), F.lit(1)), 16, 10).cast("int") + 1
-            given = F.when(male, F.element_at(F.array(*map(F.lit, GIVEN_NAMES["m", script])), pick)).otherwise(F.element_at(F.array(*map(F.lit, GIVEN_NAMES["f", script])), pick))
+            surname, code = F.initcap(syllables(self.hashed(last), script)), self.hashed(words[1])
+            given = F.when(male, GIVEN_NAMES["m", script].pick(code)).otherwise(GIVEN_NAMES["f", script].pick(code))
             return F.when(F.size(words) > 2, F.concat_ws(" ", words[0], given, surname)).otherwise(F.concat_ws(" ", words[0], surname))
 
         return F.when(last.rlike(r"^\p{IsCyrillic}"), written("cyrillic")).otherwise(written("latin"))
@@ -186,11 +211,18 @@ def retries(docs: DataFrame, key: str, text: str = "text") -> dict[str, int]:
     """The hashed parts that must be tried again so that no two different ones share a surrogate."""
     value = F.col("value")
     secret = F.regexp_replace(value, r"^(?i:[a-z_-]+\s{0,3}[=:]\s{0,3}[\"']?)|^A[KS]IA", "")
-    part = F.when(value.contains("@") & value.rlike(f"^(?:{PATTERNS['email']})$"), F.lower(value)).when(value.rlike(f"^(?:{PATTERNS['name']})$"), F.element_at(F.split(value, " "), -1)).otherwise(secret)
-    parts = hashed_values(docs, text).select(value, part.alias("part")).groupBy("part").agg(F.min("value").alias("value"))
+    words = F.split(value, " ")
+    surname = F.struct(F.element_at(words, -1).alias("part"), F.lit(False).alias("given"))
+    given = F.struct(F.when(F.size(words) > 2, words[1]).alias("part"), F.lit(True).alias("given"))
+    whole = F.when(value.contains("@") & value.rlike(f"^(?:{PATTERNS['email']})$"), F.lower(value)).otherwise(secret)
+    named = value.rlike(f"^(?:{PATTERNS['name']})$")
+    each = F.when(named, F.array(surname, given)).otherwise(F.array(F.struct(whole.alias("part"), F.lit(False).alias("given"))))
+    parts = hashed_values(docs, text).select(value, F.inline(each)).where("part IS NOT NULL").groupBy("part", "given").agg(F.min("value").alias("value"))
     tries: dict[str, int] = {}
     while True:
-        surrogate = F.regexp_extract(Surrogates(key, tries).of(value), r"(?:^(?i:[a-z_-]+\s{0,3}[=:]\s{0,3}[\"']?)|^A[KS]IA|^.* |^)(.+)$", 1)
+        made = Surrogates(key, tries)
+        other = F.regexp_extract(made.of(value), r"(?:^(?i:[a-z_-]+\s{0,3}[=:]\s{0,3}[\"']?)|^A[KS]IA|^.* |^)(.+)$", 1)
+        surrogate = F.when(F.col("given"), GIVEN_NAMES["m", "latin"].pick(made.hashed(F.col("part")))).otherwise(other)
         clash = parts.groupBy(surrogate.alias("surrogate")).agg(F.count("*").alias("n"), F.min("part").alias("keeps")).where("n > 1")
         again = parts.withColumn("surrogate", surrogate).join(clash, "surrogate").where("part <> keeps").select("part").limit(MAX_RETRIES + 1).collect()
         if not again:

@@ -200,6 +200,26 @@ def test_surrogates_keep_format_and_identity(spark):
     assert woman.split()[0] in surrogates.GIVEN_NAMES["f", "latin"] and woman.split()[1] == man != "Miller"
 
 
+@pytest.mark.parametrize("syllables", [5, 1])  # with one, many hashes meet and must be tried again
+def test_people_of_one_surname_stay_apart(spark, monkeypatch, syllables):
+    monkeypatch.setattr(surrogates, "SYLLABLES", syllables)
+    # The names are made up for the test.
+    texts = [f"Mr Given{a}{b} Smith" for a in "abcdefghijkl" for b in "abcdefghijkl"]
+    got = [r["text"].split() for r in surrogates.with_surrogates(make(spark, texts), "key").collect()]
+    assert len({given for _, given, _ in got}) == len(texts) and len({surname for _, _, surname in got}) == 1
+    assert all(given in surrogates.GIVEN_NAMES["m", "latin"] for _, given, _ in got)
+
+
+@pytest.mark.parametrize("syllables", [5, 1])  # with one, many hashes meet and must be tried again
+def test_people_of_one_surname_stay_apart(spark, monkeypatch, syllables):
+    monkeypatch.setattr(surrogates, "SYLLABLES", syllables)
+    # The names are made up for the test.
+    texts = [f"Mr Given{a}{b} Smith" for a in "abcdefghijkl" for b in "abcdefghijkl"]
+    got = [r["text"].split() for r in surrogates.with_surrogates(make(spark, texts), "key").collect()]
+    assert len({given for _, given, _ in got}) == len(texts) and len({surname for _, _, surname in got}) == 1
+    assert all(given in surrogates.GIVEN_NAMES["m", "latin"] for _, given, _ in got)
+
+
 def test_permutations_keep_values_apart(spark):
     made = surrogates.Surrogates("key")
     numbers = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("v")).select("v", made.digits(F.col("v")).alias("s")).collect()
