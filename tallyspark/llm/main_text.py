@@ -37,6 +37,9 @@ CONTENT_NAMES = re.compile(r"\b(?:article|content|entry|main|post|story)(?:[-_]?
 BOILERPLATE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|comment-?list|consent|cookies?|disqus|footer|masthead|menu|modal|nav(?:bar|igation)?|newsletter|notices?|pagination|popup|promo\w*|"
     r"related|replies|reply|respond|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+#: Classes that tell what an element has beside it or is filed under, and those of wrappers around the whole page.
+DESCRIBES = re.compile(r"(?:has|with|without|no|category|tag)[_-].*|(?:.*[_-])?layout(?:[_-].*)?|content-sidebar-wrap", re.I)
+PAGE_WRAPPERS = frozenset({"page", "site"})
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 ADJACENT, SAME_PARENT = 0.6, 1.2
 
@@ -57,13 +60,20 @@ class Block:
 
 
 def evidence_of(tag: str, attributes: str, parent: Element) -> float:
-    """What an element and those around it say; boilerplate inside an article outweighs the article."""
+    """What an element and those around it say; boilerplate inside an article outweighs the article.
+
+    Names never speak against an article or main element itself, and a page's main element is
+    content whatever the elements around it are called.
+    """
+    if tag == "main":
+        return max(ELEMENTS[tag], parent.evidence)
     own = ELEMENTS.get(tag, 0.0)
     if tag == "header" and parent.evidence < 3:
         own = -9.0
     if attributes and tag not in ("html", "body"):
-        names = " ".join(a or b or c for a, b, c in NAMES.findall(attributes))
-        if names and BOILERPLATE_NAMES.search(names):
+        names = [n for found in NAMES.findall(attributes) for n in "".join(found).split() if not DESCRIBES.fullmatch(n)]
+        wraps, names = not PAGE_WRAPPERS.isdisjoint(names), " ".join(names)
+        if names and tag != "article" and not wraps and BOILERPLATE_NAMES.search(names):
             own = -9.0
         elif names and CONTENT_NAMES.search(names):
             own = max(own, 2.0)

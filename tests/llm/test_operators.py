@@ -172,6 +172,15 @@ def test_main_text_of_a_page():
     assert main_text.main_text(None) == main_text.main_text("") == main_text.main_text("<p> </p>") == ""
 
 
+@pytest.mark.parametrize("start", [
+    '<article class="post has-sidebar">', '<article class="post category-social">', '<article class="sidebar">', '<main class="with-sidebar">', '<div class="right-sidebar"><main>',
+    '<div class="no-comments">', '<div id="page" class="right-sidebar">', '<div class="layout-sidebar-left">',
+])
+def test_names_do_not_hide_what_they_only_describe(start):
+    page = f'{start}<p>The sea rises twice a day.</p><div class="sidebar"><p>Read more about boats.</p></div>'
+    assert main_text.main_text(page) == "The sea rises twice a day."
+
+
 def test_minimum_cut_equals_best_labelling():
     draw = random.Random(8)
     for _ in range(40):
