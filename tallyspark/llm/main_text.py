@@ -81,9 +81,13 @@ def evidence_of(tag: str, attributes: str, parent: Element) -> float:
 
 
 def blocks_of(html: str) -> list[Block]:
-    """Text blocks in page order, white space made single."""
+    """Text blocks in page order, white space made single.
+
+    Boilerplate within a line is a block of its own; the text around it stays one block.
+    """
     top = Element("", None, 0.0)
     stack, blocks, link_depth, at = [top], [Block(top)], 0, 0
+    around, depth = None, 0  # the block that an open inline boilerplate element stands in, and how many of its kind are open
 
     def add(raw: str) -> None:
         if raw:
@@ -103,10 +107,17 @@ def blocks_of(html: str) -> list[Block]:
                 blocks[-1].parts.append(" ")
             elif tag == "a":
                 link_depth = 0 if token[0][1] == "/" else 1
-            elif token[0][1] != "/" and token[3] and (found := evidence_of(tag, token[3], stack[-1])) < 0 <= stack[-1].evidence:
+            elif around:
+                if tag == blocks[-1].element.tag:
+                    depth += -1 if token[0][1] == "/" else 1
+                    if not depth:
+                        blocks.append(around)
+                        around = None
+            elif token[0][1] != "/" and token[3] and tag not in VOID and (found := evidence_of(tag, token[3], stack[-1])) < 0 <= stack[-1].evidence:
+                around, depth = blocks[-1], 1
                 blocks.append(Block(Element(tag, stack[-1], found)))
             continue
-        link_depth = 0
+        link_depth, around = 0, None
         if token[0][1] == "/":
             for k in range(len(stack) - 1, 0, -1):
                 if stack[k].tag == tag:
@@ -121,6 +132,7 @@ def blocks_of(html: str) -> list[Block]:
                 stack.append(element)
         blocks.append(Block(stack[-1]))
     add(html[at:])
+    blocks = list({id(b): b for b in blocks}.values())
     for block in blocks:
         block.text = " ".join("".join(block.parts).split())
     return [b for b in blocks if b.text]

@@ -181,6 +181,11 @@ def test_names_do_not_hide_what_they_only_describe(start):
     assert main_text.main_text(page) == "The sea rises twice a day."
 
 
+def test_text_after_inline_boilerplate_stays_in_its_paragraph():
+    page = '<p>Open <span class="menu"><span>File</span> now</span> and then <img class="share-icon" src="a.png">save <b>the</b> document.</p><p>Close <i class="social"></i>it.</p>'
+    assert main_text.main_text(page) == "Open and then save the document.\nClose it."
+
+
 def test_minimum_cut_equals_best_labelling():
     draw = random.Random(8)
     for _ in range(40):
