@@ -6,8 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One CSV field after a leading comma: runs of plain characters or double-quoted segments
-# (which may hold commas). Possessive quantifiers keep long fields cheap.
-_CSV_FIELD = r',((?:[^,"]++|"[^"]*+")*+)'
+# (which may hold commas). A quote that is never closed runs to the end of the line.
+# Possessive quantifiers keep long fields cheap.
+_CSV_FIELD = r',((?:[^,"]++|"[^"]*+(?:"|\z))*+)'
 
 
 def csv_fields(line: Column) -> Column:
@@ -42,3 +43,21 @@ def money(text: Column) -> Column:
         text.rlike(r"^\$?[0-9]+(\.[0-9]{1,2})?\z"),
         F.regexp_replace(text, r"^\$", "").try_cast("decimal(18,2)"),
     )
+
+
+def strict_utc(text: Column) -> Column:
+    """Instant of ``yyyy-MM-ddTHH:mm:ssZ`` from year 0001 on, else NULL."""
+    shape = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
+    return F.when(text.rlike(shape), text.try_cast("timestamp"))
+
+
+def decoded_query_value(value: Column) -> Column:
+    """A url parameter's value with ``+`` as space and percent-encoded UTF-8 decoded.
+
+    The value stays as it is if a ``%`` lacks its two hex digits or the bytes are not UTF-8. Such
+    bytes are decoded to replacement characters, more than were in the value before.
+    """
+    decoded = F.try_url_decode(value)
+    replaced = F.regexp_count(decoded, F.lit("\uFFFD")) > F.regexp_count(value, F.lit("(?i)%EF%BF%BD|\uFFFD"))
+    sound = value.rlike(r"(?s)^(?:[^%]|%[0-9A-Fa-f]{2})*+\z") & ~replaced
+    return F.when(sound, decoded).otherwise(value)

@@ -133,3 +133,18 @@ def top_earners(payroll: DataFrame, k: int = 10) -> DataFrame:
 def top_paying_titles(payroll: DataFrame, k: int = 10) -> DataFrame:
     """Titles with the highest floored mean salary: ``job_title, avg_salary``."""
     return top_by_count(avg_salary_by_title(payroll), "avg_salary", "job_title", k).select("job_title", "avg_salary")
+
+
+def agency_pay_by_year(payroll: DataFrame) -> DataFrame:
+    """What each agency paid per fiscal year: ``fiscal_year, agency, employees, gross_pay, change``.
+
+    The fiscal year is named by the file, as in ``/fy2014``. ``change`` is the difference to the
+    year before, NULL if the agency has no rows of that very year.
+    """
+    year = F.regexp_extract("file", "/fy([0-9]{4})", 1).try_cast("int")
+    paid = payroll.groupBy(year.alias("fiscal_year"), F.trim("agency").alias("agency")).agg(
+        F.count(F.lit(1)).alias("employees"), F.coalesce(F.sum("gross_pay"), F.lit(0)).cast("decimal(28,2)").alias("gross_pay"))
+    before = Window.partitionBy("agency").orderBy("fiscal_year")
+    follows = F.lag("fiscal_year").over(before) == F.col("fiscal_year") - 1
+    change = F.when(follows, F.col("gross_pay") - F.lag("gross_pay").over(before)).cast("decimal(28,2)")
+    return paid.select("fiscal_year", "agency", "employees", "gross_pay", change.alias("change"))

@@ -4,7 +4,7 @@ numbers, article revisions and incident records.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.fields import csv_fields, strict_long
@@ -84,6 +84,26 @@ def school_rosters(records: DataFrame) -> DataFrame:
     )
 
 
+def roster_quality(records: DataFrame) -> DataFrame:
+    """Per file: ``lines, names, schools, invalid, unknown_school``, 0 where there are none.
+
+    ``unknown_school`` counts students whose school has no record in any file. Records are
+    counted per file and school before they are held against the known schools.
+    """
+    school = F.when(F.col("record_type") == "Schools", F.get("fields", 0)).when(F.col("record_type") == "Names", F.get("fields", 2))
+    counted = records.groupBy("file", "record_type", school.alias("school_id")).agg(F.count(F.lit(1)).alias("n"))
+    known = counted.where(F.col("record_type") == "Schools").select("school_id", F.lit(True).alias("known")).distinct()
+    checked = lookup_join(counted, known, "school_id", "left")
+
+    def total(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
+    kind = F.col("record_type")
+    return checked.groupBy("file").agg(
+        F.sum("n").alias("lines"), total(kind == "Names").alias("names"), total(kind == "Schools").alias("schools"), total(kind == INVALID).alias("invalid"),
+        total((kind == "Names") & F.col("known").isNull()).alias("unknown_school"))
+
+
 # ---------------------------------------------------------------------------------------
 # Enrollment lines: tab-separated school_id, name, state, students
 # ---------------------------------------------------------------------------------------
@@ -239,3 +259,25 @@ def day_of_year_profile(df: DataFrame, column: str = "occurred_day_of_year", yea
         F.date_format(day, "MMM").alias("month"),
         F.dayofyear(F.trunc(day, "MM")).cast("int").alias("month_start_day"),
     )
+
+
+def incident_year_report(incidents: DataFrame) -> DataFrame:
+    """Incidents per year, division and offense, with all subtotals and the year before.
+
+    Columns: ``occurred_year, division, offense, incidents, previous``; division and offense are
+    NULL where a row covers all of them. Equal rows are one incident. ``previous`` is NULL if the
+    table has no incidents of the year before. Subtotals add up the counts, not the incidents.
+    """
+    counts = incidents.distinct().groupBy("occurred_year", "division", "offense").agg(F.count(F.lit(1)).alias("n"))
+    levels = F.explode(F.array(*[
+        F.struct(F.when(F.lit(by_division), F.col("division")).alias("division"), F.when(F.lit(by_offense), F.col("offense")).alias("offense"),
+                 F.lit(2 * by_division + by_offense).alias("level"))
+        for by_division in (False, True) for by_offense in (False, True)]))
+    keys = ["occurred_year", "division", "offense", "level"]
+    groups = counts.select("occurred_year", levels.alias("g"), "n").select("occurred_year", "g.*", "n").groupBy(*keys).agg(F.sum("n").alias("incidents"))
+    # A group's count also goes to the year after, where it is the previous one.
+    later = groups.where("occurred_year is not null").select((F.col("occurred_year") + 1).alias("occurred_year"), *keys[1:], F.lit(0).cast("bigint").alias("incidents"), F.col("incidents").alias("previous"))
+    both = groups.withColumn("previous", F.lit(0).cast("bigint")).unionByName(later).groupBy(*keys).agg(F.sum("incidents").alias("incidents"), F.sum("previous").alias("previous"))
+    year_before = F.max(F.when(F.col("level") == 0, F.col("previous"))).over(Window.partitionBy("occurred_year"))
+    known = both.withColumn("previous", F.when(year_before > 0, F.col("previous")))
+    return known.where("incidents > 0").select("occurred_year", "division", "offense", "incidents", "previous")

@@ -8,10 +8,11 @@ keeps k rows per task instead of sorting the vocabulary.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions import text as T
+from tallyspark.operators.joins import lookup_join
 from tallyspark.operators.topk import top_by_count
 
 # Default stop words removed from content-word counts: common English function words.
@@ -109,3 +110,40 @@ def top_tokens_with_prefix(lines: DataFrame, prefix: str = "h", k: int = 20) ->
 def top_unicode_words(lines: DataFrame, k: int = 40) -> DataFrame:
     """Most frequent letters-only words in any alphabet (split on single spaces; empty word kept)."""
     return top_by_count(word_counts(lines, "unicode_alpha"), "n", "word", k)
+
+
+def distinctive_words(lines: DataFrame) -> DataFrame:
+    """How characteristic each word is of each file: ``file, word, n, files, weight``.
+
+    ``n`` is the word's count in the file and ``files`` the number of files that have it. The
+    weight is the word's share of the file times ln(all files / ``files``): 0 for words that every file has.
+    """
+    counts = tokenize(lines, "ascii_alpha", keep=("file",)).where("word <> ''").groupBy("file", "word").agg(F.count(F.lit(1)).alias("n"))
+    sizes = counts.groupBy("file").agg(F.sum("n").alias("total"))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    weight = F.col("n") / F.col("total") * F.log(sizes.agg(F.count(F.lit(1))).scalar() / F.col("files"))
+    return lookup_join(lookup_join(counts, sizes, "file", "inner"), spread, "word", "inner").select("file", "word", "n", "files", weight.alias("weight"))
+
+
+def collocations(lines: DataFrame, min_count: int = 4, min_score: float = 10.83) -> DataFrame:
+    """Word pairs that stand side by side more often than chance explains: ``first_word, second_word, n, score``.
+
+    The score is the log-likelihood ratio of the pair's two-by-two table of counts; 10.83 is
+    exceeded by chance in one of a thousand cases. Pairs do not reach across lines.
+    """
+    words = F.filter(F.transform(T.raw_tokens(F.col("line"), "ascii_alpha"), lambda w: T.normalize_token(w, "ascii_alpha")), lambda w: w != "")
+    listed = lines.select(F.explode(F.array(words)).alias("w")).where(F.size("w") > 1)
+    neighbours = F.explode(F.arrays_zip(F.slice("w", F.lit(1), F.size("w") - 1).alias("first_word"), F.slice("w", F.lit(2), F.size("w") - 1).alias("second_word")))
+    pairs = listed.select(neighbours.alias("p")).select(F.col("p.first_word").alias("first_word"), F.col("p.second_word").alias("second_word"))
+    counts = pairs.groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("n"))
+    firsts = counts.groupBy("first_word").agg(F.sum("n").alias("r"))
+    seconds = counts.groupBy("second_word").agg(F.sum("n").alias("c"))
+    frequent = counts.where(F.col("n") >= min_count)
+    tested = lookup_join(lookup_join(frequent, firsts, "first_word", "inner"), seconds, "second_word", "inner").withColumn("total", firsts.agg(F.sum("r")).scalar())
+    n, r, c, total = (F.col(x).cast("double") for x in ("n", "r", "c", "total"))
+
+    def part(seen: Column, chance: Column) -> Column:
+        return F.when(seen > 0, seen * F.log(seen / chance)).otherwise(0.0)
+
+    score = 2 * (part(n, r * c / total) + part(r - n, r * (total - c) / total) + part(c - n, (total - r) * c / total) + part(total - r - c + n, (total - r) * (total - c) / total))
+    return tested.where(n > r * c / total).select("first_word", "second_word", "n", score.alias("score")).where(F.col("score") >= min_score)

@@ -8,6 +8,8 @@ aggregation.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -149,3 +151,41 @@ def top_referrers(hits: DataFrame, k: int | None = None) -> DataFrame:
     outside = sent.where(F.col("referrer_host").isNotNull() & ~F.col("referrer_host").eqNullSafe(F.col("site")))
     counts = outside.groupBy("referrer_host").agg(F.count(F.lit(1)).alias("hits"))
     return top_by_count(counts, "hits", "referrer_host", k)
+
+
+def site_traffic(hits: DataFrame) -> DataFrame:
+    """Daily traffic of each site of a shared server: ``site, date, hits, clients, error_hits, bytes``.
+
+    ``hits`` also has ``site``. Hits are first combined per client, so distinct clients are
+    counted exactly while those of a busy site stay spread over all tasks.
+    """
+    is_error = F.coalesce(F.col("status") >= 400, F.lit(False))
+    per_client = hits.groupBy(F.lower("site").alias("site"), "date", "ip").agg(
+        F.count(F.lit(1)).alias("hits"), F.count_if(is_error).alias("error_hits"), F.sum(F.coalesce("size", F.lit(0))).alias("bytes"))
+    return per_client.groupBy("site", "date").agg(
+        F.sum("hits").alias("hits"), F.count("ip").alias("clients"), F.sum("error_hits").alias("error_hits"), F.sum("bytes").alias("bytes"))
+
+
+def traffic_anomalies(daily: DataFrame, window: int = 28, limit: float = 3) -> DataFrame:
+    """Days on which a site's hits are far from usual: ``site, date, hits, expected``.
+
+    ``daily`` has site, date and hits. A day is unusual if its hits differ from the mean of the
+    ``window`` days before (``expected``) by more than ``limit`` standard deviations. Days without
+    hits between a site's first and last one count as 0; a site's first ``window`` days are not judged.
+    The comparison is one of whole numbers, so rounding never decides it.
+    """
+    span = daily.groupBy("site").agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    days = span.select("site", F.explode(F.sequence("first", "last")).alias("date"))
+    counts = days.join(daily.withColumnRenamed("site", "_site"), F.col("site").eqNullSafe(F.col("_site")) & (days["date"] == daily["date"]), "left")
+    whole = "decimal(38,0)"
+    filled = counts.select("site", days["date"], F.coalesce("hits", F.lit(0)).cast("bigint").alias("hits")).withColumn("h", F.col("hits").cast("decimal(15,0)"))
+    before = Window.partitionBy("site").orderBy("date").rowsBetween(-window, -1)
+    judged = filled.select(
+        "site", "date", "hits", "h", F.count(F.lit(1)).over(before).alias("n"), F.sum("h").over(before).cast(whole).alias("total"),
+        F.sum((F.col("h") * F.col("h")).cast(whole)).over(before).alias("squares")).where(F.col("n") == window)
+    # |hits - total/n| > limit * sqrt(squares/n - (total/n)^2), both sides times n and squared
+    ratio = Fraction(str(limit))
+    off = (F.col("h") * window - F.col("total")).cast("decimal(18,0)")
+    spread = (F.col("squares") * window).cast(whole) - (F.col("total").cast("decimal(18,0)") * F.col("total").cast("decimal(18,0)")).cast(whole)
+    unusual = (off * off).cast(whole) * ratio.denominator**2 > spread.cast(whole) * ratio.numerator**2
+    return judged.where(unusual).select("site", "date", "hits", (F.col("total").cast("double") / window).alias("expected"))

@@ -76,6 +76,16 @@ def top_unicode_words(spark: SparkSession, folder: str, k: int = 40) -> DataFram
     return text.top_unicode_words(corpus_lines(spark, folder).select("line"), k)
 
 
+def distinctive_words(spark: SparkSession, folder: str) -> DataFrame:
+    """How characteristic each word is of each file of the corpus."""
+    return text.distinctive_words(corpus_lines(spark, folder).select("file", "line"))
+
+
+def collocations(spark: SparkSession, folder: str, min_count: int = 4, min_score: float = 10.83) -> DataFrame:
+    """Word pairs that stand side by side more often than chance explains."""
+    return text.collocations(corpus_lines(spark, folder).select("line"), min_count, min_score)
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB, over views named after the tables); tests compare the jobs with it.
 # ---------------------------------------------------------------------------------------
@@ -119,3 +129,18 @@ TOP_UNICODE_WORDS_SQL = r"""
 WITH _u AS (SELECT unnest(string_split(line, ' ')) AS w FROM corpus_lines)
 SELECT regexp_replace(lower(w), '\P{L}', '', 'g') AS word, count(*) AS n FROM _u GROUP BY 1
 ORDER BY n DESC, word DESC LIMIT 40"""
+DISTINCTIVE_WORDS_SQL = f"""
+WITH _w AS (SELECT file, lower(regexp_replace(unnest(regexp_extract_all(line, '{_WORD}')), '[^A-Za-z]', '', 'g')) AS word FROM corpus_lines),
+_n AS (SELECT file, word, count(*) AS n FROM _w WHERE word <> '' GROUP BY ALL)
+SELECT file, word, n, count(*) OVER (PARTITION BY word) AS files,
+       n / sum(n) OVER (PARTITION BY file) * ln((SELECT count(DISTINCT file) FROM _n) / count(*) OVER (PARTITION BY word)) AS weight FROM _n"""
+COLLOCATIONS_SQL = f"""
+WITH _l AS (SELECT list_filter(list_transform(regexp_extract_all(line, '{_WORD}'), lambda w: lower(regexp_replace(w, '[^A-Za-z]', '', 'g'))),
+                               lambda w: w <> '') AS w FROM corpus_lines),
+_p AS (SELECT w, unnest(range(1, len(w))) AS i FROM _l),
+_n AS (SELECT w[i] AS first_word, w[i + 1] AS second_word, CAST(count(*) AS DOUBLE) AS n FROM _p GROUP BY ALL),
+_t AS (SELECT *, sum(n) OVER (PARTITION BY first_word) AS r, sum(n) OVER (PARTITION BY second_word) AS c, sum(n) OVER () AS t FROM _n),
+_s AS (SELECT *, 2 * (n * ln(n * t / (r * c)) + CASE WHEN r > n THEN (r - n) * ln((r - n) * t / (r * (t - c))) ELSE 0 END
+  + CASE WHEN c > n THEN (c - n) * ln((c - n) * t / ((t - r) * c)) ELSE 0 END
+  + CASE WHEN t - r - c + n > 0 THEN (t - r - c + n) * ln((t - r - c + n) * t / ((t - r) * (t - c))) ELSE 0 END) AS score FROM _t)
+SELECT first_word, second_word, CAST(n AS BIGINT) AS n, score FROM _s WHERE n > r * c / t AND n >= 4 AND score >= 10.83"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.operators import articles
 from tallyspark.operators import tabular as T
 from tallyspark.session import store_counts, stored, table, work_dir
 
@@ -33,6 +34,11 @@ def school_rosters(spark: SparkSession, folder: str) -> DataFrame:
     return T.school_rosters(roster_records(spark, folder))
 
 
+def roster_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file of the roster feed: lines, records, invalid lines and students of unknown schools."""
+    return T.roster_quality(roster_records(spark, folder))
+
+
 def enrollment_table(spark: SparkSession, folder: str) -> DataFrame:
     """Typed positional fields of the tab-separated enrollment lines."""
     return T.enrollment_table(table(spark, folder, "enrollment_lines"))
@@ -83,6 +89,16 @@ def busiest_months(spark: SparkSession, folder: str) -> DataFrame:
     return T.busiest_months(table(spark, folder, "article_lines").select("line"))
 
 
+def article_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Every article in its current state, from the log of all revisions."""
+    return articles.article_snapshot(articles.article_revisions(table(spark, folder, "article_lines").select("line")))
+
+
+def wiki_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of articles and their total length at the end of each month."""
+    return articles.wiki_growth(articles.article_revisions(table(spark, folder, "article_lines").select("line"))).orderBy("month")
+
+
 def incidents_by_zip(spark: SparkSession, folder: str) -> DataFrame:
     """Incident rows per ZIP code, NULL left out."""
     return T.frequency_table(table(spark, folder, "incidents").select("zip_code"), "zip_code")
@@ -93,6 +109,11 @@ def incident_day_profile(spark: SparkSession, folder: str, year: int = 2007) ->
     return T.day_of_year_profile(table(spark, folder, "incidents").select("occurred_day_of_year"), year=year)
 
 
+def incident_year_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents per year by division and offense, with all subtotals and the year before."""
+    return T.incident_year_report(table(spark, folder, "incidents"))
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB, over views named after the tables); tests compare the jobs with it.
 # ---------------------------------------------------------------------------------------
@@ -100,7 +121,7 @@ def incident_day_profile(spark: SparkSession, folder: str, year: int = 2007) ->
 _ROSTER_SQL = r"""
 _r AS (
   SELECT file, line,
-         list_transform(regexp_extract_all(',' || line, ',((?:[^,"]|"[^"]*")*)', 1),
+         list_transform(regexp_extract_all(',' || line, ',((?:[^,"]|"[^"]*(?:"|$))*)', 1),
                         lambda f: trim(replace(f, '"', ''))) AS f
   FROM roster_feed
 ), records AS (
@@ -161,3 +182,41 @@ WITH _d AS (SELECT occurred_day_of_year AS day_of_year, count(*) AS n FROM incid
 _m AS (SELECT *, DATE '2007-01-01' + (least(day_of_year, 365) - 1) AS d FROM _d)
 SELECT CAST(day_of_year AS INTEGER) AS day_of_year, n, strftime(d, '%b') AS month,
        CAST(dayofyear(date_trunc('month', d)) AS INTEGER) AS month_start_day FROM _m"""
+ROSTER_QUALITY_SQL = f"""WITH {_ROSTER_SQL}
+SELECT file, count(*) AS lines, count(*) FILTER (WHERE record_type = 'Names') AS names,
+       count(*) FILTER (WHERE record_type = 'Schools') AS schools, count(*) FILTER (WHERE record_type = 'invalid') AS invalid,
+       count(*) FILTER (WHERE record_type = 'Names' AND fields[3] NOT IN (SELECT fields[1] FROM records WHERE record_type = 'Schools'))
+         AS unknown_school
+FROM records GROUP BY file"""
+_REVISIONS_SQL = r"""
+_l AS (SELECT string_split(line, chr(9)) AS f FROM article_lines),
+_typed AS (SELECT TRY_CAST(f[1] AS BIGINT) AS page_id, f[2] AS title, try_strptime(f[3], '%Y-%m-%dT%H:%M:%SZ') AS updated,
+                  TRY_CAST(f[4] AS BIGINT) AS revision_id, TRY_CAST(f[5] AS BIGINT) AS length FROM _l
+           WHERE len(f) = 5 AND regexp_full_match(f[1] || f[4] || f[5], '[0-9]+') AND f[1] <> '' AND f[4] <> '' AND f[5] <> ''
+             AND regexp_full_match(f[3], '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-5][0-9]Z') AND NOT starts_with(f[3], '0000')),
+revisions AS (SELECT * FROM _typed WHERE page_id IS NOT NULL AND updated IS NOT NULL AND revision_id IS NOT NULL AND length IS NOT NULL)"""
+ARTICLE_SNAPSHOT_SQL = f"""WITH {_REVISIONS_SQL},
+_r AS (SELECT *, row_number() OVER (PARTITION BY page_id ORDER BY updated DESC, revision_id DESC, length DESC, title DESC) AS i,
+              min(updated) OVER (PARTITION BY page_id) AS created_at FROM revisions),
+_n AS (SELECT page_id, count(DISTINCT revision_id) AS revisions FROM revisions GROUP BY page_id)
+SELECT page_id, title, created_at, updated AS updated_at, revision_id, length, revisions FROM _r JOIN _n USING (page_id) WHERE i = 1"""
+WIKI_GROWTH_SQL = f"""WITH {_REVISIONS_SQL},
+_span AS (SELECT min(date_trunc('month', updated)) AS a, max(date_trunc('month', updated)) AS b FROM revisions),
+_months AS (SELECT unnest(range(a, b + INTERVAL 1 MONTH, INTERVAL 1 MONTH)) AS m FROM _span),
+_first AS (SELECT page_id, min(updated) AS t FROM revisions GROUP BY page_id),
+_now AS (SELECT m, page_id, arg_max(length, {{'u': updated, 'r': revision_id, 'l': length}}) AS length
+         FROM _months JOIN revisions ON updated < m + INTERVAL 1 MONTH GROUP BY ALL),
+_all AS (SELECT m, count(*) AS articles, sum(length) AS total FROM _now GROUP BY m),
+_new AS (SELECT date_trunc('month', t) AS m, count(*) AS n FROM _first GROUP BY 1),
+_rev AS (SELECT date_trunc('month', updated) AS m, count(DISTINCT page_id) AS n FROM revisions GROUP BY 1)
+SELECT strftime(m, '%Y-%m') AS month, coalesce(_new.n, 0) AS new_articles, coalesce(_rev.n, 0) AS revised_articles, articles,
+       CAST(total AS DECIMAL(38,0)) AS total_length
+FROM _months LEFT JOIN _new USING (m) LEFT JOIN _rev USING (m) JOIN _all USING (m) ORDER BY month"""
+INCIDENT_YEAR_REPORT_SQL = """
+WITH _i AS (SELECT DISTINCT * FROM incidents),
+_g AS (SELECT occurred_year, division, offense, grouping(division, offense) AS level, count(*) AS incidents FROM _i
+       GROUP BY GROUPING SETS ((occurred_year), (occurred_year, division), (occurred_year, offense), (occurred_year, division, offense)))
+SELECT a.occurred_year, a.division, a.offense, a.incidents,
+       CASE WHEN a.occurred_year - 1 IN (SELECT occurred_year FROM _i WHERE occurred_year IS NOT NULL) THEN coalesce(b.incidents, 0) END AS previous
+FROM _g a LEFT JOIN _g b ON b.occurred_year = a.occurred_year - 1 AND a.level = b.level
+  AND a.division IS NOT DISTINCT FROM b.division AND a.offense IS NOT DISTINCT FROM b.offense"""

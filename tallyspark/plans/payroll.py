@@ -77,6 +77,11 @@ def top_paying_titles(spark: SparkSession, folder: str, k: int = 10) -> DataFram
     return P.top_paying_titles(payroll_rows(spark, folder), k)
 
 
+def agency_pay_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """What each agency paid per fiscal year, and the change from the year before."""
+    return P.agency_pay_by_year(payroll_rows(spark, folder))
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB, over views named after the tables); tests compare the jobs with it.
 # ---------------------------------------------------------------------------------------
@@ -84,7 +89,7 @@ def top_paying_titles(spark: SparkSession, folder: str, k: int = 10) -> DataFram
 _PAYROLL_SQL = r"""
 _f AS (
   SELECT file, line_no, line,
-         list_transform(regexp_extract_all(',' || line, ',((?:[^,"]|"[^"]*")*)', 1),
+         list_transform(regexp_extract_all(',' || line, ',((?:[^,"]|"[^"]*(?:"|$))*)', 1),
                         lambda f: trim(regexp_replace(trim(f), '(?s)^"(.*)"$', '\1'))) AS f
   FROM payroll_lines
 ), payroll AS (
@@ -123,3 +128,8 @@ _r AS (SELECT metric, CAST(row_number() OVER (PARTITION BY metric ORDER BY amoun
 SELECT * FROM _r WHERE rank <= 10"""
 TOP_PAYING_TITLES_SQL = f"""SELECT job_title, avg_salary FROM ({AVG_SALARY_BY_TITLE_SQL})
 ORDER BY avg_salary DESC, job_title DESC LIMIT 10"""
+AGENCY_PAY_BY_YEAR_SQL = f"""WITH {_PAYROLL_SQL},
+_y AS (SELECT TRY_CAST(regexp_extract(file, '/fy([0-9]{{4}})', 1) AS INTEGER) AS fiscal_year, trim(agency) AS agency, count(*) AS employees,
+              CAST(coalesce(sum(gross_pay), 0) AS DECIMAL(28,2)) AS gross_pay FROM payroll GROUP BY ALL)
+SELECT a.*, CAST(a.gross_pay - b.gross_pay AS DECIMAL(28,2)) AS change
+FROM _y a LEFT JOIN _y b ON a.agency = b.agency AND b.fiscal_year = a.fiscal_year - 1"""

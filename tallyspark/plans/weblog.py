@@ -9,7 +9,7 @@ the parquet scan prunes every other column.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from tallyspark.operators import forensics, geo, logs, traffic
+from tallyspark.operators import forensics, geo, logs, readers, traffic
 from tallyspark.plans import loads
 from tallyspark.session import dealt_out, store_counts, stored, table, work_dir
 
@@ -89,6 +89,11 @@ def top_referrers(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.top_referrers(parsed.where("is_valid"))
 
 
+def search_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """What readers search the wiki for, with the number of searches and clients."""
+    return readers.search_terms(hits(spark, folder))
+
+
 def top_pages(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The k most requested title-first pages; the NULL page competes."""
     return traffic.top_pages(hits(spark, folder), k)
@@ -433,3 +438,10 @@ SELECT country, count(*) AS hits, count(*) FILTER (WHERE is_bot) AS bot_hits FRO
 TOP_CLIENTS_GEOLOCATED_SQL = f"""WITH {HITS_SQL}, {_GEO_SQL},
 top AS (SELECT ip, count(*) AS hits FROM hits GROUP BY ip ORDER BY hits DESC, ip DESC LIMIT 1000)
 SELECT ip, hits, country FROM top JOIN ip_country USING (ip)"""
+SEARCH_TERMS_SQL = f"""WITH {HITS_SQL},
+_param AS (SELECT ip, list_filter(string_split(substr(url, strpos(url, '?') + 1), '&'), lambda p: split_part(p, '=', 1) = 'search')[1] AS p
+       FROM hits WHERE contains(url, '?') AND NOT contains(lower(coalesce(agent, '')), 'bot')),
+_raw AS (SELECT ip, substr(p, 8) AS v FROM _param WHERE p IS NOT NULL),
+_ok AS (SELECT ip, CASE WHEN regexp_full_match(v, '(?s)([^%]|%[0-9A-Fa-f]{{2}})*') THEN url_decode(replace(v, '+', ' ')) ELSE v END AS v FROM _raw),
+_term AS (SELECT ip, trim(regexp_replace(lower(v), '[ \t\n\r\f\x0B]+', ' ', 'g')) AS term FROM _ok)
+SELECT term, count(*) AS searches, count(DISTINCT ip) AS clients FROM _term WHERE term <> '' GROUP BY term"""

@@ -10,10 +10,13 @@ import duckdb
 TABLES = [
     "access_log", "geo_blocks", "geo_locations", "corpus_lines", "payroll_lines", "roster_feed",
     "enrollment_lines", "article_lines", "incidents", "partial_counts", "number_lines", "element_feed",
+    "site_log",
 ]
 
 
 def norm(value):
+    if isinstance(value, float):  # sums of floats depend on the order of rows
+        return round(value, 9)
     if isinstance(value, (list, tuple)):
         return tuple(norm(v) for v in value)
     if isinstance(value, decimal.Decimal):

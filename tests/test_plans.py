@@ -6,11 +6,11 @@ import re
 
 import pytest
 
-from tallyspark.plans import corpus, feeds, payroll, weblog
+from tallyspark.plans import corpus, feeds, payroll, sites, weblog
 
 JOBS = [
     (module, name)
-    for module in (weblog, corpus, payroll, feeds)
+    for module in (weblog, sites, corpus, payroll, feeds)
     for name, fn in inspect.getmembers(module, inspect.isfunction)
     if fn.__module__ == module.__name__ and not name.startswith("_")
     and list(inspect.signature(fn).parameters)[:2] == ["spark", "folder"]

@@ -10,9 +10,9 @@ import os
 import pytest
 
 from helpers import duck, multiset, rows_of_spark, rows_of_sql
-from tallyspark.plans import corpus, feeds, payroll, weblog
+from tallyspark.plans import corpus, feeds, payroll, sites, weblog
 
-MODULES = [weblog, corpus, payroll, feeds]
+MODULES = [weblog, sites, corpus, payroll, feeds]
 PAIRS = [
     (module, name[: -len("_SQL")].lower())
     for module in MODULES
