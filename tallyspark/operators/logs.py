@@ -122,7 +122,7 @@ def regex_table(lines: DataFrame, pattern: str = REGEX_TABLE_PATTERN, columns: l
     types = types or {}
     columns = columns or REGEX_TABLE_COLUMNS
     sep = "\u0000"
-    anchored = f"(?s)^(?:{pattern})$"
+    anchored = f"(?s)^(?:{pattern})\\z"
     replacement = sep.join(f"${i}" for i in range(1, len(columns) + 1))
     fast = F.split(F.regexp_replace(F.col("line"), F.lit(anchored), F.lit(replacement)), sep, -1)
     slow = F.when(

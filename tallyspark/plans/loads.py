@@ -11,6 +11,7 @@ reruns neither lose nor double rows.
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -30,13 +31,6 @@ def _path(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
 
 
-def _list_dirs(spark: SparkSession, folder: str) -> list[str]:
-    fs, jpath = _path(spark, folder)
-    if not fs.exists(jpath):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
-
-
 def _rename(spark: SparkSession, src: str, dst: str) -> None:
     fs, jsrc = _path(spark, src)
     _, jdst = _path(spark, dst)
@@ -47,26 +41,50 @@ def _rename(spark: SparkSession, src: str, dst: str) -> None:
         raise RuntimeError(f"could not commit {src} as {dst}")
 
 
+def _create_once(spark: SparkSession, path: str, text: str) -> None:
+    """Make a file of one line appear under ``path``, whole and only if no other writer was first.
+
+    The line is written to a file aside, which then takes the name in one step that fails if the
+    name is taken: a rename, or a hard link on local file systems, whose renames replace files.
+    """
+    fs, target = _path(spark, path)
+    _, aside = _path(spark, f"{path.rsplit('/', 2)[0]}/staging/{uuid.uuid4().hex}")
+    fs.mkdirs(target.getParent())
+    out = fs.create(aside)
+    out.write(text.encode())
+    out.close()
+    if fs.getScheme() == "file":
+        try:
+            os.link(aside.toUri().getPath(), target.toUri().getPath())
+        except FileExistsError:
+            raise FileExistsError(path) from None
+    elif not fs.rename(aside, target):
+        raise FileExistsError(path)
+
+
 # ---------------------------------------------------------------------------------------
 # One-shot load
 # ---------------------------------------------------------------------------------------
 
-def write_hits(parsed: DataFrame, out: str, mode: str = "overwrite") -> dict[str, int]:
-    """Store parsed lines in one pass: hits partitioned by logged date, invalid lines aside.
+def write_hits(parsed: DataFrame, out: str, mode: str = "overwrite", by_date: bool = False) -> dict[str, int]:
+    """Store parsed lines in one pass: hits and, aside, invalid lines.
 
-    ``parsed`` comes from ``parse_access_logs``. Rows are written once, partitioned by
-    ``is_valid`` and ``date``: ``hits_table(out)`` is the typed hits table and
+    ``parsed`` comes from ``parse_access_logs``. ``hits_table(out)`` is the typed hits table and
     ``quarantine_table(out)`` the invalid lines with their files. The text is parsed once
-    and nothing is cached; the valid and invalid counts are observed during the write.
+    and nothing is cached or shuffled; the valid and invalid counts are observed during the write.
+
+    Log files hold few dates each, so readers that want some dates skip most row groups by their
+    statistics. ``by_date`` makes a folder for each logged date instead, which needs all lines
+    shuffled to their dates, lest every task write a file for every date.
     """
     observed = Observation("log_load")
-    # Gathering each date in few tasks avoids a file for every date and task. Adaptive execution
-    # splits dates with very many hits. Counting follows the shuffle, so lost shuffle files, whose
-    # tasks run again, do not count twice.
-    rows = parsed.select(*HIT_COLUMNS, "is_valid").hint("rebalance", "is_valid", "date").observe(
-        observed, F.count_if("is_valid").alias("valid"), F.count_if(~F.col("is_valid")).alias("invalid")
-    )
-    rows.write.mode(mode).partitionBy("is_valid", "date").parquet(out)
+    rows = parsed.select(*HIT_COLUMNS, "is_valid")
+    if by_date:
+        # Adaptive execution splits dates with very many hits. Counting follows the shuffle, so lost
+        # shuffle files, whose tasks run again, do not count twice.
+        rows = rows.hint("rebalance", "is_valid", "date")
+    counted = rows.observe(observed, F.count_if("is_valid").alias("valid"), F.count_if(~F.col("is_valid")).alias("invalid"))
+    counted.write.mode(mode).partitionBy("is_valid", *["date"] * by_date).parquet(out)
     counts = observed.get
     return {"valid": counts.get("valid", 0), "invalid": counts.get("invalid", 0)}
 
@@ -87,9 +105,9 @@ def quarantine_table(spark: SparkSession, out: str) -> DataFrame:
     return _stored_rows(spark, out).where("not is_valid").select("file", "line")
 
 
-def load_access_logs(spark: SparkSession, lines: DataFrame, out: str) -> dict[str, int]:
-    """Parse raw log lines (``file, line``) and store hits and quarantined lines under ``out``."""
-    return write_hits(parse_access_logs(lines), out)
+def load_access_logs(spark: SparkSession, lines: DataFrame, out: str, by_date: bool = False) -> dict[str, int]:
+    """Parse raw log lines (``file, line``) and store hits and quarantined lines under ``out``, as ``write_hits`` does."""
+    return write_hits(parse_access_logs(lines), out, by_date=by_date)
 
 
 # ---------------------------------------------------------------------------------------
@@ -142,7 +160,7 @@ def stage_log_batch(spark: SparkSession, files: list[str], table_root: str, sour
         return None
     stage = f"{table_root}/staging/{uuid.uuid4().hex}"
     lines = read_lines(spark, [path for path, _ in todo], recursive=False, relative_to=source_root)
-    write_hits(parse_access_logs(lines), stage)
+    write_hits(parse_access_logs(lines), stage, by_date=True)
     names = spark.createDataFrame([(name,) for _, name in todo], "file string").coalesce(1)
     names.selectExpr("file", "cast(null as boolean) as is_valid", "cast(null as date) as date").write.mode(
         "append").partitionBy("is_valid", "date").parquet(stage)
@@ -178,21 +196,36 @@ def _relative(path: str, root: str | None) -> str:
 # Daily hits kept current by merging batches
 # ---------------------------------------------------------------------------------------
 
+# Each merge writes the whole table and the list of files that it merged to a folder of its own. A
+# version is a file ``committed/<number>`` that names the folder; of two merges that
+# start from the same version only one can create the next.
+
+def _versions(spark: SparkSession, store_root: str) -> list[tuple[str, str]]:
+    """``(number, folder)`` of each committed version, in order."""
+    fs, jpath = _path(spark, f"{store_root}/committed")
+    if not fs.exists(jpath):
+        return []
+    commits = spark.read.text(f"{store_root}/committed").select("_metadata.file_name", "value")
+    return sorted((r[0], f"{store_root}/versions/{r[1]}") for r in commits.collect())
+
+
 def read_daily_hits(spark: SparkSession, store_root: str) -> DataFrame:
     """The latest committed version of the stored daily-hits table: ``date, hits``."""
-    versions = _list_dirs(spark, f"{store_root}/committed")
+    return _daily_hits(spark, _versions(spark, store_root))
+
+
+def _daily_hits(spark: SparkSession, versions: list[tuple[str, str]]) -> DataFrame:
     if not versions:
         return spark.createDataFrame([], "date date, hits bigint")
-    return spark.read.parquet(f"{store_root}/committed/{versions[-1]}/hits")
+    return spark.read.parquet(f"{versions[-1][1]}/hits")
 
 
 def merge_daily_hits(spark: SparkSession, files: list[str], store_root: str, source_root: str | None = None) -> str | None:
     """Merge the hits per logged date of not-yet-merged ``files`` into the stored table.
 
-    Dates in the batch get old plus new counts, other dates are kept. The new version
-    holds the table and the cumulative list of merged files, and is committed by one
-    rename; rerunning a batch finds its files recorded and changes nothing. If another merge
-    commits the same version first, this one starts again from the new table.
+    Dates in the batch get old plus new counts, other dates are kept. The new version holds the
+    table and the files merged; rerunning a batch finds its files recorded and changes nothing. If
+    another merge commits the same version first, this one starts again from the new table.
     """
     while True:
         try:
@@ -202,9 +235,9 @@ def merge_daily_hits(spark: SparkSession, files: list[str], store_root: str, sou
 
 
 def _merge_once(spark: SparkSession, files: list[str], store_root: str, source_root: str | None) -> str | None:
-    versions = _list_dirs(spark, f"{store_root}/committed")
+    versions = _versions(spark, store_root)
     if versions:
-        recorded = spark.read.parquet(*[f"{store_root}/committed/{v}/files" for v in versions])
+        recorded = spark.read.parquet(*[f"{folder}/files" for _, folder in versions])
     else:
         recorded = spark.createDataFrame([], "file string")
     todo = _not_in(spark, files, recorded, source_root)
@@ -213,14 +246,12 @@ def _merge_once(spark: SparkSession, files: list[str], store_root: str, source_r
     lines = read_lines(spark, [path for path, _ in todo], recursive=False, relative_to=source_root)
     parsed = parse_access_logs(lines).where("is_valid")
     batch = hits_by_day(parsed).withColumnRenamed("hits", "_new")
-    current = read_daily_hits(spark, store_root)
-    table = current.join(batch, "date", "full").select(
+    table = _daily_hits(spark, versions).join(batch, "date", "full").select(
         "date", (F.coalesce(F.col("hits"), F.lit(0)) + F.coalesce(F.col("_new"), F.lit(0))).alias("hits")
     )
-    number = int(versions[-1]) + 1 if versions else 1
-    stage = f"{store_root}/staging/{uuid.uuid4().hex}"
-    table.write.parquet(f"{stage}/hits")
-    spark.createDataFrame([(name,) for _, name in todo], "file string").coalesce(1).write.parquet(f"{stage}/files")
-    target = f"{store_root}/committed/{number:012d}"
-    _rename(spark, stage, target)
+    folder = uuid.uuid4().hex
+    table.write.parquet(f"{store_root}/versions/{folder}/hits")
+    spark.createDataFrame([(name,) for _, name in todo], "file string").coalesce(1).write.parquet(f"{store_root}/versions/{folder}/files")
+    target = f"{store_root}/committed/{int(versions[-1][0]) + 1 if versions else 1:012d}"
+    _create_once(spark, target, folder)
     return target

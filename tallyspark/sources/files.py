@@ -27,20 +27,31 @@ def delimited_table(lines: DataFrame, sep: str, schema: T.StructType, keep: tupl
 
 
 def read_csv_table(spark: SparkSession, path: str, types: dict[str, str] | None = None,
-                   infer: bool = True) -> DataFrame:
+                   infer: bool = True, multi_line: bool = False) -> DataFrame:
     """CSV with a header row; column names come from the header.
 
     With ``types`` (name to Spark type) columns are typed from the header's names without
     a pass over the data; otherwise types are inferred (a full extra pass on large input).
-    Empty fields are NULL. ``df.columns`` exposes the names read from the header.
+    Empty fields are NULL; a quote inside a quoted field is doubled. ``df.columns`` exposes the names
+    read from the header. Set ``multi_line`` if quoted fields may hold line breaks: each file is
+    then read by one task.
     """
-    reader = spark.read.option("header", "true").option("mode", "PERMISSIVE")
+    reader = spark.read.option("header", "true").option("mode", "PERMISSIVE").option("escape", '"')
+    if multi_line:
+        reader = reader.option("multiLine", "true").option("lineSep", "\n")  # a given separator keeps carriage returns in texts
     if types:
-        header = spark.read.option("header", "true").csv(path).columns
-        schema = ", ".join(f"`{n}` {types.get(n, 'string')}" for n in header)
-        return reader.schema(schema).option("timestampFormat", "yyyy-MM-dd HH:mm:ss").csv(path)
-    return reader.option("inferSchema", str(infer).lower()).option(
-        "timestampFormat", "yyyy-MM-dd HH:mm:ss").csv(path)
+        header = reader.csv(path).columns
+        return reader.schema(", ".join(f"`{n}` {types.get(n, 'string')}" for n in header)).csv(path)
+    return reader.option("inferSchema", str(infer).lower()).csv(path)
+
+
+def write_csv_table(df: DataFrame, path: str) -> None:
+    """Overwrite ``path`` with CSV that ``read_csv_table`` reads back as it was, but for empty texts, which become NULL."""
+    def plain(name: str, kind: str) -> Column:  # as text, a time has a fraction of a second only where there is one
+        return F.col(name).cast("string").alias(name) if kind.startswith("timestamp") else F.col(name)
+
+    df.select(*[plain(*c) for c in df.dtypes]).write.mode("overwrite").options(
+        header="true", escape='"', emptyValue="", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false").csv(path)
 
 
 def _text_of(col: Column) -> Column:

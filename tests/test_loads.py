@@ -1,6 +1,7 @@
 """Restartable loads, the daily merge and the streaming jobs on small log files."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from tallyspark.operators import logs, traffic
 from tallyspark.plans import corpus, feeds, loads, payroll, weblog
@@ -53,7 +54,7 @@ def test_restartable_load_has_no_loss_or_duplicates(spark, scratch):
 
 def test_one_pass_load_counts_and_tables(spark, scratch):
     rows = [(name, line) for name, lines in FILES.items() for line in lines]
-    counts = loads.load_access_logs(spark, spark.createDataFrame(rows, "file string, line string"), f"{scratch}/t")
+    counts = loads.load_access_logs(spark, spark.createDataFrame(rows, "file string, line string"), f"{scratch}/t", by_date=True)
     assert counts == {"valid": 4, "invalid": 1}
     cols = ["file", "line", "ts", "date", "size"]
     assert _rows(loads.hits_table(spark, f"{scratch}/t"), cols) == _rows(_expected(spark), cols)
@@ -159,6 +160,39 @@ def test_lines_are_dealt_out_when_asked(spark, data_root):
 
 def test_a_load_writes_few_files_for_each_date(spark, data_root, scratch):
     lines = weblog.access_lines(spark, f"{data_root}/sf0.001", partitions=6)
-    loads.load_access_logs(spark, lines, f"{scratch}/t")
+    loads.load_access_logs(spark, lines, f"{scratch}/t", by_date=True)
     stored = loads.hits_table(spark, f"{scratch}/t")
     assert len(stored.inputFiles()) <= stored.select("date").distinct().count() + 1
+
+
+def test_a_load_does_not_shuffle_the_log_by_default(spark, scratch):
+    rows = [(f"/{i}.log", FILES["/b.log"][i % 2]) for i in range(40)]
+    lines = spark.createDataFrame(rows, "file string, line string").repartition(4)
+    lines.write.parquet(f"{scratch}/lines")
+    loads.load_access_logs(spark, spark.read.parquet(f"{scratch}/lines"), f"{scratch}/t")
+    stored = loads.hits_table(spark, f"{scratch}/t")
+    # As many files as tasks that read lines: a shuffle by date would have made one for each date.
+    assert len(stored.inputFiles()) == spark.read.parquet(f"{scratch}/lines").rdd.getNumPartitions()
+    assert _rows(stored, ["file", "date"]) == _rows(logs.ingest_access_logs(lines), ["file", "date"])
+
+
+def test_merges_at_the_same_time_lose_nothing(spark, scratch):
+    src, store = f"{scratch}/in", f"{scratch}/store"
+    files = _write(src, list(FILES))
+    with ThreadPoolExecutor(2) as pool:
+        list(pool.map(lambda f: loads.merge_daily_hits(spark, [f], store, src), files))
+    expected = traffic.hits_by_day(_expected(spark))
+    assert _rows(loads.read_daily_hits(spark, store), ["date", "hits"]) == _rows(expected, ["date", "hits"])
+
+
+def test_only_one_of_many_writers_creates_a_version(spark, scratch):
+    def create(text):
+        try:
+            loads._create_once(spark, f"{scratch}/committed/1", text)
+            return text
+        except FileExistsError:
+            return None
+
+    with ThreadPoolExecutor(8) as pool:
+        created = [text for text in pool.map(create, map(str, range(40))) if text]
+    assert [r["value"] for r in spark.read.text(f"{scratch}/committed").collect()] == created

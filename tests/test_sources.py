@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from tallyspark.sources.files import delimited_table, keyed_json_table, read_csv_table, write_keyed_json, write_tsv
+from tallyspark.sources.files import delimited_table, keyed_json_table, read_csv_table, write_csv_table, write_keyed_json, write_tsv
 from tallyspark.sources.text import read_lines, read_lines_numbered
 
 
@@ -55,3 +55,16 @@ def test_csv_with_header(spark, scratch):
     assert df.columns == ["zip_code", "day", "when"]
     assert dict(df.dtypes) == {"zip_code": "int", "day": "int", "when": "timestamp"}
     assert df.where(F.col("zip_code").isNull()).count() == 1
+
+
+def test_csv_tables_come_back_as_written(spark, scratch):
+    texts = ["  lead and trail ", "line\nbreak", "carriage\r\nreturn", 'a "quoted", text', "back\\slash\\", '"', ",", "07", None, "null", "é\t#x"]
+    stamps = ["2014-01-02 03:04:05.5", "2014-01-02 03:04:05", "2014-03-30 02:30:00.000001"]
+    rows = [(i, t, stamps[i % 3]) for i, t in enumerate(texts)]
+    table = spark.createDataFrame(rows, "id int, text string, at string").selectExpr("id", "text", "cast(at as timestamp_ntz) as at", "cast(at as timestamp) as instant")
+    write_csv_table(table, f"{scratch}/t")
+    back = read_csv_table(spark, f"{scratch}/t", {"id": "int", "at": "timestamp_ntz", "instant": "timestamp"}, multi_line=True)
+    assert back.dtypes == table.dtypes and sorted(back.collect()) == sorted(table.collect())
+    one_line = table.where("not contains(text, '\n')")
+    write_csv_table(one_line, f"{scratch}/u")
+    assert sorted(read_csv_table(spark, f"{scratch}/u", dict(table.dtypes)).collect()) == sorted(one_line.collect())

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallyspark.functions.fields import money, strict_date_mdy, strict_long
+from tallyspark.functions.fields import csv_fields, money, strict_date_mdy, strict_long
 from tallyspark.operators.geo import build_geo_blocks
 from tallyspark.plans.loads import _rename
 from tallyspark.sources.text import read_lines
@@ -37,3 +37,10 @@ def test_commit_to_an_existing_version_fails(spark, scratch):
     _rename(spark, f"{scratch}/one", f"{scratch}/committed/1")
     with pytest.raises(FileExistsError):
         _rename(spark, f"{scratch}/two", f"{scratch}/committed/1")
+
+
+@pytest.mark.parametrize(("line", "fields"), [
+    ('CARPENTER 6" PIPE,A1,x', ['CARPENTER 6" PIPE,A1,x']), ('a,b "c', ["a", 'b "c']), ('"a,b",c', ['"a,b"', "c"]), ('a,"', ["a", '"']), ("", [""]), ("a,,", ["a", "", ""]),
+])
+def test_no_text_is_lost_after_an_unclosed_quote(spark, line, fields):
+    assert spark.createDataFrame([(line,)], "v string").select(csv_fields(F.col("v"))).first()[0] == fields
