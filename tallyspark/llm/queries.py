@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import decontamination, line_dedup, main_text, near_dedup, quality_model, quality_rules, source_mix, surrogates, token_files, toxicity
+from tallyspark.llm import conversation_repair, decontamination, line_dedup, main_text, near_dedup, quality_model, quality_rules, source_mix, surrogates, token_files, toxicity
 from tallyspark.session import stored, table
 
 
@@ -71,3 +71,13 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def token_records(spark: SparkSession, folder: str) -> DataFrame:
     """Position, length and checksum of each document's token ids, read back from the written record files."""
     return token_files.tokenized(table(spark, folder, "documents"))
+
+
+def repaired_conversations(rows: DataFrame) -> DataFrame:
+    """Faults of each conversation in ``rows``, the cheapest edits that mend it, and a hash of the result."""
+    found = stored(conversation_repair.judged(rows), "conversation_edits")
+    hashes = conversation_repair.checksums(conversation_repair.repaired(rows, found)).withColumnRenamed("conv_id", "id")
+    joined = found.join(hashes, F.col("conv_id").eqNullSafe(F.col("id")), "left")
+    return joined.select(
+        "conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit",
+        F.coalesce("sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("repaired_sha256"))
