@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import conversation_repair, decontamination, line_dedup, main_text, near_dedup, quality_model, quality_rules, source_mix, surrogates, token_files, toxicity
+from tallyspark.llm import conversation_repair, decontamination, line_dedup, main_text, near_dedup, quality_model, quality_rules, secret_scan, source_mix, surrogates, token_files, toxicity
 from tallyspark.session import stored, table
 
 
@@ -81,3 +81,17 @@ def repaired_conversations(rows: DataFrame) -> DataFrame:
     return joined.select(
         "conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit",
         F.coalesce("sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("repaired_sha256"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of secrets in each document, by kind, start and end."""
+    found = secret_scan.with_secrets(table(spark, folder, "documents").select("doc_id", "text"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    base = F.filter("secrets", lambda s: s["kind"] != "random")
+    return found.select("doc_id", *map(number, ("assign", "access", "hex")), F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
