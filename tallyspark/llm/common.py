@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.session import stored
+
 
 def words_of(text: str | None) -> list[bytes]:
     """Runs of characters other than ASCII white space, as UTF-8; a null text has none."""
@@ -42,6 +44,17 @@ def per_value(fn: Callable[[object], object], ddl: str, *columns: Column | str)
     return call.asNondeterministic()(*columns)
 
 
+def stored_alone(df: DataFrame, job: str) -> DataFrame:
+    """``df`` stored and read back, and the shuffle files of the jobs so far removed from the executors' disks.
+
+    Spark removes them once the driver's garbage collector finds that no plan needs them, which on a
+    large heap may be long after the last use. For steps that shuffle much.
+    """
+    out = stored(df, job)
+    df.sparkSession._jvm.System.gc()
+    return out
+
+
 def free_name(df: DataFrame, wish: str) -> str:
     """``wish``, lengthened until no column of ``df`` has that name."""
     taken = {c.lower() for c in df.columns}

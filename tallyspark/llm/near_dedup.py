@@ -11,7 +11,7 @@ up to five have lists for runs of two; sets of five have both kinds, as they can
 similar to sets of six. Runs are as rare as rare phrases, so common shingles make no long lists.
 
 *Links.* A large group of copies is not expanded into pairs. Each class is first compared
-with one leader: of the classes in its lists, the one with most copies. What this
+with one leader, first by sketches and then by full sets: of the classes in its lists, the one with most copies. What this
 leaves apart is settled list by list: a class outside the list's main component is held
 against the others by the similarity estimated from the union of two sketches, and then, by
 full sets, against the components where the estimate allows a link. Blocks keep this work in
@@ -34,7 +34,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.common import free_name, per_value, words_of
+from tallyspark.llm.common import free_name, per_value, stored_alone, words_of
 from tallyspark.session import stored
 
 SKETCH = 40
@@ -85,13 +85,6 @@ def similar(shared: Column, a: Column, b: Column, percent: int) -> Column:
     return 100 * shared >= percent * (a + b - shared)
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (node, other) whose full shingle sets are similar enough."""
-    left = pairs.join(sets.withColumnRenamed("shingles", "a"), "node")
-    both = left.join(sets.select(F.col("node").alias("other"), F.col("shingles").alias("b")), "other")
-    return both.where(similar(F.size(F.array_intersect("a", "b")), F.size("a"), F.size("b"), percent)).select("node", "other")
-
-
 def roots(links: DataFrame) -> DataFrame:
     """node, root for links (node, other) that lead each node to one other without circles, by pointer jumping."""
     while True:
@@ -137,6 +130,19 @@ def union_estimates(own: np.ndarray, others: np.ndarray) -> np.ndarray:
     return shared / np.maximum(known.sum(1) + np.searchsorted(own, end, "right") - shared, 1)
 
 
+def likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (node, other) that may be similar enough by the estimate from their sketches."""
+
+    def estimate(a: list[int], b: list[int]) -> float:
+        other = np.full((1, SKETCH), NO_VALUE)
+        other[0, : len(b)] = np.array(b, np.int64).view(np.uint64)
+        return float(union_estimates(np.array(a, np.int64).view(np.uint64), other)[0])
+
+    left = pairs.join(classes.select("node", F.col("sketch").alias("a")), "node")
+    both = left.join(classes.select(F.col("node").alias("other"), F.col("sketch").alias("b")), "other")
+    return both.where(per_value(estimate, "double", "a", "b") >= percent / 100 - SLACK).select("node", "other")
+
+
 def by_group(compare: Callable[[pa.Table], Iterator[pa.RecordBatch]], keys: tuple[str, str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Runs ``compare`` on each group of rows with equal ``keys`` of a partition sorted by them."""
 
@@ -220,13 +226,13 @@ def links_between(shared: DataFrame, classes: DataFrame, sets: DataFrame, places
     members = mixed.withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).withColumn("query", F.lit(False))
     queries = mixed.where("root <> main").withColumn("block", blocks_of("blocks")).withColumn("query", F.lit(True))
     dealt = members.unionByName(queries).select("run", "block", "node", "root", "home", "query", "n", "sketch").repartition("run", "block").sortWithinPartitions("run", "block")
-    likely = stored(dealt.mapInArrow(by_group(likely_groups(percent), ("run", "block")), "node bigint, home bigint").distinct(), "likely_homes")
+    homes = stored_alone(dealt.mapInArrow(by_group(likely_groups(percent), ("run", "block")), "node bigint, home bigint").distinct(), "likely_homes")
 
-    full = stored(with_places(sets, places).select("node", "root", "home", F.size("shingles").alias("n")), "places")
-    sizes = full.join(likely.select("home").distinct(), "home").groupBy("home").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
+    full = stored(with_places(sets.select("node", F.size("shingles").alias("n")), places), "places")
+    sizes = full.join(homes.select("home").distinct(), "home").groupBy("home").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
     members = full.join(sizes, "home").select("home", "node", "root", F.pmod(F.xxhash64("node"), "blocks").alias("block"), F.lit(False).alias("query"))
-    queries = likely.join(sizes, "home").join(full.select("node", "root"), "node").select("home", "node", "root", blocks_of("blocks").alias("block"), F.lit(True).alias("query"))
-    dealt = members.unionByName(queries).join(sets, "node").repartition("home", "block").sortWithinPartitions("home", "block")
+    queries = homes.join(sizes, "home").join(full.select("node", "root"), "node").select("home", "node", "root", blocks_of("blocks").alias("block"), F.lit(True).alias("query"))
+    dealt = members.unionByName(queries).join(sets.select("node", "shingles"), "node").repartition("home", "block").sortWithinPartitions("home", "block")
     return dealt.mapInArrow(by_group(links_into_group(percent), ("home", "block")), "node bigint, other bigint")
 
 
@@ -246,21 +252,28 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("n").alias("n"), F.first("sketch").alias("sketch"),
         F.min_by(F.struct("row_high", "row_low"), "row_high").alias("row"),
     )
-    classes = stored(grouped.select("*", "row.*", F.monotonically_increasing_id().alias("node")).drop("row"), "classes")
+    classes = stored_alone(grouped.select("*", "row.*", F.monotonically_increasing_id().alias("node")).drop("row"), "classes")
     weight = F.shiftleft(F.least("copies", F.lit(2**30)), 32) + F.pmod(F.xxhash64("node"), F.lit(2**32))
     lists = classes.select("node", weight.alias("weight"), F.explode(per_value(runs, "array<bigint>", "sketch", "n")).alias("run"))
     leaders = lists.groupBy("run").agg(F.max_by("node", "weight").alias("leader"), F.max("weight").alias("top"), F.count("*").alias("members")).where("members > 1")
-    shared = stored(lists.join(leaders, "run"), "lists")
+    shared = stored_alone(lists.join(leaders, "run"), "lists")
 
-    involved = classes.join(shared.select("node").distinct(), "node").select("node", "row_high", "row_low")
+    # A leader outweighs those who follow it, so links lead up without circles.
+    chosen = shared.groupBy("node").agg(F.max_by("leader", "top").alias("other"), F.max("top").alias("top"), F.max("weight").alias("weight"))
+    chosen = stored(chosen.select("node", F.when(F.col("top") > F.col("weight"), F.col("other")).alias("other")), "leaders")
+    best = chosen.where("other is not null")
+    pairs = stored_alone(likely(best, classes, percent), "likely_links")
+
+    # Texts and sets are large: they move once to their class, and then once to their leader.
+    leads = pairs.select(F.col("other").alias("node"), F.lit(True).alias("leads")).distinct()
+    involved = classes.select("node", "row_high", "row_low").join(chosen.select("node"), "node").join(pairs, "node", "left").join(leads, "node", "left")
     high, low = free_name(docs, "row_high"), free_name(docs, "row_low")
-    texts = docs.select("text", row[0].alias(high), row[1].alias(low)).join(involved.withColumnsRenamed({"row_high": high, "row_low": low}), [high, low]).dropDuplicates(["node"])
+    texts = docs.select("text", row[0].alias(high), row[1].alias(low)).join(involved.withColumnsRenamed({"row_high": high, "row_low": low}), [high, low]).dropDuplicates([high, low])
     full = per_value(lambda text: shingle_set(text, width).view(np.int64).tolist(), "array<bigint>", "text")
-    sets = stored(texts.select("node", full.alias("shingles")), "shingle_sets")
-
-    # A leader outweighs those who follow it, so links lead up without circles.
-    best = shared.groupBy("node").agg(F.max_by("leader", "top").alias("other"), F.max("top").alias("top"), F.max("weight").alias("weight")).where("top > weight")
-    links = stored(confirmed(best.select("node", "other"), sets, percent), "links")
+    sets = stored_alone(texts.select("node", "other", "leads", full.alias("shingles")), "shingle_sets")
+    leaders = sets.where("leads").select(F.col("node").alias("other"), F.col("shingles").alias("b"))
+    close = similar(F.size(F.array_intersect("shingles", "b")), F.size("shingles"), F.size("b"), percent)
+    links = stored_alone(sets.where("other is not null").select("node", "other", "shingles").join(leaders, "other").where(close).select("node", "other"), "links")
     rooted = roots(links)
     led = best.select("node", F.col("other").alias("leader")).join(rooted.select(F.col("node").alias("leader"), F.col("root").alias("above")), "leader", "left")
     places = stored(led.join(rooted, "node", "left").select("node", F.coalesce("root", "node").alias("root"), F.coalesce("root", "above", "leader").alias("home")), "places")
