@@ -39,6 +39,8 @@ END_ID = 2
 #: Text pieces whose ids are kept in memory by each worker.
 MAX_CACHED = 1_000_000
 MARKS = frozenset(".,;:!?")
+#: Ids of one file that a task reads, about, and records that it reads before it passes them on.
+PART_TOKENS, READ_AT_ONCE = 20_000_000, 1_000
 
 
 class Encoder(dict):
@@ -46,7 +48,8 @@ class Encoder(dict):
 
     Such a tokenizer splits texts before merging, and always splits before a single space
     that stands between two other characters. Pieces cut there are encoded once and then
-    looked up. Texts with other white space next to a space are encoded whole.
+    looked up. Texts with other white space next to a space, or with a token that was added to
+    the vocabulary, such as an end mark written out, are encoded whole.
     """
 
     def __init__(self, path: str):
@@ -55,7 +58,7 @@ class Encoder(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
 
     def whole(self, text: str) -> bytes:
@@ -76,7 +79,7 @@ class Encoder(dict):
             return b""
         if len(self) > MAX_CACHED:
             self.clear()
-        if "\0" not in text:
+        if "\0" not in text and not any(token in text for token in self.added):
             try:
                 return b"".join(map(self.__getitem__, text.replace(" ", "\0 ").split("\0")))
             except ValueError:
@@ -163,25 +166,35 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
 
 
 def read_token_files(files: DataFrame, folder: str) -> DataFrame:
-    """doc_id, start (ids in all records before), n_tokens and ids_crc32 of each record, from the files themselves."""
+    """doc_id, start (ids in all records before), n_tokens and ids_crc32 of each record, from the files themselves.
+
+    Long files are read in several parts, each in a task of its own, record by record through the index.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = fs.FileSystem.from_uri(folder)
-        for batch in batches:
-            for name, start in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                offsets, lengths = np.frombuffer(system.open_input_file(f"{path}/{name}.index").read(), "<i8").reshape(2, -1)
-                data, rows = system.open_input_file(f"{path}/{name}.records").read(), []
-                for offset in offsets.tolist():
-                    payload = unframe(data, offset)
-                    flags, doc_id = struct.unpack_from("<Bq", payload)
-                    ids = np.frombuffer(payload, f"<u{flags & 127}", offset=9).astype("<u4")
-                    rows.append((None if flags & 128 else doc_id, start, len(ids), zlib.crc32(ids.tobytes())))
-                    start += len(ids)
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows, strict=True)], ["doc_id", "start", "n_tokens", "ids_crc32"])
+        for name, start, part, parts in (row.values() for batch in batches for row in batch.to_pylist()):
+            with system.open_input_file(f"{path}/{name}.index") as index:
+                offsets, lengths = np.frombuffer(index.read(), "<i8").reshape(2, -1)
+            starts = start + np.cumsum(lengths) - lengths
+            first, end = (len(offsets) * p // parts for p in (part, part + 1))
+            with system.open_input_file(f"{path}/{name}.records") as records:
+                ends = np.append(offsets[1:], records.size())
+                for begin in range(first, end, READ_AT_ONCE):
+                    rows = []
+                    for i in range(begin, min(begin + READ_AT_ONCE, end)):
+                        payload = unframe(records.read_at(int(ends[i] - offsets[i]), int(offsets[i])), 0)
+                        flags, doc_id = struct.unpack_from("<Bq", payload)
+                        ids = np.frombuffer(payload, f"<u{flags & 127}", offset=9).astype("<u4")
+                        rows.append((None if flags & 128 else doc_id, starts[i], len(ids), zlib.crc32(ids.tobytes())))
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows, strict=True)], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
     before = F.coalesce(F.sum("n_tokens").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0).cast("bigint"))
-    placed = files.select("file", before.alias("start"))
-    return placed.repartition("file").mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+    count = F.ceil(F.col("n_tokens") / PART_TOKENS).cast("int")
+    placed = files.select("file", before.alias("start"), count.alias("parts"))
+    parts = placed.select("file", "start", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "parts")
+    tasks = files.agg(F.sum(count)).first()[0] or 1  # given as a number, so that adaptive execution does not merge these small rows into one task
+    return parts.repartition(tasks).mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 
 def tokenized(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:

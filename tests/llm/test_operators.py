@@ -3,11 +3,14 @@
 import os
 import random
 import re
+import struct
+import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tallyspark.llm import decontamination, line_dedup, main_text, near_dedup, quality_model, quality_rules, source_mix, surrogates, token_files, toxicity
 
@@ -119,16 +122,20 @@ def test_flight_keeps_expected_totals():
 
 
 @pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs the tokenizer file")
-def test_token_files_read_back(spark, texts, scratch):
-    odd = ["a  b", " x", "a\n\n\nb. c", "it's.\nNo", "tab\t end ", "ça, 5²."]
+def test_token_files_hold_what_the_plain_library_gives(spark, texts, scratch, monkeypatch):
+    monkeypatch.setattr(token_files, "PART_TOKENS", 5_000)
+    plain, start, expected = Tokenizer.from_file(TOKENIZER), 0, []
+    marks = [t.content for t in plain.get_added_tokens_decoder().values()]
+    odd = ["a  b", " x", "a\n\n\nb. c", "it's.\nNo", "tab\t end ", "ça, 5².", *(f"a {m} b{m}{m}.\n {m[:-1]} {m}" for m in marks)]
     docs = make(spark, [*texts, *odd], ids=[None, *range(len(texts) + len(odd), 1, -1)])
-    files = token_files.write_token_files(docs, scratch, TOKENIZER)
-    encoder, start, expected = token_files.Encoder(TOKENIZER), 0, []
     for r in sorted(docs.collect(), key=lambda r: (r["doc_id"] is not None, r["doc_id"])):
-        n = len(encoder.whole(r["text"] or "")) // 2 + 1
-        expected.append((r["doc_id"], start, n))
-        start += n
-    assert sorted(((r["doc_id"], r["start"], r["n_tokens"]) for r in token_files.read_token_files(files, scratch).collect()), key=lambda r: r[1]) == expected
+        ids = [*plain.encode(r["text"] or "", add_special_tokens=False).ids, 2]
+        expected.append((r["doc_id"], start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))))
+        start += len(ids)
+    files = token_files.write_token_files(docs, scratch, TOKENIZER)
+    found = token_files.read_token_files(files, scratch).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((tuple(r)[:4] for r in found), key=lambda r: r[1]) == expected
+    assert len({r["task"] for r in found}) > files.count()  # long files are read by several tasks
 
 
 def test_damaged_record_is_noticed():
@@ -224,16 +231,6 @@ def test_people_of_one_surname_stay_apart(spark, monkeypatch, syllables):
     assert all(given in surrogates.GIVEN_NAMES["m", "latin"] for _, given, _ in got)
 
 
-@pytest.mark.parametrize("syllables", [5, 1])  # with one, many hashes meet and must be tried again
-def test_people_of_one_surname_stay_apart(spark, monkeypatch, syllables):
-    monkeypatch.setattr(surrogates, "SYLLABLES", syllables)
-    # The names are made up for the test.
-    texts = [f"Mr Given{a}{b} Smith" for a in "abcdefghijkl" for b in "abcdefghijkl"]
-    got = [r["text"].split() for r in surrogates.with_surrogates(make(spark, texts), "key").collect()]
-    assert len({given for _, given, _ in got}) == len(texts) and len({surname for _, _, surname in got}) == 1
-    assert all(given in surrogates.GIVEN_NAMES["m", "latin"] for _, given, _ in got)
-
-
 def test_permutations_keep_values_apart(spark):
     made = surrogates.Surrogates("key")
     numbers = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("v")).select("v", made.digits(F.col("v")).alias("s")).collect()
