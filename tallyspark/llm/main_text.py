@@ -16,7 +16,8 @@ from __future__ import annotations
 
 import math
 import re
-from collections import deque
+from collections import Counter, deque
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -24,7 +25,12 @@ from pyspark.sql import DataFrame
 
 from tallyspark.llm.common import free_name, per_value
 
-TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|template|noscript|svg|textarea|title)\b[^>]*>.*?(?:</\1\s*>|$)|</?([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
+NAME = r"</?([a-z][a-z0-9:-]*)"
+TAG = re.compile(NAME + r"""((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""", re.I)
+#: For pages whose quotes are not all closed.
+PLAIN_TAG = re.compile(NAME + r"([^>]*+)>", re.I)
+#: Elements whose content is no text of the page, up to their end.
+RAW = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in ("script", "style", "template", "noscript", "svg", "textarea", "title")}
 #: Elements that stand within a line of text; all others begin a new block.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -32,7 +38,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 CLOSES = {"p": frozenset({"p"}), "li": frozenset({"li", "p"}), "dt": frozenset({"dt", "dd", "p"}), "dd": frozenset({"dt", "dd", "p"}), "tr": frozenset({"tr", "td", "th", "p"}), "td": frozenset({"td", "th", "p"}), "th": frozenset({"td", "th", "p"})}
 ENDS_PARAGRAPH = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol pre section table ul".split())
 #: How strongly an element says that its text is content (above 0) or not, in units of the logit.
-ELEMENTS = {"article": 4.0, "main": 3.0, "nav": -9.0, "footer": -9.0, "aside": -9.0, "form": -9.0, "button": -9.0, "select": -9.0, "head": -9.0, "menu": -9.0, "dialog": -9.0, "iframe": -9.0}
+ARTICLE, MAIN, NAMED_CONTENT, BOILERPLATE = 2.5, 2.0, 1.0, -4.0
+ELEMENTS = {"article": ARTICLE, "main": MAIN} | dict.fromkeys("nav footer aside form button select head menu dialog iframe".split(), BOILERPLATE)
 CONTENT_NAMES = re.compile(r"\b(?:article|content|entry|main|post|story)(?:[-_]?(?:body|content|text))?\b", re.I)
 BOILERPLATE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|comment-?list|consent|cookies?|disqus|footer|masthead|menu|modal|nav(?:bar|igation)?|newsletter|notices?|pagination|popup|promo\w*|"
@@ -41,7 +48,8 @@ BOILERPLATE_NAMES = re.compile(
 DESCRIBES = re.compile(r"(?:has|with|without|no|category|tag)[_-].*|(?:.*[_-])?layout(?:[_-].*)?|content-sidebar-wrap", re.I)
 PAGE_WRAPPERS = frozenset({"page", "site"})
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-ADJACENT, SAME_PARENT = 0.6, 1.2
+#: What it costs to part neighbours on the page, and blocks under one element: together more than a single block's links or length say.
+ADJACENT, SAME_PARENT = 0.7, 1.4
 
 
 @dataclass
@@ -68,25 +76,60 @@ def evidence_of(tag: str, attributes: str, parent: Element) -> float:
     if tag == "main":
         return max(ELEMENTS[tag], parent.evidence)
     own = ELEMENTS.get(tag, 0.0)
-    if tag == "header" and parent.evidence < 3:
-        own = -9.0
+    if tag == "header" and parent.evidence < MAIN:
+        own = BOILERPLATE
     if attributes and tag not in ("html", "body"):
         names = [n for found in NAMES.findall(attributes) for n in "".join(found).split() if not DESCRIBES.fullmatch(n)]
         wraps, names = not PAGE_WRAPPERS.isdisjoint(names), " ".join(names)
         if names and tag != "article" and not wraps and BOILERPLATE_NAMES.search(names):
-            own = -9.0
+            own = BOILERPLATE
         elif names and CONTENT_NAMES.search(names):
-            own = max(own, 2.0)
+            own = max(own, NAMED_CONTENT)
     return min(own, parent.evidence) if own < 0 or parent.evidence < 0 else max(own, parent.evidence)
 
 
+def tags(html: str) -> Iterator[tuple[int, int, str, bool, str]]:
+    """Start, end, name, whether it is an end tag, and attributes of each tag; comments and elements without text have no name.
+
+    Takes time in proportion to the page: a tag that never ends costs one look at the rest, after which
+    quotes are ignored, and without a ``>`` no further tag can follow.
+    """
+    start, pattern = html.find("<"), TAG
+    while start >= 0:
+        end = start + 1
+        if html.startswith("<!--", start):
+            close = html.find("-->", start)
+            end = close + 3 if close >= 0 else len(html)
+            yield start, end, "", False, ""
+        elif html[end:end + 1] in ("!", "?"):
+            close = html.find(">", start)
+            if close < 0:
+                return
+            end = close + 1
+            yield start, end, "", False, ""
+        elif html[end:end + 1].isalpha() or html[end:end + 1] == "/":
+            tag = pattern.match(html, start)
+            if not tag and pattern is TAG and html.find(">", start) >= 0 and PLAIN_TAG.match(html, start):
+                pattern = PLAIN_TAG
+                tag = pattern.match(html, start)
+            if tag:
+                end, name, closes = tag.end(), tag[1].lower(), html[start + 1] == "/"
+                if name in RAW and not closes:
+                    close = RAW[name].search(html, end)
+                    end, name = close.end() if close else len(html), ""
+                yield start, end, name, closes, tag[2]
+            elif html.find(">", start) < 0:
+                return
+        start = html.find("<", end)
+
+
 def blocks_of(html: str) -> list[Block]:
     """Text blocks in page order, white space made single.
 
     Boilerplate within a line is a block of its own; the text around it stays one block.
     """
     top = Element("", None, 0.0)
-    stack, blocks, link_depth, at = [top], [Block(top)], 0, 0
+    stack, opened, blocks, link_depth, at = [top], Counter(), [Block(top)], 0, 0
     around, depth = None, 0  # the block that an open inline boilerplate element stands in, and how many of its kind are open
 
     def add(raw: str) -> None:
@@ -96,40 +139,40 @@ def blocks_of(html: str) -> list[Block]:
             if link_depth:
                 blocks[-1].linked += len(text)
 
-    for token in TOKEN.finditer(html):
-        add(html[at : token.start()])
-        at = token.end()
-        tag = (token[2] or "").lower()
+    for start, end, tag, closes, attributes in tags(html):
+        add(html[at:start])
+        at = end
         if not tag:
             continue
         if tag in INLINE:
             if tag == "br":
                 blocks[-1].parts.append(" ")
             elif tag == "a":
-                link_depth = 0 if token[0][1] == "/" else 1
+                link_depth = 0 if closes else 1
             elif around:
                 if tag == blocks[-1].element.tag:
-                    depth += -1 if token[0][1] == "/" else 1
+                    depth += -1 if closes else 1
                     if not depth:
                         blocks.append(around)
                         around = None
-            elif token[0][1] != "/" and token[3] and tag not in VOID and (found := evidence_of(tag, token[3], stack[-1])) < 0 <= stack[-1].evidence:
+            elif not closes and attributes and tag not in VOID and (found := evidence_of(tag, attributes, stack[-1])) < 0 <= stack[-1].evidence:
                 around, depth = blocks[-1], 1
                 blocks.append(Block(Element(tag, stack[-1], found)))
             continue
         link_depth, around = 0, None
-        if token[0][1] == "/":
-            for k in range(len(stack) - 1, 0, -1):
-                if stack[k].tag == tag:
-                    del stack[k:]
+        if closes:
+            while opened[tag]:  # an end tag without a start changes nothing
+                opened[stack[-1].tag] -= 1
+                if stack.pop().tag == tag:
                     break
         else:
             ends = CLOSES.get(tag) or (CLOSES["p"] if tag in ENDS_PARAGRAPH else ())
             while len(stack) > 1 and stack[-1].tag in ends:
-                stack.pop()
-            element = Element(tag, stack[-1], evidence_of(tag, token[3], stack[-1]))
-            if tag not in VOID and not token[3].endswith("/"):
+                opened[stack.pop().tag] -= 1
+            element = Element(tag, stack[-1], evidence_of(tag, attributes, stack[-1]))
+            if tag not in VOID and not attributes.endswith("/"):
                 stack.append(element)
+                opened[tag] += 1
         blocks.append(Block(stack[-1]))
     add(html[at:])
     blocks = list({id(b): b for b in blocks}.values())

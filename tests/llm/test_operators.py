@@ -4,6 +4,7 @@ import os
 import random
 import re
 import struct
+import time
 import zlib
 from collections import Counter
 
@@ -188,6 +189,22 @@ def test_names_do_not_hide_what_they_only_describe(start):
     assert main_text.main_text(page) == "The sea rises twice a day."
 
 
+def test_neighbours_overrule_what_a_block_alone_looks_like():
+    story = "The sea rises twice a day, and in some bays the water climbs higher than a house."
+    page = f"<div><p>{story}<p>{story}<p><a href=/t>Tables of the tides</a><p>{story}</div><ul><li><a href=/1>One</a><li><a href=/2>Two</a><li>Deals<li><a href=/3>Three</a></ul>"
+    alone = [b.text for b in main_text.blocks_of(page) if main_text.content_logit(b) >= 0]
+    assert alone == [story, story, story, "Deals"]
+    assert main_text.main_text(page).split("\n") == [story, story, "Tables of the tides", story]
+
+
+@pytest.mark.parametrize("part", ["<script ", '<a "', "<div></p>", "<", "<!x ", "<p title='", "<a b='>", "<style>x</style", "<i class='ad'>"])
+def test_long_broken_pages_take_little_time(part):
+    start = time.process_time()
+    main_text.main_text(part * (1_000_000 // len(part)))
+    main_text.main_text(part * (1_000_000 // len(part)) + ">")
+    assert time.process_time() - start < 20
+
+
 def test_text_after_inline_boilerplate_stays_in_its_paragraph():
     page = '<p>Open <span class="menu"><span>File</span> now</span> and then <img class="share-icon" src="a.png">save <b>the</b> document.</p><p>Close <i class="social"></i>it.</p>'
     assert main_text.main_text(page) == "Open and then save the document.\nClose it."
