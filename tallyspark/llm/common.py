@@ -44,6 +44,12 @@ def per_value(fn: Callable[[object], object], ddl: str, *columns: Column | str)
     return call.asNondeterministic()(*columns)
 
 
+def row_hash(columns: list[str]) -> list[Column]:
+    """Two 64-bit hashes that tell rows apart. Spark's hash skips nulls, so it is told where they are."""
+    nulls = F.concat(*[F.when(F.col(f"`{c}`").isNull(), "1").otherwise("0") for c in columns])
+    return [F.xxhash64(F.lit(i), nulls, *[f"`{c}`" for c in columns]) for i in range(2)]
+
+
 def stored_alone(df: DataFrame, job: str) -> DataFrame:
     """``df`` stored and read back, and the shuffle files of the jobs so far removed from the executors' disks.
 

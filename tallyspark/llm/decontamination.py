@@ -5,7 +5,7 @@ that are rarest in the corpus are looked up: the index stores their postings (do
 position, and the words around the position). Subtracting a term's offset in the window from
 its positions gives possible starts; starts found in the lists of both terms, with the right
 words around them, are exact phrase matches. Lists whose starts differ by a few words give
-proximity matches. Frequent words are never looked up, so the index stays small however
+proximity matches, such as passages with words put in. Frequent words are never looked up, so the index stays small however
 common the words of a passage are.
 
 Words are runs of digits, letters and non-ASCII characters, with A-Z lower-cased. The terms
@@ -28,10 +28,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm.common import free_name, per_value
+from tallyspark.operators.joins import broadcast_if_small
 from tallyspark.session import stored
 
 WINDOW = 10
 MAX_BLOCK_WORDS = 2_000_000
+#: Looked-up terms, with the words around them, that are sent to all tasks; about 50 MB.
+MAX_SENT_TERMS = 300_000
 #: Keeps digits, small letters and non-ASCII bytes, lower-cases A-Z, turns the rest into spaces.
 FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
@@ -109,9 +112,13 @@ def build_postings(docs: DataFrame, terms: frozenset[bytes], width: int = WINDOW
 
 
 def candidate_starts(postings: DataFrame, rare: DataFrame) -> DataFrame:
-    """A row for each posting and each window that looks its term up: the offset-adjusted lists."""
+    """A row for each posting and each window that looks its term up: the offset-adjusted lists.
+
+    The terms of all but very large benchmarks go to the postings, so a term that stands in a third
+    of the documents is not brought together.
+    """
     flat = postings.select("row_high", "row_low", F.inline("postings")).withColumnsRenamed({"before": "text_before", "after": "text_after"})
-    return flat.join(rare, "term").select(
+    return flat.join(broadcast_if_small(rare, MAX_SENT_TERMS), "term").select(
         "row_high", "row_low", "item_id", "length", "needed", "offset", (F.col("position") - F.col("offset")).alias("start"),
         (F.endswith("text_before", "before") & F.startswith("text_after", "after")).alias("fits"), F.concat("before", F.ltrim("after")).alias("window"),
     )
@@ -150,15 +157,18 @@ def search(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW) -> tuple[
 
 
 def overlap_report(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW) -> DataFrame:
-    """doc_id, n_words, n_hit (words inside matches), items (ids found, sorted as strings)."""
+    """doc_id, n_words, n_hit (words inside matches), items (ids found, sorted as strings), near_items (ids found nearby only)."""
     index, starts = search(docs, benchmark, width)
-    hits = phrase_matches(starts).groupBy("row_high", "row_low").agg(
-        F.collect_set(F.struct("start", "length")).alias("spans"), F.array_sort(F.collect_set("item_id")).alias("items")
+    exact = phrase_matches(starts).withColumn("span", F.struct("start", "length")).select("row_high", "row_low", "item_id", "span")
+    found = exact.unionByName(near_matches(starts), allowMissingColumns=True)
+    exact_id, any_id = F.when(F.col("span").isNotNull(), F.col("item_id")), F.col("item_id")
+    hits = found.groupBy("row_high", "row_low").agg(
+        F.collect_set("span").alias("spans"), F.array_sort(F.collect_set(exact_id)).alias("items"), F.array_sort(F.collect_set(any_id)).alias("all_items")
     )
     inside = F.flatten(F.transform("spans", lambda s: F.sequence(s["start"], s["start"] + s["length"] - 1)))
-    counted = hits.select("row_high", "row_low", "items", F.size(F.array_distinct(inside)).cast("bigint").alias("n_hit"))
+    counted = hits.select("row_high", "row_low", "items", F.array_except("all_items", "items").alias("near_items"), F.size(F.array_distinct(inside)).cast("bigint").alias("n_hit"))
     return index.join(counted, ["row_high", "row_low"], "left").select(
-        "doc_id", "n_words", F.coalesce("n_hit", F.lit(0).cast("bigint")).alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items")
+        "doc_id", "n_words", F.coalesce("n_hit", F.lit(0).cast("bigint")).alias("n_hit"), *[F.coalesce(c, F.array().cast("array<string>")).alias(c) for c in ("items", "near_items")]
     )
 
 

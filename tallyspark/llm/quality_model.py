@@ -81,10 +81,11 @@ def matrix(lists: pa.Array) -> np.ndarray:
 
 
 def isotonic(raw: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Non-decreasing probabilities by pooling adjacent violators; each pool is placed at its mean raw value."""
+    """Non-decreasing probabilities by pooling equal values, then adjacent violators; each pool is placed at its mean raw value."""
     pools: list[list[float]] = []
-    for x, y in sorted(zip(raw.tolist(), label.tolist(), strict=True)):
-        pools.append([1.0, x, y])
+    values, place, counts = np.unique(raw, return_inverse=True, return_counts=True)
+    for n, x, y in zip(counts.tolist(), values.tolist(), np.bincount(place, label).tolist(), strict=True):
+        pools.append([n, n * x, y])
         while len(pools) > 1 and pools[-2][2] * pools[-1][0] >= pools[-1][2] * pools[-2][0]:
             last = pools.pop()
             pools[-1] = [a + b for a, b in zip(pools[-1], last, strict=True)]

@@ -59,6 +59,7 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return report.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+        F.concat_ws(",", "near_items").alias("near_items"),
     )
 
 

@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.llm.common import free_name, per_value, words_of
+from tallyspark.llm.common import free_name, per_value, row_hash, words_of
 from tallyspark.session import stored
 
 WEIGHTS = (1, 2, 3)
@@ -92,7 +92,8 @@ def flight(sizes: list[int], chances: list[float], draw: random.Random, last: bo
 def sized_documents(docs: DataFrame) -> DataFrame:
     """source, doc_id, size, and a 128-bit hash of the whole row that tells different rows apart."""
     size = per_value(lambda text: len(words_of(text)), "bigint", "text")
-    return docs.select("source", F.col("doc_id").cast("string").alias("doc_id"), F.xxhash64(*docs.columns).alias("row_high"), F.xxhash64(F.lit(1), *docs.columns).alias("row_low"), size.alias("size"))
+    high, low = row_hash(docs.columns)
+    return docs.select("source", F.col("doc_id").cast("string").alias("doc_id"), high.alias("row_high"), low.alias("row_low"), size.alias("size"))
 
 
 def settler(seed: int, level: int, last: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
@@ -130,7 +131,6 @@ def mix(docs: DataFrame, seed: int = 7) -> DataFrame:
     done, level = [], 0
     while True:
         last = largest <= BLOCK_ROWS
-
         dealt = units.withColumn("block", F.pmod("row_low", F.greatest("blocks", F.lit(1)))).drop("blocks")
         decided = stored(dealt.groupBy("source", "block").applyInPandas(settler(seed, level, last), UNITS), "mix_units")
         done.append(decided.where("chance = 0"))
@@ -149,6 +149,6 @@ def take_mix(docs: DataFrame, seed: int = 7) -> DataFrame:
     """The mixed table: rows of ``docs``, each as often as the mix takes it; columns unchanged."""
     high, low, copies = (free_name(docs, x) for x in ("row_high", "row_low", "copies"))
     taken = mix(docs, seed).groupBy(F.col("row_high").alias(high), F.col("row_low").alias(low)).agg(F.sum("copies").cast("int").alias(copies)).where(F.col(copies) > 0)
-    rows = docs.withColumns({high: F.xxhash64(*docs.columns), low: F.xxhash64(F.lit(1), *docs.columns)}).dropDuplicates([high, low])
+    rows = docs.withColumns(dict(zip((high, low), row_hash(docs.columns), strict=True))).dropDuplicates([high, low])
     each = free_name(docs, "each")
     return rows.join(taken, [high, low]).withColumn(each, F.explode(F.sequence(F.lit(1), F.col(copies)))).select(*docs.columns)

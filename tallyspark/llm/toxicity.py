@@ -36,8 +36,8 @@ MAX_STEMS = 400
 LEXICON_VOTERS = 10
 PATTERNS = ("several stems", "stems close together", "shouting")
 VOTERS = LEXICON_VOTERS + len(PATTERNS)
-#: Documents whose label probabilities train the linear classifier.
-MAX_TRAINING = 50_000
+#: Steps of the linear classifier's fit, at most.
+NEWTON_STEPS = 25
 
 
 def words_in(text: str | None) -> list[str]:
@@ -126,18 +126,6 @@ def label_model(votes: np.ndarray, toxic: np.ndarray, other: np.ndarray, unknown
     return chance
 
 
-def fit_linear(rows: np.ndarray, target: np.ndarray, importance: np.ndarray, rounds: int = 25) -> np.ndarray:
-    """Logistic regression by Newton's method on probabilities as labels; the last weight is the constant."""
-    x, weights = np.hstack([rows, np.ones((len(rows), 1))]), np.zeros(rows.shape[1] + 1)
-    penalty = np.full(len(weights), 0.05)
-    penalty[-1] = 1e-6
-    for _ in range(rounds):
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (importance * (p - target)) + penalty * weights
-        weights -= np.linalg.solve((x * (importance * np.maximum(p * (1 - p), 1e-6))[:, None]).T @ x + np.diag(penalty), slope)
-    return weights
-
-
 def vote_rows(bits: np.ndarray) -> np.ndarray:
     return (bits[:, None] >> np.arange(VOTERS) & 1).astype(float)
 
@@ -151,6 +139,50 @@ def feature_rows(stems: list[list[int]], bits: np.ndarray, size: int) -> np.ndar
     return out
 
 
+def summed(parts: DataFrame, size: int) -> np.ndarray:
+    """The sum of float arrays given as binary ``sums``; they are added up in eight tasks first."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size)
+        for batch in batches:
+            for part in batch["sums"]:
+                total += np.frombuffer(part.as_buffer())
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["sums"])
+
+    rows = parts.repartition(8).mapInArrow(add, "sums binary").collect()
+    return sum((np.frombuffer(bytes(r["sums"])) for r in rows), np.zeros(size))
+
+
+def fit_linear(examples: DataFrame, chance: dict[int, float], stems: int) -> np.ndarray:
+    """Logistic regression on probabilities as labels, by Newton's method; the last weight is the constant.
+
+    ``examples`` holds every combination of stems and votes with its number of documents ``n``.
+    Spark adds up slope and curvature over all of them.
+    """
+    size = stems + len(PATTERNS) + 1
+    weights, penalty = np.zeros(size), np.full(size, 0.05)
+    penalty[-1] = 1e-6
+
+    def slopes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((size, size + 1))
+        for batch in batches:
+            bits, n = batch["votes"].to_numpy(), batch["n"].to_numpy().astype(float)
+            x = np.hstack([feature_rows(batch["stems"].to_pylist(), bits, stems), np.ones((len(n), 1))])
+            p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+            target = np.array([chance[b] for b in bits.tolist()])
+            total[:, 0] += x.T @ (n * (p - target))
+            total[:, 1:] += (x * (n * np.maximum(p * (1 - p), 1e-6))[:, None]).T @ x
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["sums"])
+
+    for _ in range(NEWTON_STEPS):
+        sums = summed(examples.mapInArrow(slopes, "sums binary"), size * (size + 1)).reshape(size, size + 1)
+        step = np.linalg.solve(sums[:, 1:] + np.diag(penalty), sums[:, 0] + penalty * weights)
+        weights = weights - step
+        if np.abs(step).max() < 1e-3:
+            break
+    return weights
+
+
 def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """doc_id, held_out, score: the probability that a document is toxic."""
     known = stored(training_labels(labels, "toxic"), "toxicity_labels")
@@ -166,9 +198,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     patterns = voted.join(F.broadcast(known), "doc_id", "left").groupBy("votes").agg(F.count_if(toxic), F.count_if(other), F.count_if(~toxic & ~other)).collect()
     bits, *counts = np.array(patterns, np.int64).T
     chance = dict(zip(bits.tolist(), label_model(vote_rows(bits), *(c.astype(float) for c in counts)).tolist(), strict=True))
-    examples = voted.groupBy("stems", "votes").agg(F.count("*").alias("n")).orderBy(F.desc("n"), F.xxhash64("stems"), "votes").limit(MAX_TRAINING).toPandas()
-    own = examples["votes"].to_numpy()
-    weights = fit_linear(feature_rows(examples["stems"].tolist(), own, len(lexicon)), np.array([chance[b] for b in own.tolist()]), examples["n"].to_numpy(float))
+    examples = stored(voted.groupBy("stems", "votes").agg(F.count("*").alias("n")), "toxicity_examples")
+    weights = fit_linear(examples, chance, len(lexicon))
 
     @F.arrow_udf("double")
     def score(stems: pa.Array, votes: pa.Array) -> pa.Array:

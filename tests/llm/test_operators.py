@@ -97,8 +97,9 @@ def test_benchmark_windows_are_found_exactly(spark):
     got = {r["doc_id"]: (r["n_words"], r["n_hit"], r["items"]) for r in decontamination.overlap_report(make(spark, texts), items).collect()}
     assert got == {0: (14, 11, ["7"]), 1: (11, 0, []), 2: (0, 0, []), 3: (0, 0, []), 4: (1, 1, ["8"]), 5: (22, 22, ["7"])}
     assert sorted(r["doc_id"] for r in decontamination.drop_contaminated(make(spark, texts), items).collect()) == [1, 2, 3]
-    near = decontamination.near_matches(decontamination.search(make(spark, texts), items)[1])
-    assert near.count() >= 3
+    moved = [phrase.replace("zeta", "zeta put in"), phrase.replace("alpha", "omega"), " ".join(reversed(phrase.split()))]
+    report = decontamination.overlap_report(make(spark, [*texts, *moved]), items).collect()
+    assert {r["doc_id"]: r["near_items"] for r in report} == {i: ["7"] if i == 6 else [] for i in range(9)}
 
 
 def test_mix_comes_near_its_targets_and_repeats(spark):
@@ -115,6 +116,16 @@ def test_mix_comes_near_its_targets_and_repeats(spark):
     assert source_mix.take_mix(docs).count() == sum(r["copies"] for r in rows)
 
 
+def test_rows_that_differ_in_nulls_stay_apart(spark):
+    rows = [(1, "a b c", None, "a", 0, "", "", ""), (1, "a b c", "a", None, 0, "", "", "")]
+    assert source_mix.sized_documents(spark.createDataFrame(rows, DOCS)).select("row_high", "row_low").distinct().count() == 2
+
+
+def test_equal_scores_share_their_probability():
+    raw, probability = quality_model.isotonic(np.array([0.5, 0.5, 0.5, 0.5, 0.2, 0.9]), np.array([0, 1, 0, 0, 0, 1]))
+    assert raw.tolist() == [0.2, 0.5, 0.9] and probability.tolist() == [0, 0.25, 1]
+
+
 def test_flight_keeps_expected_totals():
     sizes, chances = [3, 5, 9, 2, 7, 4, 6, 8] * 50, [0.3] * 400
     taken = source_mix.flight(sizes, chances, random.Random(1), last=False)
