@@ -1,7 +1,8 @@
 """Personal data replaced by surrogates of the same type and format.
 
 Detected are e-mail addresses, phone numbers, IPv4 addresses, payment card numbers, social
-security numbers, access keys, assigned passwords and tokens, and names after a title. A
+security numbers, access keys, assigned passwords and tokens, and names after a title; later
+mentions of any part of such a name in the same text are replaced with it. A
 surrogate depends on a secret key and the value alone, so a value is replaced alike in all
 documents and mentions stay linked.
 
@@ -11,7 +12,8 @@ their first digit and the validity of their check digit. Other surrogates are ma
 hashes. As these could meet, a check over all values of the corpus looks for different values
 with one surrogate, and gives all but one of them another try. Given names and surnames are
 checked each on their own: a surname has one surrogate wherever it stands, and people who
-share it keep different given names. Names match the title's gender and the script.
+share it keep different given names. Names match the title's gender and the script; after a title for
+both, given names in -a and -я count as female.
 
 Everything is built from Spark's own functions.
 
@@ -32,6 +34,12 @@ from tallyspark.llm.common import free_name
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 MALE_TITLES = ("Mr", "Herr", "Señor", "Monsieur", "Господин")
 FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Señora", "Madame", "Госпожа")
+OTHER_TITLES = ("Dr", "Prof", "Professor", "Доктор", "Профессор")
+TITLE = "|".join(MALE_TITLES + FEMALE_TITLES + OTHER_TITLES)
+#: One word of a name, which is no further title.
+NAME_WORD = rf"(?!(?:{TITLE})(?!\p{{L}}))\p{{Lu}}[\p{{L}}'-]+"
+#: International dialling codes: those of one and two digits; all others have three.
+COUNTRY_CODE = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 #: What is looked for, the more specific first.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
@@ -41,7 +49,7 @@ PATTERNS = {
     "phone": r"(?<![\d.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[.-])\d{3,4}[ .-]\d{3,4}(?!\d)|(?<![\d.])\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "card": r"(?<![\dA-Za-z])\d(?:[ -]?\d){12,18}(?![\dA-Za-z])",
-    "name": rf"(?<!\p{{L}})(?:{'|'.join(MALE_TITLES + FEMALE_TITLES)})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
+    "name": rf"(?<!\p{{L}})(?:{TITLE})\.? {NAME_WORD}(?: {NAME_WORD}){{0,3}}",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 #: Stands around each entity while a text is taken apart; where a text has it itself, it is doubled.
@@ -142,7 +150,7 @@ class Surrogates:
         return F.array_join(F.zip_with(gaps, F.split(digits, "(?<=.)(?=.)"), lambda gap, digit: F.concat(gap, F.coalesce(digit, F.lit("")))), "")
 
     def phone(self, value: Column) -> Column:
-        country = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .-])", 0)
+        country = F.coalesce(F.nullif(F.regexp_extract(value, r"^\+\d{1,3}(?=[ .-])", 0), F.lit("")), F.regexp_extract(value, COUNTRY_CODE, 0))
         rest = F.substr(value, F.length(country) + 1)
         return F.concat(country, self.refilled(rest, self.digits(F.regexp_replace(rest, r"\D", ""))))
 
@@ -171,13 +179,16 @@ class Surrogates:
 
     def name(self, value: Column) -> Column:
         words = F.split(value, " ")
-        male = F.regexp_replace(words[0], r"\.$", "").isin(*MALE_TITLES)
-        last = F.element_at(words, -1)
+        title, last = F.regexp_replace(words[0], r"\.$", ""), F.element_at(words, -1)
+        male = title.isin(*MALE_TITLES) | (title.isin(*OTHER_TITLES) & ~words[1].rlike("[aя]$"))
 
         def written(script: str) -> Column:
-            surname, code = F.initcap(syllables(self.hashed(last), script)), self.hashed(words[1])
-            given = F.when(male, GIVEN_NAMES["m", script].pick(code)).otherwise(GIVEN_NAMES["f", script].pick(code))
-            return F.when(F.size(words) > 2, F.concat_ws(" ", words[0], given, surname)).otherwise(F.concat_ws(" ", words[0], surname))
+            def given(word: Column) -> Column:
+                code = self.hashed(word)
+                return F.when(male, GIVEN_NAMES["m", script].pick(code)).otherwise(GIVEN_NAMES["f", script].pick(code))
+
+            surname = F.initcap(syllables(self.hashed(last), script))
+            return F.concat_ws(" ", words[0], F.transform(F.slice(words, F.lit(2), F.size(words) - 2), given), surname)
 
         return F.when(last.rlike(r"^\p{IsCyrillic}"), written("cyrillic")).otherwise(written("latin"))
 
@@ -213,10 +224,10 @@ def retries(docs: DataFrame, key: str, text: str = "text") -> dict[str, int]:
     secret = F.regexp_replace(value, r"^(?i:[a-z_-]+\s{0,3}[=:]\s{0,3}[\"']?)|^A[KS]IA", "")
     words = F.split(value, " ")
     surname = F.struct(F.element_at(words, -1).alias("part"), F.lit(False).alias("given"))
-    given = F.struct(F.when(F.size(words) > 2, words[1]).alias("part"), F.lit(True).alias("given"))
+    given = F.transform(F.slice(words, F.lit(2), F.size(words) - 2), lambda w: F.struct(w.alias("part"), F.lit(True).alias("given")))
     whole = F.when(value.contains("@") & value.rlike(f"^(?:{PATTERNS['email']})$"), F.lower(value)).otherwise(secret)
     named = value.rlike(f"^(?:{PATTERNS['name']})$")
-    each = F.when(named, F.array(surname, given)).otherwise(F.array(F.struct(whole.alias("part"), F.lit(False).alias("given"))))
+    each = F.when(named, F.concat(F.array(surname), given)).otherwise(F.array(F.struct(whole.alias("part"), F.lit(False).alias("given"))))
     parts = hashed_values(docs, text).select(value, F.inline(each)).where("part IS NOT NULL").groupBy("part", "given").agg(F.min("value").alias("value"))
     tries: dict[str, int] = {}
     while True:
@@ -233,10 +244,25 @@ def retries(docs: DataFrame, key: str, text: str = "text") -> dict[str, int]:
             raise ValueError("too many values share surrogates; short passwords may be the cause")
 
 
+def name_parts(pieces: Column) -> Column:
+    """The words of all names among the entities of a text, each with its surrogate: ``old, new``."""
+    names = F.filter(pieces, lambda piece, i: (i % 2 == 1) & piece["old"].rlike(f"^(?:{PATTERNS['name']})$"))
+    words = F.transform(names, lambda n: F.arrays_zip(F.slice(F.split(n["old"], " "), 2, 9).alias("old"), F.slice(F.split(n["new"], " "), 2, 9).alias("new")))
+    return F.array_distinct(F.flatten(words))
+
+
+def mentions_replaced(piece: Column, names: Column) -> Column:
+    """Plain text with each word that is part of a known name replaced by its surrogate."""
+    words = F.split(piece, r"(?<![\p{L}'-])(?=\p{Lu})|(?<=[\p{L}'-])(?![\p{L}'-])", -1)
+    own = F.transform(words, lambda w: F.array_position(names["old"], F.regexp_replace(w, "['’]s?$", "")))
+    return F.array_join(F.zip_with(words, own, lambda w, i: F.when(i > 0, F.concat(F.get(names["new"], (i - 1).cast("int")), F.regexp_extract(w, "['’]s?$", 0))).otherwise(w)), "")
+
+
 def with_surrogates(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``docs`` with personal data in ``text`` replaced; a new column ``n_entities`` says how many values were."""
-    made, pieces, count = Surrogates(key, retries(docs, key, text)), free_name(docs, "pieces"), free_name(docs, "n_entities")
-    apart = docs.withColumn(pieces, taken_apart(F.col(text)))
-    joined = F.array_join(F.transform(pieces, lambda piece, i: F.when(i % 2 == 1, made.of(piece)).otherwise(piece)), "")
-    entities = F.coalesce(F.size(F.filter(pieces, lambda piece, i: (i % 2 == 1) & (piece != ""))), F.lit(0))
-    return apart.withColumns({count: F.when(F.col(text).isNull(), 0).otherwise(entities), text: F.when(F.size(pieces) > 1, joined).otherwise(F.col(text))}).drop(pieces)
+    made, pieces, count, names = Surrogates(key, retries(docs, key, text)), *(free_name(docs, x) for x in ("pieces", "n_entities", "name_parts"))
+    new = F.transform(pieces, lambda piece, i: F.struct(piece.alias("old"), F.when(i % 2 == 1, made.of(piece)).otherwise(piece).alias("new")))
+    apart = docs.withColumn(pieces, taken_apart(F.col(text))).withColumn(pieces, F.when(F.size(pieces) > 1, new)).withColumn(names, name_parts(F.col(pieces)))
+    told = F.transform(pieces, lambda piece, i: F.when((i % 2 == 0) & (F.size(names) > 0), mentions_replaced(piece["new"], F.col(names))).otherwise(piece["new"]))
+    entities = F.coalesce(F.size(F.filter(pieces, lambda piece, i: (i % 2 == 1) & (piece["old"] != ""))), F.lit(0))
+    return apart.withColumns({count: F.when(F.col(pieces).isNull(), 0).otherwise(entities), text: F.coalesce(F.array_join(told, ""), F.col(text))}).drop(pieces, names)

@@ -259,6 +259,20 @@ def test_people_of_one_surname_stay_apart(spark, monkeypatch, syllables):
     assert all(given in surrogates.GIVEN_NAMES["m", "latin"] for _, given, _ in got)
 
 
+def test_no_part_of_a_name_or_number_is_left(spark):
+    # Names and numbers are made up for the test.
+    texts = ["Mr Miller wrote. Later Miller said no, as Miller's friends and Millerton did.", "Mr John Michael Smith and John", "Dr. Jane Porter met Prof. Dr. Porter", "+15551234567 +4915112345678", "Господин Иван Петров, Петров"]
+    got = [r["text"] for r in surrogates.with_surrogates(make(spark, texts), "key").orderBy("doc_id").collect()]
+    first, second, third = re.fullmatch(r"Mr (\w+) wrote\. Later (\w+) said no, as (\w+)'s friends and Millerton did\.", got[0]).groups()
+    assert first == second == third != "Miller"
+    john, michael, smith, again = re.fullmatch(r"Mr (\w+) (\w+) (\w+) and (\w+)", got[1]).groups()
+    assert john == again and not {john, michael, smith} & {"John", "Michael", "Smith"} and len({john, michael, smith}) == 3
+    jane, porter, other = re.fullmatch(r"Dr\. (\w+) (\w+) met Prof\. Dr\. (\w+)", got[2]).groups()
+    assert porter == other != "Porter" and jane != "Jane"
+    assert re.fullmatch(r"\+1\d{10} \+49\d{11}", got[3]) and "5551234567" not in got[3]
+    assert "Петров" not in got[4] and got[4].split()[-1] == got[4].split()[2].rstrip(",")
+
+
 def test_permutations_keep_values_apart(spark):
     made = surrogates.Surrogates("key")
     numbers = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("v")).select("v", made.digits(F.col("v")).alias("s")).collect()
