@@ -3,6 +3,9 @@
 Each stage takes the session, the documents its predecessor kept and the folder of tables,
 and returns a DataFrame; ``run`` writes it as Parquet under the shared folder and rereads it
 for the next stage. All stages but the last return the columns of ``documents``.
+
+Odd rows: documents without a text have no words and go with the first stage; of repeated rows one
+stays; rows without an id take part like others; empty tables give an empty result.
 """
 
 from __future__ import annotations
