@@ -36,8 +36,8 @@ from pyspark.sql import functions as F
 from tallyspark.session import stored, work_dir
 
 END_ID = 2
-#: Text pieces whose ids are kept in memory by each worker.
-MAX_CACHED = 1_000_000
+#: Text pieces whose ids are kept in memory by each worker, in two generations of up to so many.
+MAX_CACHED = 750_000
 MARKS = frozenset(".,;:!?")
 #: Ids of one file that a task reads, about, and records that it reads before it passes them on.
 PART_TOKENS, READ_AT_ONCE = 20_000_000, 1_000
@@ -58,6 +58,7 @@ class Encoder(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.older: dict[str, bytes] = {}
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
 
@@ -65,7 +66,10 @@ class Encoder(dict):
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, f"<u{self.width}").tobytes()
 
     def __missing__(self, piece: str) -> bytes:
-        """Encode a new piece; its words are shared with other pieces."""
+        """Encode a new piece, unless the older generation has it; its words are shared with other pieces."""
+        if (known := self.older.get(piece)) is not None:
+            self[piece] = known
+            return known
         if piece == " " or piece[1:2].isspace() or piece[-1:].isspace():
             raise ValueError("white space next to a space")
         parts = parts_of(piece)
@@ -77,7 +81,8 @@ class Encoder(dict):
         """The ids of a text, as little-endian integers of ``width`` bytes."""
         if not text:
             return b""
-        if len(self) > MAX_CACHED:
+        if len(self) > MAX_CACHED:  # pieces not used since the last time are forgotten
+            self.older = dict(self)
             self.clear()
         if "\0" not in text and not any(token in text for token in self.added):
             try:
