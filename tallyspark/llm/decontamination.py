@@ -117,10 +117,12 @@ def candidate_starts(postings: DataFrame, rare: DataFrame) -> DataFrame:
     The terms of all but very large benchmarks go to the postings, so a term that stands in a third
     of the documents is not brought together.
     """
+    beside = (F.substring_index(F.rtrim("text_before"), " ", -1) == F.substring_index(F.rtrim("before"), " ", -1)) | (
+        F.substring_index("text_after", " ", 3) == F.substring_index("after", " ", 3))
     flat = postings.select("row_high", "row_low", F.inline("postings")).withColumnsRenamed({"before": "text_before", "after": "text_after"})
     return flat.join(broadcast_if_small(rare, MAX_SENT_TERMS), "term").select(
         "row_high", "row_low", "item_id", "length", "needed", "offset", (F.col("position") - F.col("offset")).alias("start"),
-        (F.endswith("text_before", "before") & F.startswith("text_after", "after")).alias("fits"), F.concat("before", F.ltrim("after")).alias("window"),
+        (F.endswith("text_before", "before") & F.startswith("text_after", "after")).alias("fits"), beside.alias("beside"), F.concat("before", F.ltrim("after")).alias("window"),
     )
 
 
@@ -131,12 +133,13 @@ def phrase_matches(starts: DataFrame) -> DataFrame:
 
 
 def near_matches(starts: DataFrame, slack: int = 3) -> DataFrame:
-    """row_high, row_low, item_id: documents where both rare terms of a window stand up to about ``slack`` words from their places.
+    """row_high, row_low, item_id: documents where both rare terms of a window stand up to about ``slack`` words from their places,
+    each beside a word that it stands beside in the window.
 
     Starts are put in bins of ``slack`` words; the second term also counts in the bins beside its own.
     """
     bins = F.floor(F.col("start") / slack)
-    second = starts.groupBy("row_high", "row_low", "item_id", "window", "offset", "needed", bins.alias("bin")).count()
+    second = starts.where("beside AND needed = 2").groupBy("row_high", "row_low", "item_id", "window", "offset", "needed", bins.alias("bin")).count()
     spread = second.withColumn("bin", F.explode(F.array(F.col("bin"), F.col("bin") + 1)))
     return spread.groupBy("row_high", "row_low", "item_id", "window", "needed", "bin").agg(F.count_distinct("offset").alias("found")).where("found = needed").select("row_high", "row_low", "item_id").distinct()
 
