@@ -37,12 +37,19 @@ from tallyspark.session import stored, work_dir
 
 END_ID = 2
 #: Text pieces whose ids are kept in memory by each worker, in two generations of up to so many.
-MAX_CACHED = 750_000
+MAX_CACHED = 450_000
 MARKS = frozenset(".,;:!?")
 #: Ids of one file that a task reads, about, and records that it reads before it passes them on.
 PART_TOKENS, READ_AT_ONCE = 20_000_000, 1_000
 
 
+def byte_letters() -> dict[int, str]:
+    """The letters by which byte-level tokenizers write bytes: printable ones as they are, others from U+0100 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
 class Encoder(dict):
     """Encodes texts with a byte-level BPE tokenizer; maps pieces of text to their ids.
 
@@ -55,10 +62,13 @@ class Encoder(dict):
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.older: dict[str, bytes] = {}
+        self.merge = self.tokenizer.model.tokenize if self.tokenizer.normalizer is None and isinstance(self.tokenizer.pre_tokenizer, ByteLevel) else None
+        self.letters = byte_letters()
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
 
@@ -72,6 +82,10 @@ class Encoder(dict):
             return known
         if piece == " " or piece[1:2].isspace() or piece[-1:].isspace():
             raise ValueError("white space next to a space")
+        if self.merge and piece.lstrip(" ").isalpha() and max(piece) < "\u0250":  # one word of Latin letters, which is never split before merging
+            ids = [t.id for t in self.merge(piece.encode().decode("latin-1").translate(self.letters))]
+            self[piece] = packed = struct.pack(f"<{len(ids)}{'H' if self.width == 2 else 'I'}", *ids)
+            return packed
         parts = parts_of(piece)
         ids = self.whole(piece) if len(parts) == 1 else b"".join([self[p] if p != "\n" else self.whole(p) for p in parts])
         self[piece] = ids
