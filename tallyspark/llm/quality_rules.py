@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm.common import free_name, per_value, word_hashes, words_of
+from tallyspark.session import stored
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -155,7 +156,11 @@ def measured_documents(docs: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the documents that the rules reject; columns unchanged."""
-    cutoffs = calibrate(measured_documents(docs), labels)
+    """``docs`` without the documents that the rules reject; columns unchanged.
+
+    Texts are measured once and stored with their measures, as measuring takes longer than writing.
+    """
     m = free_name(docs, "measures")
-    return docs.withColumn(m, measures("text")).where(passes(F.col(m), F.col("lang"), cutoffs)).drop(m)
+    measured = stored(docs.withColumn(m, measures("text")), "measured_documents")
+    cutoffs = calibrate(measured.select("doc_id", "lang", F.col(m).alias("m")), labels)
+    return measured.where(passes(F.col(m), F.col("lang"), cutoffs)).select(*docs.columns)

@@ -37,29 +37,38 @@ LANDINGS = 20
 UNITS = "source string, doc_id string, row_high bigint, row_low bigint, size bigint, copies bigint, chance double"
 
 
+def in_order(sources: DataFrame) -> DataFrame:
+    """``sources`` with ``position``, counted from 0 by code point of the source, null last.
+
+    The sorted rows are numbered within their partitions; only the partitions' sizes are added up in one task.
+    """
+    ordered = sources.orderBy(F.col("source").asc_nulls_last()).withColumn("row", F.monotonically_increasing_id())
+    numbered = stored(ordered.withColumn("part", F.shiftright("row", 33)), "mix_sources")
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = numbered.groupBy("part").agg(F.count("*").alias("n")).select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    return numbered.join(starts, "part").withColumn("position", F.col("start") + F.col("row") - F.shiftleft("part", 33)).drop("row", "part", "start")
+
+
 def source_targets(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
     """source, n_documents, source_size, target: words to take from each source.
 
     Sources, ordered by code point with null last, weigh ``weights`` in turn and share the
     size of all documents. No target exceeds ``max_repeats`` times its source's size; what is
-    above is shared again by weight. That is a common level times the weight, cut at the
-    limit: sources reach their limit in order of limit per weight, which fixes the level.
-    The windows run over one row per source.
+    above is shared again by weight. Targets are thus a common level times the weight, cut at
+    the limit. The level rises with each round of sharing until no further source reaches its limit.
     """
-    everything = Window.partitionBy()
-    order = everything.orderBy(F.col("source").asc_nulls_last())
-    by_limit = everything.orderBy(F.col("limit") / F.col("weight"), "position")
-    turn = F.pmod(F.col("position") - 1, F.lit(len(weights)))
     totals = sized.groupBy("source").agg(F.count("*").alias("n_documents"), F.sum("size").alias("source_size"))
-    ranked = totals.withColumn("position", F.row_number().over(order)).withColumn("weight", F.element_at(F.array(*map(F.lit, weights)), (turn + 1).cast("int")))
-    ranked = ranked.withColumn("limit", max_repeats * F.col("source_size"))
-    before = by_limit.rowsBetween(Window.unboundedPreceding, -1)
-    from_here = by_limit.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    level = (F.sum("source_size").over(everything) - F.coalesce(F.sum("limit").over(before), F.lit(0))) / F.sum("weight").over(from_here)
-    levels = ranked.withColumn("level", level).withColumn("free", F.col("level") * F.col("weight") <= F.col("limit"))
-    common = F.min(F.when(F.col("free"), F.struct(F.col("limit") / F.col("weight"), "position", "level"))).over(everything)["level"]
-    target = F.least(F.coalesce(common * F.col("weight"), F.col("limit").cast("double")), F.col("limit").cast("double"))
-    return levels.select("source", "n_documents", "source_size", target.alias("target"))
+    turn = (F.pmod("position", F.lit(len(weights))) + 1).cast("int")
+    ranked = in_order(totals).withColumn("weight", F.element_at(F.array(*map(F.lit, weights)), turn)).withColumn("limit", max_repeats * F.col("source_size"))
+    ranked, level = stored(ranked.drop("position"), "mix_weights"), 0.0
+    while True:
+        share = F.lit(level) * F.col("weight")
+        full = F.col("limit") < share
+        total, used, weight = ranked.agg(F.sum("source_size"), F.sum(F.when(full, F.col("limit"))), F.sum(F.when(~full, F.col("weight")))).first()
+        risen = ((total or 0) - (used or 0)) / weight if weight else level
+        if risen <= level:
+            return ranked.select("source", "n_documents", "source_size", F.least(share, F.col("limit").cast("double")).alias("target"))
+        level = risen
 
 
 def flight(sizes: list[int], chances: list[float], draw: random.Random, last: bool) -> list[float]:
@@ -120,7 +129,7 @@ def settler(seed: int, level: int, last: bool) -> Callable[[pd.DataFrame], pd.Da
 def mix(docs: DataFrame, seed: int = 7) -> DataFrame:
     """One row per document: source, doc_id, row_high, row_low, size, copies, source_size, target."""
     sized = stored(sized_documents(docs), "mix_sizes")
-    targets = stored(source_targets(sized), "mix_targets")
+    targets = source_targets(sized)
     largest = targets.agg(F.max("n_documents")).first()[0] or 0
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     same_source = sized["source"].eqNullSafe(targets["source"])

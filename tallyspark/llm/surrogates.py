@@ -10,7 +10,7 @@ Numbers and addresses go through a keyed permutation of all values of their leng
 fixed points: different numbers stay different, and none stays as it is. Card numbers keep
 their first digit and the validity of their check digit. Other surrogates are made from keyed
 hashes. As these could meet, a check over all values of the corpus looks for different values
-with one surrogate, and gives all but one of them another try. Given names and surnames are
+with one surrogate, and gives all but one of them another try, however many there are. Given names and surnames are
 checked each on their own: a surname has one surrogate wherever it stands, and people who
 share it keep different given names. Names match the title's gender and the script; after a title for
 both, given names in -a and -я count as female.
@@ -30,6 +30,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm.common import free_name
+from tallyspark.operators.joins import row_count_at_most
+from tallyspark.session import stored
 
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 MALE_TITLES = ("Mr", "Herr", "Señor", "Monsieur", "Господин")
@@ -59,8 +61,10 @@ SURNAME_LETTERS = {"latin": ("bcdfghjklmnprstv", "aeiouaeiouaeioua"), "cyrillic"
 HEX = "0123456789abcdef"
 #: Length of the made-up part of names: enough for billions of different ones.
 SYLLABLES = 5
-#: Values that had to be tried again, at most; hashes of 31 bits and more make these rare.
-MAX_RETRIES = 10_000
+#: A secret grows by one character with each try after so many, as there may be more short ones than surrogates.
+SAME_LENGTH_TRIES = 3
+#: Up to so many mentions of values tried again are sent to all tasks; such values are short. More are joined to their texts.
+MAX_BROADCAST_MENTIONS = 200_000
 
 
 def syllables(code: Column, script: str) -> Column:
@@ -94,11 +98,14 @@ GIVEN_NAMES = {
 
 
 class Surrogates:
-    """Column expressions for surrogates under one secret key."""
+    """Column expressions for surrogates under one secret key.
 
-    def __init__(self, key: str, retries: dict[str, int] | None = None):
+    ``tries`` is a map from hashed values to how often they were tried again; others are missing, null or 0.
+    """
+
+    def __init__(self, key: str, tries: Column | None = None):
         draw = [int.from_bytes(hashlib.sha256(f"{key}/{i}".encode()).digest(), "big") for i in range(6)]
-        self.key, self.retries = key, retries or {}
+        self.key, self.tries = key, tries
         self.factor = draw[0] % 10**17 * 10 + (1, 3, 7, 9)[draw[0] % 4]
         self.inverse = pow(self.factor, -1, 10**18)
         self.offset, self.shift = draw[1] % 10**18, draw[2] % 10**17 * 10 + 1 + draw[2] % 9
@@ -108,10 +115,7 @@ class Surrogates:
 
     def hashed(self, value: Column) -> Column:
         """128 hexadecimal digits that depend on the key, the value and how often it was tried."""
-        again = F.lit("")
-        if self.retries:
-            tries = F.create_map(*[F.lit(x) for pair in self.retries.items() for x in pair])
-            again = F.coalesce(tries[value].cast("string"), again)
+        again = F.lit("") if self.tries is None else F.when(self.tries[value] > 0, self.tries[value].cast("string")).otherwise("")
         return F.sha2(F.concat(F.lit(f"{self.key}\x02"), value, F.lit("\x02"), again), 512)
 
     def digits(self, value: Column) -> Column:
@@ -171,10 +175,13 @@ class Surrogates:
         return F.concat(self.letters(whole, 16), tail, F.lit("@"), self.letters(domain, 8), F.lit(".example.org"))
 
     def secret(self, value: Column) -> Column:
-        """As long as before; hexadecimal values stay so, others turn into letters."""
+        """As long as before, unless tried often; hexadecimal values stay so, others turn into letters."""
         start = F.regexp_extract(value, r"^(?i:[a-z_-]+\s{0,3}[=:]\s{0,3}[\"']?)|^A[KS]IA", 0)
         old = F.substr(value, F.length(start) + 1)
-        new = F.left(F.repeat(self.hashed(old), F.ceil(F.length(old) / 128).cast("int")), F.length(old))
+        size = F.length(old)
+        if self.tries is not None:
+            size += F.greatest(F.coalesce(self.tries[old], F.lit(0)) - SAME_LENGTH_TRIES, F.lit(0))
+        new = F.left(F.repeat(self.hashed(old), F.ceil(size / 128).cast("int")), size)
         return F.concat(start, F.when(old.rlike("^[0-9a-f]+$"), new).when(old.rlike("^[0-9A-Z]+$"), F.translate(F.upper(new), "01", "XY")).otherwise(F.translate(new, HEX, "ghijkmnpqrstuvwx")))
 
     def name(self, value: Column) -> Column:
@@ -212,14 +219,13 @@ def taken_apart(text: Column) -> Column:
     return F.split(F.regexp_replace(F.replace(text, F.lit(MARK), F.lit(MARK * 2)), f"({ANY})", f"{MARK}$1{MARK}"), MARK, -1)
 
 
-def hashed_values(docs: DataFrame, text: str) -> DataFrame:
-    """value: the distinct entities of all texts whose surrogates come from hashes."""
-    found = docs.select(F.explode(F.regexp_extract_all(F.col(text), F.lit(f"({'|'.join(PATTERNS[k] for k in ('email', 'secret', 'access_key', 'name'))})"), F.lit(1))).alias("value"))
-    return found.distinct()
-
+def hashed_parts(docs: DataFrame, text: str, *keys: Column) -> DataFrame:
+    """What surrogates are hashed from: ``part``, whether it is a ``given`` name, and a ``value`` that has it.
 
-def retries(docs: DataFrame, key: str, text: str = "text") -> dict[str, int]:
-    """The hashed parts that must be tried again so that no two different ones share a surrogate."""
+    One row for each different part of all texts, or of those with equal ``keys``.
+    """
+    kinds = "|".join(PATTERNS[k] for k in ("email", "secret", "access_key", "name"))
+    found = docs.select(*keys, F.explode(F.regexp_extract_all(F.col(text), F.lit(f"({kinds})"), F.lit(1))).alias("value")).distinct()
     value = F.col("value")
     secret = F.regexp_replace(value, r"^(?i:[a-z_-]+\s{0,3}[=:]\s{0,3}[\"']?)|^A[KS]IA", "")
     words = F.split(value, " ")
@@ -228,20 +234,34 @@ def retries(docs: DataFrame, key: str, text: str = "text") -> dict[str, int]:
     whole = F.when(value.contains("@") & value.rlike(f"^(?:{PATTERNS['email']})$"), F.lower(value)).otherwise(secret)
     named = value.rlike(f"^(?:{PATTERNS['name']})$")
     each = F.when(named, F.concat(F.array(surname), given)).otherwise(F.array(F.struct(whole.alias("part"), F.lit(False).alias("given"))))
-    parts = hashed_values(docs, text).select(value, F.inline(each)).where("part IS NOT NULL").groupBy("part", "given").agg(F.min("value").alias("value"))
-    tries: dict[str, int] = {}
+    own = [c for c in found.columns if c != "value"]
+    return found.select(*own, value, F.inline(each)).where("part IS NOT NULL").groupBy(*own, "part", "given").agg(F.min("value").alias("value"))
+
+
+def retries(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
+    """part, tries: the hashed parts to be tried again so that no two different ones share a surrogate."""
+    parts = stored(hashed_parts(docs, text).withColumn("tries", F.lit(0)), "surrogate_parts")
     while True:
-        made = Surrogates(key, tries)
-        other = F.regexp_extract(made.of(value), r"(?:^(?i:[a-z_-]+\s{0,3}[=:]\s{0,3}[\"']?)|^A[KS]IA|^.* |^)(.+)$", 1)
+        made = Surrogates(key, F.create_map("part", "tries"))
+        other = F.regexp_extract(made.of(F.col("value")), r"(?:^(?i:[a-z_-]+\s{0,3}[=:]\s{0,3}[\"']?)|^A[KS]IA|^.* |^)(.+)$", 1)
         surrogate = F.when(F.col("given"), GIVEN_NAMES["m", "latin"].pick(made.hashed(F.col("part")))).otherwise(other)
-        clash = parts.groupBy(surrogate.alias("surrogate")).agg(F.count("*").alias("n"), F.min("part").alias("keeps")).where("n > 1")
-        again = parts.withColumn("surrogate", surrogate).join(clash, "surrogate").where("part <> keeps").select("part").limit(MAX_RETRIES + 1).collect()
-        if not again:
-            return tries
-        for row in again:
-            tries[row["part"]] = tries.get(row["part"], 0) + 1
-        if len(tries) > MAX_RETRIES:
-            raise ValueError("too many values share surrogates; short passwords may be the cause")
+        named = stored(parts.select("part", surrogate.alias("surrogate")), "surrogate_names")
+        clash = named.groupBy("surrogate").agg(F.min("part").alias("keeps"), F.max("part").alias("most")).where("keeps <> most")
+        again = stored(named.join(clash, "surrogate").where("part <> keeps").select("part", F.lit(1).alias("more")).distinct(), "surrogate_clashes")
+        if again.isEmpty():
+            return parts.where("tries > 0").select("part", "tries").distinct()
+        parts = stored(parts.join(again, "part", "left").select("part", "given", "value", (F.col("tries") + F.coalesce("more", F.lit(0))).alias("tries")), "surrogate_parts")
+
+
+def with_tries(docs: DataFrame, again: DataFrame, text: str, tries: str) -> DataFrame:
+    """``docs`` with a column ``tries``: a map of the values in its text that are tried again, or null."""
+    high, low = free_name(docs, "text_high"), free_name(docs, "text_low")
+    keys = [F.xxhash64(text).alias(high), F.xxhash64(F.lit(1), text).alias(low)]
+    mentions = stored(hashed_parts(docs, text, *keys).select(high, low, "part").distinct().join(again, "part"), "surrogate_mentions")
+    maps = mentions.groupBy(high, low).agg(F.map_from_entries(F.collect_list(F.struct("part", "tries"))).alias(tries))
+    if row_count_at_most(mentions, MAX_BROADCAST_MENTIONS):
+        maps = F.broadcast(maps)
+    return docs.select("*", *keys).join(maps, [high, low], "left").drop(high, low)
 
 
 def name_parts(pieces: Column) -> Column:
@@ -260,9 +280,12 @@ def mentions_replaced(piece: Column, names: Column) -> Column:
 
 def with_surrogates(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``docs`` with personal data in ``text`` replaced; a new column ``n_entities`` says how many values were."""
-    made, pieces, count, names = Surrogates(key, retries(docs, key, text)), *(free_name(docs, x) for x in ("pieces", "n_entities", "name_parts"))
+    pieces, count, names, tries = (free_name(docs, x) for x in ("pieces", "n_entities", "name_parts", "tries"))
+    again, made = retries(docs, key, text), Surrogates(key)
+    if not again.isEmpty():
+        docs, made = with_tries(docs, again, text, tries), Surrogates(key, F.col(tries))
     new = F.transform(pieces, lambda piece, i: F.struct(piece.alias("old"), F.when(i % 2 == 1, made.of(piece)).otherwise(piece).alias("new")))
     apart = docs.withColumn(pieces, taken_apart(F.col(text))).withColumn(pieces, F.when(F.size(pieces) > 1, new)).withColumn(names, name_parts(F.col(pieces)))
     told = F.transform(pieces, lambda piece, i: F.when((i % 2 == 0) & (F.size(names) > 0), mentions_replaced(piece["new"], F.col(names))).otherwise(piece["new"]))
     entities = F.coalesce(F.size(F.filter(pieces, lambda piece, i: (i % 2 == 1) & (piece["old"] != ""))), F.lit(0))
-    return apart.withColumns({count: F.when(F.col(pieces).isNull(), 0).otherwise(entities), text: F.coalesce(F.array_join(told, ""), F.col(text))}).drop(pieces, names)
+    return apart.withColumns({count: F.when(F.col(pieces).isNull(), 0).otherwise(entities), text: F.coalesce(F.array_join(told, ""), F.col(text))}).drop(pieces, names, tries)

@@ -116,6 +116,24 @@ def test_mix_comes_near_its_targets_and_repeats(spark):
     assert source_mix.take_mix(docs).count() == sum(r["copies"] for r in rows)
 
 
+def test_targets_of_many_sources(spark):
+    """Sources of very unequal size, sorted in several tasks, against sharing the excess by hand."""
+    own = {f"s{i:03}": int(10_000 / (i % 37 + 1) ** 2) * (i % 5 > 0) for i in range(300)} | {None: 7}
+    weight, free, target = {s: i % 3 + 1 for i, s in enumerate(own)}, set(own), {}
+    while free:
+        rest, total = sum(own.values()) - sum(target.values()), sum(weight[s] for s in free)
+        full = {s for s in free if rest * weight[s] / total > 3 * own[s]}
+        target |= {s: 3 * own[s] if full else rest * weight[s] / total for s in full or free}
+        free -= full or free
+    rows = spark.createDataFrame(list(own.items()), "source string, size bigint").repartition(5)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # keep several sorted partitions
+    try:
+        found = {r["source"]: r["target"] for r in source_mix.source_targets(rows).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert found == pytest.approx(target)
+
+
 def test_rows_that_differ_in_nulls_stay_apart(spark):
     rows = [(1, "a b c", None, "a", 0, "", "", ""), (1, "a b c", "a", None, 0, "", "", "")]
     assert source_mix.sized_documents(spark.createDataFrame(rows, DOCS)).select("row_high", "row_low").distinct().count() == 2
@@ -259,6 +277,19 @@ def test_people_of_one_surname_stay_apart(spark, monkeypatch, syllables):
     assert all(given in surrogates.GIVEN_NAMES["m", "latin"] for _, given, _ in got)
 
 
+@pytest.mark.parametrize("broadcast", [200_000, 0])
+def test_short_secrets_stay_apart(spark, monkeypatch, broadcast):
+    """Twenty thousand passwords of six characters have some equal hashes; these are told apart by another try, here with one more character."""
+    monkeypatch.setattr(surrogates, "MAX_BROADCAST_MENTIONS", broadcast)
+    monkeypatch.setattr(surrogates, "SAME_LENGTH_TRIES", 0)
+    # The passwords are made up for the test.
+    docs = spark.range(20_000).select(F.concat(F.lit("password="), F.lpad(F.lower(F.hex("id")), 6, "0")).alias("text"), "id", F.lit("x").alias("tries"))
+    assert surrogates.retries(docs, "key").count() > 3
+    made = surrogates.with_surrogates(docs, "key")
+    lengths = {r["n"]: r["values"] for r in made.groupBy(F.length("text").alias("n")).agg(F.countDistinct("text").alias("values")).collect()}
+    assert sum(lengths.values()) == 20_000 and set(lengths) == {15, 16} and made.columns == [*docs.columns, "n_entities"]
+
+
 def test_no_part_of_a_name_or_number_is_left(spark):
     # Names and numbers are made up for the test.
     texts = ["Mr Miller wrote. Later Miller said no, as Miller's friends and Millerton did.", "Mr John Michael Smith and John", "Dr. Jane Porter met Prof. Dr. Porter", "+15551234567 +4915112345678", "Господин Иван Петров, Петров"]
