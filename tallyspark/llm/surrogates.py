texts_with_surrogates: look for personal data only where it can begin

Symptom: Replacing personal data took 1039 CPU seconds per GB of documents, nearly all of it in the JVM.
Evidence: The two scans of the texts took all but 1 of 94 seconds; eight long patterns were tried at every character, also inside words.
Fix: The search checks the place first and tries only patterns that can begin there; texts without an @ are not searched for e-mail addresses.
Effect: at 0.6 GB of input CPU 1030 -> 443 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 59 -> 22 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 8980 -> 2602 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 12.08 -> 12.08 GB, longest task 155 -> 38 s, peak JVM execution memory of a task 72 -> 72 MB; with hot keys, at 0.6 GB of input CPU 443 -> 283 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 27 -> 13 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,7 +54,10 @@ PATTERNS = {
     "card": r"(?<![\dA-Za-z])\d(?:[ -]?\d){12,18}(?![\dA-Za-z])",
     "name": rf"(?<!\p{{L}})(?:{TITLE})\.? {NAME_WORD}(?: {NAME_WORD}){{0,3}}",
 }
-ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+#: What the kinds that begin with a letter begin with; e-mail addresses begin with any letter, digit or sign of ``EMAIL_START``.
+WORD_STARTS = {"secret": "AaPpSsTt", "access_key": "A", "name": "".join(sorted({t[0] for t in TITLE.split("|")}))}
+EMAIL_START = "A-Za-z0-9._%+-"
+NUMBERS = ("ip", "phone", "ssn", "card")
 #: Stands around each entity while a text is taken apart; where a text has it itself, it is doubled.
 MARK = "\x01"
 #: The letters that hexadecimal digits turn into: 16 consonants, then vowels.
@@ -214,9 +218,27 @@ def check_digit(digits: Column) -> Column:
     return F.pmod(-F.aggregate(doubled, F.lit(0), lambda a, b: a + b), F.lit(10))
 
 
+def first_of(*kinds: str) -> str:
+    """A pattern, as group 1, that finds what the patterns of ``kinds`` joined by ``|`` would.
+
+    Most of a text is the inside of words, where no entity begins. So the place is looked at first, and
+    the long patterns are tried only where they can match.
+    """
+    words, numbers = ("|".join(f"(?:{PATTERNS[k]})" for k in PATTERNS if k in kinds and (k in NUMBERS) == number) for number in (False, True))
+    starts = "".join(WORD_STARTS.get(k, "") for k in kinds) + (EMAIL_START if "email" in kinds else "")
+    at_words = rf"(?<![A-Za-z])(?=[{starts}])(?:{words})"
+    return rf"({at_words}|(?=[0-9(+])(?:{numbers}))" if numbers else f"({at_words})"
+
+
+def searched(text: Column, kinds: Iterable[str], search: Callable[[str], Column]) -> Column:
+    """``search`` with the pattern for ``kinds``; texts without an @ are not searched for e-mail addresses, which could begin at every word."""
+    return F.when(text.contains("@"), search(first_of(*kinds))).otherwise(search(first_of(*(k for k in kinds if k != "email"))))
+
+
 def taken_apart(text: Column) -> Column:
     """The text in pieces: plain text and entities in turn."""
-    return F.split(F.regexp_replace(F.replace(text, F.lit(MARK), F.lit(MARK * 2)), f"({ANY})", f"{MARK}$1{MARK}"), MARK, -1)
+    whole = F.replace(text, F.lit(MARK), F.lit(MARK * 2))
+    return F.split(searched(text, PATTERNS, lambda pattern: F.regexp_replace(whole, pattern, f"{MARK}$1{MARK}")), MARK, -1)
 
 
 def hashed_parts(docs: DataFrame, text: str, *keys: Column) -> DataFrame:
@@ -224,8 +246,8 @@ def hashed_parts(docs: DataFrame, text: str, *keys: Column) -> DataFrame:
 
     One row for each different part of all texts, or of those with equal ``keys``.
     """
-    kinds = "|".join(PATTERNS[k] for k in ("email", "secret", "access_key", "name"))
-    found = docs.select(*keys, F.explode(F.regexp_extract_all(F.col(text), F.lit(f"({kinds})"), F.lit(1))).alias("value")).distinct()
+    values = searched(F.col(text), ("email", "secret", "access_key", "name"), lambda pattern: F.regexp_extract_all(F.col(text), F.lit(pattern), F.lit(1)))
+    found = docs.select(*keys, F.explode(values).alias("value")).distinct()
     value = F.col("value")
     secret = F.regexp_replace(value, r"^(?i:[a-z_-]+\s{0,3}[=:]\s{0,3}[\"']?)|^A[KS]IA", "")
     words = F.split(value, " ")

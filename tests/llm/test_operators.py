@@ -304,6 +304,23 @@ def test_no_part_of_a_name_or_number_is_left(spark):
     assert "Петров" not in got[4] and got[4].split()[-1] == got[4].split()[2].rstrip(",")
 
 
+def test_entities_are_found_as_by_trying_each_kind_everywhere(spark):
+    """Looking only at places where an entity can begin, and for e-mail addresses only beside an @, misses and adds none."""
+    # Made up for the test: parts of personal data and secrets, put together at random.
+    parts = ["Mr", "Mrs.", "Dr", " ", " ", " ", "-", ".", "@", "a", "é", "Я", "Smith", "O'Neil", "Господин", "Иван", "password", "TOKEN", "=", '"', "hunter22", "AKIA", "0123456789ABCDEF"]
+    parts += ["+1", "+", "(", "555", ")", "123-4567", "10.1.2.3", "4", "4539 5787 6362 1486", "123-45-6789", "\x01", "\n", "x@y.example", "_", "%", "ſecret", "\u0301", "٣"]
+    draw = random.Random(7)
+    docs = make(spark, ["".join(draw.choices(parts, k=draw.randint(1, 20))) for _ in range(5000)] + [None, "", "@"])
+    for kinds in (tuple(surrogates.PATTERNS), ("email", "secret", "access_key", "name")):
+        plain = "|".join(f"(?:{surrogates.PATTERNS[k]})" for k in kinds)
+
+        def found(pattern):
+            return F.regexp_extract_all("text", F.lit(pattern), F.lit(1))
+
+        both = docs.select("text", found(f"({plain})").alias("plain"), surrogates.searched(F.col("text"), kinds, found).alias("searched"))
+        assert both.where("NOT plain <=> searched").count() == 0 and both.where("size(plain) > 0").count() > 500
+
+
 def test_permutations_keep_values_apart(spark):
     made = surrogates.Surrogates("key")
     numbers = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("v")).select("v", made.digits(F.col("v")).alias("s")).collect()
