@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions import text as T
 from tallyspark.operators.joins import lookup_join
 from tallyspark.operators.topk import top_by_count
+from tallyspark.session import stored
 
 # Default stop words removed from content-word counts: common English function words.
 DEFAULT_STOPWORDS = (
@@ -130,16 +131,19 @@ def collocations(lines: DataFrame, min_count: int = 4, min_score: float = 10.83)
 
     The score is the log-likelihood ratio of the pair's two-by-two table of counts; 10.83 is
     exceeded by chance in one of a thousand cases. Pairs do not reach across lines.
+
+    The counted pairs are stored, as they are needed for the frequent pairs, for the counts of
+    either word and for the total, and are by far the largest thing to shuffle.
     """
     words = F.filter(F.transform(T.raw_tokens(F.col("line"), "ascii_alpha"), lambda w: T.normalize_token(w, "ascii_alpha")), lambda w: w != "")
     listed = lines.select(F.explode(F.array(words)).alias("w")).where(F.size("w") > 1)
     neighbours = F.explode(F.arrays_zip(F.slice("w", F.lit(1), F.size("w") - 1).alias("first_word"), F.slice("w", F.lit(2), F.size("w") - 1).alias("second_word")))
     pairs = listed.select(neighbours.alias("p")).select(F.col("p.first_word").alias("first_word"), F.col("p.second_word").alias("second_word"))
-    counts = pairs.groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("n"))
+    counts = stored(pairs.groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("n")), "word_pairs")
     firsts = counts.groupBy("first_word").agg(F.sum("n").alias("r"))
     seconds = counts.groupBy("second_word").agg(F.sum("n").alias("c"))
     frequent = counts.where(F.col("n") >= min_count)
-    tested = lookup_join(lookup_join(frequent, firsts, "first_word", "inner"), seconds, "second_word", "inner").withColumn("total", firsts.agg(F.sum("r")).scalar())
+    tested = lookup_join(lookup_join(frequent, firsts, "first_word", "inner"), seconds, "second_word", "inner").withColumn("total", counts.agg(F.sum("n")).scalar())
     n, r, c, total = (F.col(x).cast("double") for x in ("n", "r", "c", "total"))
 
     def part(seen: Column, chance: Column) -> Column:

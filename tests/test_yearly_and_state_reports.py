@@ -83,3 +83,9 @@ def test_pairs_that_stand_together(spark):
     assert math.isclose(found["new", "york"][1], 2 * (n * math.log(total / n) + (total - n) * math.log(total / (total - n))))
     assert set(found) == {("new", "york"), ("york", "is"), ("the", "new")}
     assert text.collocations(lines(spark, "", None)).count() == 0
+
+
+def test_neighbours_are_counted_once(spark):
+    """The counts of pairs, words and all pairs come from one table of pairs, not each from the lines anew."""
+    plan = text.collocations(lines(spark, *["New York", "new york is", None, ""] * 3))._jdf.queryExecution().toString()
+    assert "word_pairs" in plan and "regexp_extract_all" not in plan
