related_pages: bring visits and pages together in one shuffle, score each pair once

Symptom: Finding related pages shuffled 77 MB and read 89 MB for an input of about 0.01 GB.
Evidence: Urls went along to tell visits apart, pages were shuffled again to join them to visits, and the sets of pages and both directions of each pair were counted and joined on their own.
Fix: Visits are numbered without urls and grouped with the pages instead of joined; the sets of pages are stored once; a pair gets its score before it is listed for both pages.
Effect: at 1 GB of input CPU 427 -> 369 s, shuffle 0.71 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 143 -> 145 MB; at 6 GB of input CPU 1078 -> 1002 s, shuffle 3.65 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.15 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 277 -> 201 MB; with hot keys, at 1 GB of input CPU 399 -> 386 s, shuffle 0.71 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 143 -> 145 MB.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions import logline as L
 from tallyspark.functions.fields import decoded_query_value
 from tallyspark.operators.logs import with_page
+from tallyspark.session import stored
 
 VISITOR = ["site", "ip", "agent"]
 
@@ -108,22 +109,25 @@ def related_pages(hits: DataFrame, k: int = 10, timeout_minutes: int = 30) -> Da
     Columns: ``site, page, rank, related_page, visits, similarity``, the last one being the visits
     that read both pages as a share of those that read either. Bots and failed hits are left out.
     Visits with the same pages are counted together first, and visits of one page make no
-    pairs, so few sets of pages are left to expand into pairs.
+    pairs, so few sets of pages are left to expand into pairs. These sets are stored, as both the
+    readers and the pairs are counted from them. A pair is scored once for both of its pages.
     """
     people = hits.where(~F.coalesce(L.agent_is_bot(F.col("agent")), F.lit(False)))
-    visits = numbered_slots(people, timeout_minutes).select(*VISITOR, "slot", "visit")
-    read = with_page(people.where(F.coalesce(F.col("status") < 400, F.lit(True)))).where("page <> ''").select(*_visitor(), _slot(timeout_minutes * 60).alias("slot"), "page").distinct()
-    same = [F.col(f"v.{c}").eqNullSafe(F.col(f"r.{c}")) for c in [*VISITOR, "slot"]]
-    pages = read.alias("r").join(visits.alias("v"), same).groupBy(*[f"v.{c}" for c in VISITOR], "visit").agg(F.sort_array(F.collect_set("page")).alias("pages"))
-    sets = pages.groupBy("site", "pages").agg(F.count(F.lit(1)).alias("n"))
+    # No visit depends on urls, which are the longest part of a hit.
+    visits = numbered_slots(people.withColumn("url", F.lit(None).cast("string")), timeout_minutes).select(*VISITOR, "slot", "visit")
+    read = with_page(people.where(F.coalesce(F.col("status") < 400, F.lit(True)))).where("page <> ''").select(*_visitor(), _slot(timeout_minutes * 60).alias("slot"), "page")
+    slots = visits.unionByName(read, allowMissingColumns=True).groupBy(*VISITOR, "slot").agg(F.max("visit").alias("visit"), F.collect_set("page").alias("pages"))
+    pages = slots.select(*VISITOR, "visit", F.explode("pages").alias("page")).groupBy(*VISITOR, "visit").agg(F.sort_array(F.collect_set("page")).alias("pages"))
+    sets = stored(pages.groupBy("site", "pages").agg(F.count(F.lit(1)).alias("n")), "page_sets")
     readers = sets.select("site", F.explode("pages").alias("page"), "n").groupBy("site", "page").agg(F.sum("n").alias("readers"))
     first = sets.where(F.size("pages") > 1).select("site", "pages", "n", F.posexplode("pages").alias("i", "page"))
     pairs = first.select("site", "page", F.explode(F.slice("pages", F.col("i") + 2, F.size("pages"))).alias("related_page"), "n")
     together = pairs.groupBy("site", "page", "related_page").agg(F.sum("n").alias("visits"))
-    both_ways = together.select("site", "page", "related_page", "visits").union(together.select("site", "related_page", "page", "visits"))
     others = readers.select("site", F.col("page").alias("related_page"), F.col("readers").alias("other_readers"))
-    scored = both_ways.join(readers, ["site", "page"]).join(others, ["site", "related_page"]).withColumn(
+    similar = together.join(readers, ["site", "page"]).join(others, ["site", "related_page"]).withColumn(
         "similarity", F.col("visits") / (F.col("readers") + F.col("other_readers") - F.col("visits")))
+    both_ways = F.array(F.struct("page", "related_page"), F.struct(F.col("related_page").alias("page"), F.col("page").alias("related_page")))
+    scored = similar.select("site", F.inline(both_ways), "visits", "similarity")
     order = Window.partitionBy("site", "page").orderBy(F.desc("similarity"), "related_page")
     return scored.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k).select(
         "site", "page", "rank", "related_page", "visits", "similarity")

@@ -97,6 +97,21 @@ def test_pages_read_in_the_same_visit(spark):
     assert readers.related_pages(hits(spark, *sent, *left_out)).count() == 6
 
 
+def test_related_pages_of_incomplete_and_repeated_hits(spark):
+    """Hits without an address or a time make one visitor or time slot, those without a site count nowhere; repeated hits count once."""
+    sent = [("a.org", None, at(1), "X"), ("A.org", None, at(2), "Y"), ("a.org", "1", None, "X"), ("a.org", "1", None, "Z"), (None, "2", at(1), "X"), (None, "2", at(1), "Y"), ("a.org", "3", at(1), None)]
+    rows_sent = [(site, ip, None, ts, page and f"/wiki/{page}", None) for site, ip, ts, page in sent * 2]
+    found = readers.related_pages(spark.createDataFrame(rows_sent, "site string, ip string, agent string, ts timestamp, url string, status int"))
+    assert rows(found) == [("a.org", "X", 1, "Y", 1, 0.5), ("a.org", "X", 2, "Z", 1, 0.5), ("a.org", "Y", 1, "X", 1, 0.5), ("a.org", "Z", 1, "X", 1, 0.5)]
+
+
+def test_related_pages_are_ranked_from_stored_sets(spark):
+    """What is read together is found once; readers and pairs of pages come from the table of page sets, not each from the log anew."""
+    found = readers.related_pages(hits(spark, ("a.org", "1", 1, "/wiki/X"), ("a.org", "1", 2, "/wiki/Y")))
+    plan = found._jdf.queryExecution().toString()
+    assert "page_sets" in plan and "/wiki/" not in plan
+
+
 def test_daily_traffic_of_sites(spark):
     found = traffic.site_traffic(hits(
         spark, ("A.org", "1", 1, "/x", "-", "x", "404"), ("a.org", "1", 2, "/x", "-", "x", "-"), ("a.org", "2", 3, "/x", "-", "x", "500"), ("a.org", "2", 90000, "/x"), ("b.org", "2", 1, "/x")))
